@@ -1,0 +1,65 @@
+"""Batch-versioned state tables for ``foreachBatch`` jobs.
+
+A streaming merge reads the state left by the previous micro-batch, merges
+the new batch into it and writes the result as the state of this batch, in
+its own folder ``v=<batch id>``.  Spark re-runs a micro-batch with the same
+id after a failure, and the rerun reads the same previous state and writes
+the same folder, so a restart neither loses nor repeats rows.  The stream's
+own checkpoint decides which batches are done.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedState:
+    """State of a streaming job, one complete snapshot per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str, initial: Callable[[], DataFrame]):
+        self.spark = spark
+        self.root = root
+        self.initial = initial
+
+    def path(self, batch_id: int, part: str = "state") -> str:
+        return os.path.join(self.root, part, f"v={batch_id:012d}")
+
+    def read(self, batch_id: int, part: str = "state") -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path(batch_id, part))
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return None
+            raise
+
+    def before(self, batch_id: int, part: str = "state") -> DataFrame:
+        """State as of the end of the batch before ``batch_id`` (the initial state for the first).
+
+        Every batch writes its snapshot, so batch N-1's folder exists for any
+        batch N that is not the stream's first.
+        """
+        df = self.read(batch_id - 1, part) if batch_id > 0 else None
+        return df if df is not None else self.initial()
+
+    def latest(self, part: str = "state") -> DataFrame | None:
+        """The newest snapshot of ``part``, found by partition discovery over the version folders."""
+        try:
+            versions = self.spark.read.parquet(os.path.join(self.root, part))
+        except AnalysisException:
+            return None
+        newest = versions.agg(F.max("v")).first()[0]
+        return None if newest is None else self.read(int(newest), part)
+
+    def write(self, df: DataFrame, batch_id: int, part: str = "state") -> None:
+        df.write.mode("overwrite").parquet(self.path(batch_id, part))
+
+
+def run_available(writer, checkpoint: str) -> None:
+    """Run a stream over all data available now, then stop."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
