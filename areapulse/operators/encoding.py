@@ -41,7 +41,7 @@ def category_dictionary(df: DataFrame, col: str = "primary_type") -> DataFrame:
     numbers.  The distinct set is small (one row per category), so numbering it
     with an unpartitioned window touches only that small result.
     """
-    distinct = df.select(F.col(col).alias("category")).distinct()
+    distinct = df.select(F.col(col).alias("category")).where(F.col("category").isNotNull()).distinct()
     return distinct.withColumn("label", F.row_number().over(Window.orderBy("category")).cast("int"))
 
 

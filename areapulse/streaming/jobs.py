@@ -175,16 +175,14 @@ def stream_incident_upserts(spark: SparkSession, data_dir: str, work_dir: str |
 
 # Windowed daily counts --------------------------------------------------------------
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
 def event_time(col: str = "date"):
     """Incident time as a TIMESTAMP whose UTC reading is the export's wall clock.
 
     Watermarks need a TIMESTAMP column; reading the wall clock as UTC keeps
     day windows on calendar days whatever the session time zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", EPOCH, parse_incident_time(col))
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    micros = F.timestamp_diff("MICROSECOND", epoch, parse_incident_time(col))
     return F.timestamp_micros(micros)
 
 
