@@ -29,23 +29,26 @@ def parse_incident_time(c: Column | str) -> Column:
     Text in any other layout, or naming a time that does not exist (month 13,
     30 February, hour 00 or 13 on the 12-hour clock, second 60), gives null.
     12:30 AM is half past midnight and 12:30 PM half past noon.
+
+    One regular-expression match checks the layout; the fields then sit at
+    fixed offsets, so they are cut out with ``substring`` and assembled with
+    ``try_make_timestamp_ntz``, which returns null for impossible dates.
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, INCIDENT_TIME_PATTERN, i).try_cast("int")
+    def part(pos: int, length: int = 2) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
 
-    hour12, minute, second = part(4), part(5), part(6)
-    meridiem = F.regexp_extract(c, INCIDENT_TIME_PATTERN, 7)
-    hour = hour12 % 12 + F.when(meridiem == "PM", 12).otherwise(0)
+    hour12, minute, second = part(12), part(15), part(18)
+    hour = hour12 % 12 + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
     valid = (
         c.rlike(INCIDENT_TIME_PATTERN)
         & hour12.between(1, 12)
-        & minute.between(0, 59)
-        & second.between(0, 59)
+        & (minute <= 59)
+        & (second <= 59)
     )
     return F.when(
-        valid, F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, minute, second)
+        valid, F.try_make_timestamp_ntz(part(7, 4), part(1), part(4), hour, minute, second)
     )
 
 

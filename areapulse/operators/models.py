@@ -1,4 +1,4 @@
-"""Model fitting with ``pyspark.ml``.
+"""Model fitting: ``pyspark.ml`` estimators and a normal-equations least squares.
 
 Training tables are small per row (a few dozen doubles) but may have many
 rows; every fit below is a distributed ``pyspark.ml`` estimator, and only the
@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -44,13 +45,33 @@ def _fit(estimator, train: DataFrame):
         train.unpersist()
 
 
-def fit_least_squares(train: DataFrame, label: str = "label"):
-    """Least-squares linear fit with no intercept and no penalty (normal equations)."""
-    lr = LinearRegression(
-        featuresCol="features", labelCol=label, fitIntercept=False, regParam=0.0,
-        elasticNetParam=0.0, standardization=False, solver="normal",
-    )
-    return _fit(lr, train.withColumn(label, F.col(label).cast("double")))
+@dataclass
+class LinearFit:
+    """Weights of a linear model on an array<double> feature column, no intercept."""
+
+    weights: np.ndarray
+    rows: int
+
+    def predict(self, features: str = "features"):
+        """The fitted value as a column expression: the dot product with the weights."""
+        w = F.array(*[F.lit(float(v)) for v in self.weights])
+        return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+
+    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
+        return df.withColumn("prediction", self.predict(features))
+
+
+def fit_least_squares(train: DataFrame, width: int, features: str = "features", label: str = "label") -> LinearFit:
+    """Least-squares linear fit with no intercept and no penalty, by the normal equations.
+
+    One pass over the data builds X^T X and X^T y; the driver solves the
+    width x width system.  When X^T X is singular (a feature that is always
+    zero) the minimum-norm solution is returned, which gives the same fitted
+    values as any other least-squares solution on the training rows.
+    """
+    xtx, xty, n = gramian(train, width, features, label)
+    weights = np.linalg.lstsq(xtx, xty, rcond=None)[0] if n else np.zeros(width)
+    return LinearFit(weights=weights, rows=n)
 
 
 def fit_forest(
@@ -83,23 +104,25 @@ def fit_boosted_regressor(
 def gramian(df: DataFrame, width: int, features: str = "features", label: str = "label"):
     """X^T X, X^T y and n of an array<double> feature column, in one aggregation.
 
-    The data is read once however many descent steps follow; each task sums
-    its rows' products and Spark adds the partial sums.
+    Each row contributes its outer product and x * y as one vector; Spark's
+    ``Summarizer`` adds the vectors element-wise with partial sums per task,
+    so the data is read once and only width^2 + width numbers per task are
+    shuffled, however many rows there are.
     """
-    x = [F.col(features)[i] for i in range(width)]
+    x = F.col(features)
     y = F.col(label).cast("double")
-    pairs = [(i, j) for i in range(width) for j in range(i, width)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(x[i] * x[j]).alias(f"xx_{i}_{j}") for i, j in pairs],
-        *[F.sum(x[i] * y).alias(f"xy_{i}") for i in range(width)],
-    ).first()
-    xtx = np.zeros((width, width))
-    for i, j in pairs:
-        v = row[f"xx_{i}_{j}"] or 0.0
-        xtx[i, j] = xtx[j, i] = v
-    xty = np.array([row[f"xy_{i}"] or 0.0 for i in range(width)])
-    return xtx, xty, int(row["n"])
+    outer = F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: a * b)))
+    xy = F.transform(x, lambda a: a * y)
+    vec = array_to_vector(F.concat(outer, xy)).alias("v")
+    rows = df.where(x.isNotNull() & y.isNotNull())
+    stats = rows.select(vec).select(Summarizer.metrics("sum", "count").summary(F.col("v")).alias("s")).first()
+    n = int(stats["s"]["count"])
+    if n == 0:
+        return np.zeros((width, width)), np.zeros(width), 0
+    total = stats["s"]["sum"].toArray()
+    xtx = total[: width * width].reshape(width, width)
+    xty = total[width * width:]
+    return xtx, xty, n
 
 
 def gradient_descent(

@@ -17,7 +17,7 @@ from areapulse.operators.encoding import CATEGORY_FEATURES, classifier_rows, enc
 from areapulse.operators.metrics import classification_summary, confusion_counts
 from areapulse.operators.models import assemble, fit_forest
 from areapulse.plans import base
-from areapulse.session import ensure_checkpoint_dir
+from areapulse.session import ensure_checkpoint_dir, materialize
 from areapulse.sources import write_predictions_csv
 
 SPLIT_SEED = 42
@@ -29,7 +29,7 @@ ARREST_FEATURES = ["domestic", "beat", "district", "ward", "community", "fbi_cod
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = classifier_rows(encode(base.current(spark, data_dir)))
     h = unit_hash(SPLIT_SEED, "incident_id")
-    return rows.withColumn("split", F.when(h < TRAIN_SHARE, "train").otherwise("test"))
+    return materialize(rows.withColumn("split", F.when(h < TRAIN_SHARE, "train").otherwise("test")))
 
 
 def _fit_and_score(rows: DataFrame, label: str, features: list[str]) -> DataFrame:

@@ -22,8 +22,9 @@ from areapulse.operators.models import (
     gramian,
     with_vector,
 )
-from areapulse.operators.panel import DEFAULT_LEVEL_EDGES, PANEL_KEYS, l1_normalize
+from areapulse.operators.panel import DEFAULT_LEVEL_EDGES, DEFAULT_WIDTH, PANEL_KEYS, l1_normalize
 from areapulse.plans import base
+from areapulse.session import materialize
 from areapulse.plans.features import (
     build_count_features,
     build_enriched_features,
@@ -34,6 +35,7 @@ from areapulse.plans.features import (
 )
 from areapulse.sources import write_forecast_lines, write_table
 
+ENRICHED_WIDTH = 7 + DEFAULT_WIDTH
 TRAIN_BEFORE = 2010
 TEST_YEARS = (2010, 2014)
 SCORE_FROM = 2015
@@ -68,9 +70,11 @@ def _with_targets(scored: DataFrame, prediction) -> DataFrame:
     )
 
 
-def _count_rows_zero_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count feature rows with a missing label as 0, tagged by the time split."""
     rows = build_count_features(spark, data_dir)
-    return with_vector(rows.withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double")))
+    rows = rows.withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double"))
+    return materialize(_time_split(rows))
 
 
 def backtest_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,27 +82,27 @@ def backtest_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A missing label counts as 0.
     """
-    rows = _time_split(_count_rows_zero_label(spark, data_dir))
-    model = fit_least_squares(rows.where(F.col("split") == "train"))
+    rows = _split_count_rows(spark, data_dir)
+    model = fit_least_squares(rows.where(F.col("split") == "train"), DEFAULT_WIDTH)
     return _split_errors(model.transform(rows)).select("train_rows", "test_rows", "test_rmse")
 
 
 def boosted_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (10 rounds, depth 3, rate 0.1) on the same split as the linear backtest."""
-    rows = _time_split(_count_rows_zero_label(spark, data_dir))
+    rows = with_vector(_split_count_rows(spark, data_dir))
     model = fit_boosted_regressor(rows.where(F.col("split") == "train"))
     return _split_errors(model.transform(rows)).select("train_rows", "test_rows", "test_rmse")
 
 
 def _normalized_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = history_rows(l1_normalize(build_enriched_features(spark, data_dir)))
-    return with_hash_split(rows, NORMALIZED_TRAIN_SHARE)
+    return materialize(with_hash_split(rows, NORMALIZED_TRAIN_SHARE))
 
 
 def evaluate_normalized_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on L1-normalised enriched features, 10 to 4 keyed split; train and test RMSE."""
-    rows = with_vector(_normalized_history(spark, data_dir))
-    model = fit_least_squares(rows.where(F.col("split") == "train"))
+    rows = _normalized_history(spark, data_dir)
+    model = fit_least_squares(rows.where(F.col("split") == "train"), ENRICHED_WIDTH)
     return _split_errors(model.transform(rows))
 
 
@@ -107,7 +111,7 @@ def gd_count_regression(
 ) -> DataFrame:
     """Weights of the normalised regression fitted by full-batch gradient descent, step 1/sqrt(t)."""
     train = _normalized_history(spark, data_dir).where(F.col("split") == "train")
-    width = 43
+    width = ENRICHED_WIDTH
     xtx, xty, n = gramian(train, width)
     w, steps = gradient_descent(xtx, xty, n, max_steps=max_steps, tol=tol)
     rows = [(i, float(w[i]), int(steps)) for i in range(width)]
@@ -116,8 +120,8 @@ def gd_count_regression(
 
 def forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's count for every area-month from 2015, by least squares fitted on the labelled past."""
-    rows = with_vector(build_count_features(spark, data_dir))
-    model = fit_least_squares(history_rows(rows, SCORE_FROM))
+    rows = materialize(build_count_features(spark, data_dir))
+    model = fit_least_squares(history_rows(rows, SCORE_FROM), DEFAULT_WIDTH)
     scored = model.transform(rows.where(F.col("year") >= SCORE_FROM))
     return _with_targets(scored, F.col("prediction"))
 
@@ -144,7 +148,7 @@ FOREST = {"trees": 3, "depth": 20, "bins": 32}
 
 
 def _level_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_vector(l1_normalized_features(spark, data_dir))
+    return materialize(with_vector(l1_normalized_features(spark, data_dir)))
 
 
 def _hash_history(rows: DataFrame) -> DataFrame:

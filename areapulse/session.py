@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -43,3 +43,14 @@ def state_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "areapulse", name, run_id or uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+
+    Used where one table feeds several passes (a model fit, then scoring and
+    metrics): the plan behind it runs once, its lineage is cut, and a lost
+    executor re-reads the files instead of recomputing the plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
