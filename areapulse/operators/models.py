@@ -163,41 +163,49 @@ def fit_kmeans_best_of(
     max_iter: int,
     seeds: Sequence[int],
     order_key=None,
+    point_col: str = "point",
 ) -> Clustering:
     """Euclidean k-means with random starts; keeps the run with the lowest cost.
 
+    ``point_col`` is an array<double> column.  Identical points are merged
+    into one weighted point first: the weighted cost equals the cost over
+    all points, and random starts are then drawn among distinct points, so a
+    run does not lose a centre because it drew the same point twice.
     Clusters are renumbered 0, 1, ... by sorting the centres with
-    ``order_key`` (default: the centre as a list).  The input is persisted
-    once for all runs.
+    ``order_key`` (default: the centre as a list).
     """
+    weighted = points.groupBy(point_col).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    weighted = with_vector(weighted, point_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
+
     def run(seed: int):
-        km = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed, featuresCol="features")
-        model = km.fit(points)
+        km = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed, featuresCol="features", weightCol="weight")
+        model = km.fit(weighted)
         return model.summary.trainingCost, seed, model
 
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The runs are independent Spark jobs; submitting them together lets the
         # scheduler overlap their many short stages.
         with ThreadPoolExecutor(max_workers=min(len(seeds), 4)) as pool:
             fits = list(pool.map(run, seeds))
     finally:
-        points.unpersist()
+        weighted.unpersist()
     # Lowest cost wins; equal costs go to the earliest seed, so the pick is repeatable.
-    cost, _, model = min(fits, key=lambda f: (f[0], seeds.index(f[1])))
+    cost, _, model = min(fits, key=lambda f: (f[0], list(seeds).index(f[1])))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     key = order_key or (lambda c: c)
     order = sorted(range(len(centres)), key=lambda i: (key(centres[i]), i))
     return Clustering(model=model, cost=cost, order=order)
 
 
-def assign_clusters(clustering: Clustering, points: DataFrame) -> DataFrame:
+def assign_clusters(clustering: Clustering, points: DataFrame, point_col: str = "point") -> DataFrame:
     """Nearest centre of every point, as a raw model id ``_raw_cluster``.
 
     The caller renumbers with :func:`renumber`, counting only non-empty
     clusters.
     """
-    return clustering.model.transform(points).withColumnRenamed("prediction", "_raw_cluster")
+    vectors = with_vector(points, point_col, "_point_vector")
+    model = clustering.model.copy().setFeaturesCol("_point_vector").setPredictionCol("_raw_cluster")
+    return model.transform(vectors).drop("_point_vector")
 
 
 def renumber(assigned: DataFrame, clustering: Clustering) -> DataFrame:

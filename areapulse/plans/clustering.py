@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.operators.measures import at_or_above_mean_flags
-from areapulse.operators.models import assign_clusters, fit_kmeans_best_of, renumber, with_vector
+from areapulse.operators.models import assign_clusters, fit_kmeans_best_of, renumber
 from areapulse.operators.profiles import PROFILE_YEARS, above_mean_flags, area_year_keyed, year_matrix
 from areapulse.plans import base
 from areapulse.session import ensure_checkpoint_dir
@@ -61,7 +61,7 @@ def _history_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = _small_table(with_vector(_history_points(spark, data_dir), "point", "features"))
+    points = _small_table(_history_points(spark, data_dir))
     fit = fit_kmeans_best_of(points, order_key=lambda c: (sum(c), c), **HISTORY_RUNS)
     return renumber(assign_clusters(fit, points), fit)
 
@@ -107,8 +107,6 @@ def area_measure_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_areas_by_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means clusters of areas by their pattern of above-average measures."""
     flags = area_measure_flags(spark, data_dir)
-    points = _small_table(with_vector(
-        flags.select("area", F.transform("flags", lambda x: x.cast("double")).alias("point")), "point", "features"
-    ))
+    points = _small_table(flags.select("area", F.transform("flags", lambda x: x.cast("double")).alias("point")))
     fit = fit_kmeans_best_of(points, **MEASURE_RUNS)
     return renumber(assign_clusters(fit, points), fit).select("area", "cluster")
