@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the single row of a global aggregate to every row of ``df``.
+def with_table_totals(df: DataFrame, **totals: Column) -> DataFrame:
+    """Add whole-table aggregates (``name=F.sum(...)`` and the like) to every row.
 
-    ``totals`` must be a global aggregate (``df.agg(...)`` with no grouping),
-    which always has exactly one row, so broadcasting it is safe whatever the
-    data size.  The join is an equi-join on a constant key: a broadcast hash
-    join that streams ``df`` once.
+    Meant for small tables whose size has a fixed bound: one row per area, per
+    class or per category, never per incident.  The aggregates run as a window
+    over the whole table, which gathers it into one task; at these sizes that
+    costs less than a second job, and the plan stays a single pass with no
+    join.
     """
-    key = "_totals_key"
-    return (
-        df.withColumn(key, F.lit(1))
-        .join(F.broadcast(totals.withColumn(key, F.lit(1))), key)
-        .drop(key)
-    )
+    whole = Window.partitionBy()
+    return df.select("*", *[agg.over(whole).alias(name) for name, agg in totals.items()])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapulse.functions import trimmed_double, trimmed_int
-from areapulse.operators.common import attach_totals
+from areapulse.operators.common import with_table_totals
 from areapulse.sources.tables import AREA_MEASURE_NAMES, CENSUS_MEASURES, HEALTH_MEASURES
 
 
@@ -66,15 +66,13 @@ def at_or_above_mean_flags(profiles: DataFrame, names: Sequence[str] = AREA_MEAS
 
     The mean is taken over areas where the measure is not null; a tie or a
     null gives 1.  The test ``value * count < sum`` is exact in decimals, so a
-    rounded double mean cannot turn a tie into a miss.  The means are one
-    global aggregate broadcast back as a single row.
+    rounded double mean cannot turn a tie into a miss.  The table has one row
+    per area, so its totals are a window over the whole table.
     """
     dec = "decimal(38,6)"
-    sums = profiles.agg(
-        *[F.sum(F.col(c).cast(dec)).alias(f"_sum_{c}") for c in names],
-        *[F.count(c).alias(f"_cnt_{c}") for c in names],
-    )
-    joined = attach_totals(profiles, sums)
+    totals = {f"_sum_{c}": F.sum(F.col(c).cast(dec)) for c in names}
+    totals.update({f"_cnt_{c}": F.count(c) for c in names})
+    joined = with_table_totals(profiles, **totals)
     flags = [
         F.when(F.col(c).cast(dec) * F.col(f"_cnt_{c}") < F.col(f"_sum_{c}"), 0).otherwise(1)
         for c in names

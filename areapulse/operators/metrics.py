@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapulse.operators.common import attach_totals
+from areapulse.operators.common import with_table_totals
 
 
 def regression_error(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -40,8 +40,7 @@ def classification_summary(confusion: DataFrame) -> DataFrame:
     by_pred = confusion.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("pred_n"))
     diag = confusion.where(F.col("label") == F.col("prediction")).select("label", F.col("n").alias("hit_n"))
     per_class = by_label.join(by_pred, "label", "left").join(diag, "label", "left").fillna(0, ["pred_n", "hit_n"])
-    totals = confusion.agg(F.sum("n").alias("_total"))
-    per_class = attach_totals(per_class, totals)
+    per_class = with_table_totals(per_class, _total=F.sum("true_n"))
     weight = F.col("true_n") / F.col("_total")
     precision = F.when(F.col("pred_n") > 0, F.col("hit_n") / F.col("pred_n")).otherwise(0.0)
     recall = F.col("hit_n") / F.col("true_n")

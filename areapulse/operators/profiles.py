@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.functions import exact_flag, trimmed_int
-from areapulse.operators.common import attach_totals
+from areapulse.operators.common import with_table_totals
 
 PROFILE_YEARS = tuple(range(2001, 2016))
 
@@ -46,12 +46,11 @@ def year_matrix(keyed: DataFrame, years: Sequence[int] = PROFILE_YEARS, prefix:
 def above_mean_flags(matrix: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per area, flags in column order: 1 when strictly above the column mean, else 0.
 
-    Exact: ``value * rows > column total`` in integers, so a tie gives 0.
+    Exact: ``value * rows > column total`` in integers, so a tie gives 0.  The
+    matrix has one row per area, so its totals are a window over the table.
     """
-    totals = matrix.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_sum_{c}") for c in cols]
-    )
-    joined = attach_totals(matrix, totals)
+    totals = {"_rows": F.count(F.lit(1)), **{f"_sum_{c}": F.sum(c) for c in cols}}
+    joined = with_table_totals(matrix, **totals)
     flags = F.array(
         *[F.when(F.col(c) * F.col("_rows") > F.col(f"_sum_{c}"), 1).otherwise(0) for c in cols]
     )

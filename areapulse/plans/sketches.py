@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areapulse.functions import trimmed_int
-from areapulse.operators.common import attach_totals
+from areapulse.operators.common import with_table_totals
 from areapulse.operators.panel import keyed_incidents
 from areapulse.operators.profiles import area_year_keyed
 from areapulse.plans import base
@@ -76,8 +76,7 @@ def sampled_category_shares(
     u = F.pmod(F.xxhash64(F.lit(seed), "incident_id"), F.lit(1 << 53)).cast("double") / float(1 << 53)
     sample = cur.where(u < fraction).select("primary_type")
     counts = sample.groupBy("primary_type").agg(F.count(F.lit(1)).alias("sampled"))
-    total = sample.agg(F.count(F.lit(1)).alias("_size"))
-    return attach_totals(counts, total).select(
+    return with_table_totals(counts, _size=F.sum("sampled")).select(
         "primary_type", "sampled", (F.col("sampled") / F.col("_size")).alias("share")
     )
 
