@@ -1,4 +1,4 @@
-"""Reference SQL of the deterministic jobs, for DuckDB over the raw tables.
+"""Equivalent SQL of the deterministic jobs, for DuckDB over the raw tables.
 
 Each ``<job>.sql`` file states in plain SQL what the job of the same name
 returns, so tests can compare the Spark plan with an independent engine.
@@ -36,12 +36,12 @@ def _expand(text: str) -> str:
 
 
 def oracle_sql(name: str) -> str:
-    """The reference SQL of job ``name`` with its placeholders expanded."""
+    """The equivalent SQL of job ``name`` with its placeholders expanded."""
     return _expand(_read(name))
 
 
 def oracle_queries() -> dict[str, str]:
-    """All reference SQL, keyed by job name."""
+    """All equivalent SQL, keyed by job name."""
     names = sorted(
         p.name[:-4] for p in resources.files(__package__).iterdir()
         if p.name.endswith(".sql") and not p.name.startswith("_")
