@@ -175,7 +175,9 @@ def fit_kmeans_best_of(
     ``order_key`` (default: the centre as a list).
     """
     weighted = points.groupBy(point_col).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    weighted = with_vector(weighted, point_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    # At most one row per distinct point (a few dozen): one partition saves the
+    # per-task overhead of every k-means iteration.
+    weighted = with_vector(weighted, point_col, "features").coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(seed: int):
         km = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed, featuresCol="features", weightCol="weight")
@@ -185,7 +187,7 @@ def fit_kmeans_best_of(
     try:
         # The runs are independent Spark jobs; submitting them together lets the
         # scheduler overlap their many short stages.
-        with ThreadPoolExecutor(max_workers=min(len(seeds), 4)) as pool:
+        with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
             fits = list(pool.map(run, seeds))
     finally:
         weighted.unpersist()

@@ -93,13 +93,16 @@ def merge_versions(
 def feed_outcomes(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     """What each feed row would do to the table: insert, replace, stale or same_time.
 
-    Every feed row counts, repeats included.  Returns (outcome, n) for the
-    outcomes that occur.
+    Every feed row counts, repeats included.  Feed rows are first counted per
+    (incident, update time) with map-side combining, so many copies of one
+    row reach the join as a single row with its count.  Returns (outcome, n)
+    for the outcomes that occur.
     """
     current = latest_versions(incidents.select("incident_id", "updated_on")).select(
         "incident_id", parse_incident_time("updated_on").alias("current_at"), F.lit(True).alias("_known")
     )
-    rows = feed.select("incident_id", parse_incident_time("updated_on").alias("feed_at"))
+    rows = feed.groupBy("incident_id", "updated_on").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = rows.select("incident_id", parse_incident_time("updated_on").alias("feed_at"), "_copies")
     joined = rows.join(current, "incident_id", "left")
     outcome = (
         F.when(F.col("_known").isNull(), "insert")
@@ -107,4 +110,4 @@ def feed_outcomes(incidents: DataFrame, feed: DataFrame) -> DataFrame:
         .when(F.col("feed_at") < F.col("current_at"), "stale")
         .otherwise("same_time")
     )
-    return joined.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    return joined.groupBy(outcome.alias("outcome")).agg(F.sum("_copies").cast("long").alias("n"))

@@ -17,7 +17,7 @@ from areapulse.operators.encoding import CATEGORY_FEATURES, classifier_rows, enc
 from areapulse.operators.metrics import classification_summary, confusion_counts
 from areapulse.operators.models import assemble, fit_forest
 from areapulse.plans import base
-from areapulse.session import ensure_checkpoint_dir, materialize
+from areapulse.session import materialize
 from areapulse.sources import write_predictions_csv
 
 SPLIT_SEED = 42
@@ -55,7 +55,6 @@ def classify_arrests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_classify_incidents(spark: SparkSession, data_dir: str, out: str) -> dict:
     """Write held-out predictions with their true labels to ``out`` and report the metrics."""
-    ensure_checkpoint_dir(spark)
-    scored = classify_incidents(spark, data_dir).checkpoint(eager=True)
+    scored = materialize(classify_incidents(spark, data_dir))
     write_predictions_csv(scored, out, ["incident_id", "label", "prediction"])
     return classification_summary(confusion_counts(scored)).first().asDict()

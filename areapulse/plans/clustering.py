@@ -14,7 +14,7 @@ from areapulse.operators.measures import at_or_above_mean_flags
 from areapulse.operators.models import assign_clusters, fit_kmeans_best_of, renumber
 from areapulse.operators.profiles import PROFILE_YEARS, above_mean_flags, area_year_keyed, year_matrix
 from areapulse.plans import base
-from areapulse.session import ensure_checkpoint_dir
+from areapulse.session import materialize
 from areapulse.sources import write_table
 
 YEAR_COLUMNS = [f"y{y}" for y in PROFILE_YEARS]
@@ -29,8 +29,7 @@ def _small_table(points: DataFrame) -> DataFrame:
     checkpoint cuts their lineage back to the incident scan, so neither a
     rerun of each fit nor a lost executor recomputes the aggregation.
     """
-    ensure_checkpoint_dir(points.sparkSession)
-    return points.checkpoint(eager=True)
+    return materialize(points)
 
 
 def build_area_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from areapulse.operators.panel import (
 )
 from areapulse.operators.refresh import refresh_features
 from areapulse.plans import base
-from areapulse.session import ensure_checkpoint_dir
+from areapulse.session import materialize
 from areapulse.sources import CENSUS_MEASURES, write_feature_table
 from areapulse.sources.tables import AREA_MEASURE_NAMES
 
@@ -159,8 +159,7 @@ def run_refresh_count_features(spark: SparkSession, data_dir: str, table: str) -
         return []
     # The new rows are read from the table they overwrite, so cut the lineage
     # with a reliable checkpoint before the partitions are replaced.
-    ensure_checkpoint_dir(spark)
-    changed = new_table.where(F.col("year").isin(years)).checkpoint(eager=True)
+    changed = materialize(new_table.where(F.col("year").isin(years)))
     (
         changed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
