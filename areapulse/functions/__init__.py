@@ -7,7 +7,9 @@ from areapulse.functions.columns import (
     exact_flag,
     lenient_flag,
     month_from_text,
+    month_start,
     parse_incident_time,
+    shift_months,
     text_blank,
     trimmed_double,
     trimmed_int,
@@ -21,7 +23,9 @@ __all__ = [
     "exact_flag",
     "lenient_flag",
     "month_from_text",
+    "month_start",
     "parse_incident_time",
+    "shift_months",
     "text_blank",
     "trimmed_double",
     "trimmed_int",

@@ -82,6 +82,16 @@ def month_from_text(c: Column | str) -> Column:
     return F.when(m.between(1, 12), m)
 
 
+def month_start(year: Column | str, month: Column | str) -> Column:
+    """First day of the month from integer year and month columns; null when either is missing."""
+    return F.try_make_timestamp_ntz(_col(year), _col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
+def shift_months(date: Column | str, months: int) -> Column:
+    """The date moved by a whole number of months."""
+    return F.add_months(_col(date), months)
+
+
 def exact_flag(c: Column | str, value: str = "true") -> Column:
     """1 when the text is exactly ``value`` (case and spaces matter), else 0."""
     return F.coalesce((_col(c) == value).cast("int"), F.lit(0))

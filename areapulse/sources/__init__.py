@@ -13,10 +13,13 @@ from areapulse.sources.tables import (
     read_health_areas,
     read_incident_csv,
     read_incidents,
+    read_area_measures_csv,
     read_offence_types,
+    read_offence_types_csv,
     read_table,
     table_path,
 )
+from areapulse.sources.views import sql_over_views
 from areapulse.sources.sinks import (
     read_feature_table,
     write_feature_table,
@@ -39,8 +42,11 @@ __all__ = [
     "read_health_areas",
     "read_incident_csv",
     "read_incidents",
+    "read_area_measures_csv",
     "read_offence_types",
+    "read_offence_types_csv",
     "read_table",
+    "sql_over_views",
     "table_path",
     "write_feature_table",
     "write_forecast_lines",

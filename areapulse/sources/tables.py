@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 22 columns of the incident export, in export order.
@@ -88,6 +89,29 @@ def read_offence_types(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, OFFENCE_TYPE_SCHEMA)
 
 
+def read_offence_types_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The offence lookup delivered as headerless 'id,name' text lines."""
+    return spark.read.schema(OFFENCE_TYPE_SCHEMA).option("header", False).csv(path)
+
+
+def read_area_measures_csv(
+    spark: SparkSession, path: str, names: list[str], start: int = 2, header: bool = False
+) -> DataFrame:
+    """Per-area measures from comma-separated text, picked by position.
+
+    Field 0 is the area code and fields ``start``, ``start + 1``, ... hold the
+    measures in the order of ``names``; the fields in between (such as the
+    area name) are skipped.  All fields stay text, so the typed readers in
+    :mod:`areapulse.operators.measures` apply unchanged.
+    """
+    raw = spark.read.option("header", header).option("inferSchema", False).csv(path)
+    cols = raw.columns
+    picked = [F.col(cols[0]).alias("area_code")] + [
+        F.col(cols[start + i]).alias(name) for i, name in enumerate(names)
+    ]
+    return raw.select(*picked)
+
+
 def read_census_areas(spark: SparkSession, path: str) -> DataFrame:
     """Census measures per community area, all text."""
     return read_table(spark, path, CENSUS_SCHEMA)

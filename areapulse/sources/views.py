@@ -1,0 +1,18 @@
+"""SQL over named DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def sql_over_views(spark: SparkSession, views: Mapping[str, DataFrame], query: str) -> DataFrame:
+    """Register ``views`` as temporary views under their names and run ``query`` over them.
+
+    The views live in the session, so a later call with the same names
+    replaces them.  The query is planned by Catalyst like any DataFrame plan.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -88,3 +88,19 @@ def test_trimmed_int(spark, text, want):
                                         ("yes", None), (None, None)])
 def test_lenient_flag(spark, text, want):
     assert _one(spark, lenient_flag, text) == want
+
+
+def test_month_start_and_shift(spark):
+    from areapulse.functions import month_start, shift_months
+
+    df = spark.createDataFrame([(2013, 1), (2013, 13), (None, 2)], "y int, m int")
+    got = [r.d for r in df.select(shift_months(month_start("y", "m"), -12).alias("d")).collect()]
+    assert got == [datetime.date(2012, 1, 1), None, None]
+
+
+def test_preview_and_sort(spark):
+    from areapulse.operators.rankings import preview, sort_panel
+
+    df = spark.createDataFrame([(10, 2013, 1), (2, 2013, 1), (3, 2012, 5)], "area int, year int, month int")
+    assert [r.area for r in sort_panel(df).collect()] == [3, 2, 10]
+    assert [r.area for r in preview(df, 2, ["area"]).collect()] == [2, 3]
