@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areapulse.functions import parse_incident_time, trimmed_int
+from areapulse.functions import month_from_text, parse_incident_time, trimmed_int
 from areapulse.operators.panel import keyed_incidents
 from areapulse.operators.validation import quarantined_incidents, typed_incidents, with_failure_reason
 from areapulse.operators.versions import latest_versions, merge_versions
@@ -87,13 +87,51 @@ def _keys(df: DataFrame) -> DataFrame:
     return keyed_incidents(df, extra=("incident_id",))
 
 
+_VERSION_STATE = "updated_micros long, area int, year int, month int"
+_DELTA_SCHEMA = "area int, year int, month int, delta long"
+
+
+def _version_deltas(key, batches, state):
+    """Per incident: keep its newest version in the state store and emit count changes.
+
+    The state holds the update time and (area, year, month) of the current
+    version.  When a newer version arrives, the old area-month loses one and
+    the new one gains one; an older or equal version changes nothing.  Keys
+    that do not read (null area, year or month) are tracked but never counted.
+    """
+    import pandas as pd
+
+    current = state.get if state.exists else None
+    best = current
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            t = None if pd.isna(row.updated_micros) else int(row.updated_micros)
+            if best is None or (t is not None and (best[0] is None or t > best[0])):
+                best = (t, row.area, row.year, row.month)
+    if best is current:
+        return
+    state.update(best)
+    out = []
+    if current is not None and not any(pd.isna(v) for v in current[1:]):
+        out.append((int(current[1]), int(current[2]), int(current[3]), -1))
+    if not any(pd.isna(v) for v in best[1:]):
+        out.append((int(best[1]), int(best[2]), int(best[3]), 1))
+    if out:
+        yield pd.DataFrame(out, columns=["area", "year", "month", "delta"])
+
+
 def count_area_months(spark: SparkSession, source_dir: str, work_dir: str, pattern: str | None = None,
                       files_per_batch: int | None = None) -> VersionedState:
     """Keep (area, year, month, n) of current incidents while the export streams in.
 
-    Per batch only the incidents in the batch are touched: their stored
-    version and their merged version are compared, the old area-month loses
-    one and the new one gains one.  Counts that reach zero are removed.
+    The current versions are a table snapshot per micro-batch.  Per batch,
+    the batch's incidents are looked up in it (a semi join), their stored
+    and merged versions are compared, the old area-month loses one and the
+    new one gains one; counts that reach zero are removed.  Suited to large
+    batches such as a bulk load: all work is joins and aggregates, though each
+    batch rewrites the version snapshot.  For a trickle of small batches
+    :func:`count_area_months_incremental` keeps the versions in Spark's state
+    store instead.
     """
     def empty_versions() -> DataFrame:
         return spark.createDataFrame(
@@ -131,6 +169,59 @@ def count_area_months(spark: SparkSession, source_dir: str, work_dir: str, patte
     return state
 
 
+def count_area_months_incremental(spark: SparkSession, source_dir: str, work_dir: str, pattern: str | None = None,
+                      files_per_batch: int | None = None) -> VersionedState:
+    """Keep (area, year, month, n) of current incidents while the export streams in.
+
+    Each incident's current version lives in Spark's state store, keyed by
+    incident id, so a micro-batch touches only the incidents it carries.  The
+    stateful step emits +1/-1 changes of area-month counts; ``foreachBatch``
+    adds them to the count table, which has one row per area-month and so
+    stays small however many incidents arrive.  Counts that reach zero are
+    removed.  The state store and the per-batch count snapshots are both
+    replay-safe, so a restart neither loses nor double-counts an incident.
+    Work per batch follows the batch size, but each incident in a batch costs
+    a Python call, so a bulk load is faster with :func:`count_area_months`.
+    """
+    def empty_counts() -> DataFrame:
+        return spark.createDataFrame([], "area int, year int, month int, n bigint")
+
+    state = VersionedState(spark, os.path.join(work_dir, "state"), empty_counts)
+    stream = incident_stream(spark, source_dir, pattern, files_per_batch)
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    versions = _keys_keep_nulls(stream).select(
+        "incident_id",
+        F.timestamp_diff("MICROSECOND", epoch, parse_incident_time("updated_on")).alias("updated_micros"),
+        "area", "year", "month",
+    )
+    deltas = versions.groupBy("incident_id").applyInPandasWithState(
+        _version_deltas, _DELTA_SCHEMA, _VERSION_STATE, "append", "NoTimeout"
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        change = batch.groupBy("area", "year", "month").agg(F.sum("delta").alias("d"))
+        counts = (
+            state.before(batch_id, "counts").join(change, ["area", "year", "month"], "full")
+            .select("area", "year", "month",
+                    (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("n"))
+            .where(F.col("n") != 0)
+        )
+        state.write(counts, batch_id, "counts")
+
+    run_available(deltas.writeStream.outputMode("append").foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
+    return state
+
+
+def _keys_keep_nulls(df: DataFrame) -> DataFrame:
+    """Area, year and month of every row as in the monthly panel, null where they do not read."""
+    return df.select(
+        "incident_id", "updated_on",
+        trimmed_int("community").alias("area"),
+        trimmed_int("year").alias("year"),
+        month_from_text("date").alias("month"),
+    )
+
+
 def stream_area_month_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Incident counts per area-month after streaming the whole export."""
     work_dir = work_dir or _fresh_work_dir(spark, "stream_area_month_counts")

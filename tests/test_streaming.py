@@ -3,6 +3,7 @@
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -58,17 +59,31 @@ def test_area_month_counts_match_batch(spark, sf_dir, scratch):
     _same(state.latest("counts").select("area", "year", "month", "n"), _area_month_counts(spark, sf_dir))
 
 
-def test_moved_incident_leaves_its_old_count(spark, scratch):
+@pytest.mark.parametrize("counter", [jobs.count_area_months, jobs.count_area_months_incremental])
+def test_moved_incident_leaves_its_old_count(spark, scratch, counter):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     os.makedirs(src)
-    _write_file([incident(1, community="7", updated_on="01/06/2013 10:00:00 AM")], os.path.join(src, "a.parquet"))
-    jobs.count_area_months(spark, src, work)
+    _write_file([incident(1, community="7", updated_on="01/06/2013 10:00:00 AM"),
+                 incident(2, community="7", updated_on="01/06/2013 10:00:00 AM")], os.path.join(src, "a.parquet"))
+    counter(spark, src, work)
     _write_file([incident(1, community="8", updated_on="01/07/2013 10:00:00 AM"),
-                 incident(1, community="9", updated_on="01/05/2013 10:00:00 AM")], os.path.join(src, "b.parquet"))
-    state = jobs.count_area_months(spark, src, work)
+                 incident(1, community="9", updated_on="01/05/2013 10:00:00 AM"),
+                 incident(2, community=" ", updated_on="01/07/2013 10:00:00 AM")], os.path.join(src, "b.parquet"))
+    state = counter(spark, src, work)
     assert [tuple(r) for r in state.latest("counts").collect()] == [(8, 2013, 1, 1)]
 
 
+def test_incremental_counts_match_batch(spark, odd_dir, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    os.makedirs(src)
+    for i, rows in enumerate(_chunks(base.incidents(spark, odd_dir), 3)):
+        _write_file(rows, os.path.join(src, f"part-{i}.parquet"))
+    state = jobs.count_area_months_incremental(spark, src, work, files_per_batch=1)
+    from areapulse.plans.reports import _area_month_counts
+
+    _same(state.latest("counts").select("area", "year", "month", "n"), _area_month_counts(spark, odd_dir))
+
+
 def test_upserts_match_batch(spark, sf_dir, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     os.makedirs(src)
