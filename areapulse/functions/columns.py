@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Layout of incident and update times in the export: MM/DD/YYYY hh:mm:ss AM or PM,
 # every field two digits wide (four for the year), 12-hour clock.
 INCIDENT_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AP]M)$"
+# The same layout with every digit written as '#'.
+INCIDENT_TIME_SHAPES = ("##/##/#### ##:##:## AM", "##/##/#### ##:##:## PM")
 
 
 def _col(c: Column | str) -> Column:
@@ -30,11 +32,14 @@ def parse_incident_time(c: Column | str) -> Column:
     30 February, hour 00 or 13 on the 12-hour clock, second 60), gives null.
     12:30 AM is half past midnight and 12:30 PM half past noon.
 
-    One regular-expression match checks the layout; the fields then sit at
+    The layout check maps every digit to '#' and compares the result with the
+    two allowed shapes, which is much cheaper per row than a regular
+    expression and accepts exactly the same text.  The fields then sit at
     fixed offsets, so they are cut out with ``substring`` and assembled with
     ``try_make_timestamp_ntz``, which returns null for impossible dates.
     """
     c = _col(c)
+    shape = F.translate(c, "0123456789", "##########")
 
     def part(pos: int, length: int = 2) -> Column:
         return F.substring(c, pos, length).try_cast("int")
@@ -42,7 +47,7 @@ def parse_incident_time(c: Column | str) -> Column:
     hour12, minute, second = part(12), part(15), part(18)
     hour = hour12 % 12 + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
     valid = (
-        c.rlike(INCIDENT_TIME_PATTERN)
+        shape.isin(*INCIDENT_TIME_SHAPES)
         & hour12.between(1, 12)
         & (minute <= 59)
         & (second <= 59)
