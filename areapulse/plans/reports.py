@@ -279,9 +279,16 @@ def measure_count_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     long = joined.select("area", years.alias("y"), *AREA_MEASURE_NAMES).select(
         "area", "y.year", "y.n", measures_long.alias("m")
     ).select("area", "year", "n", "m.measure", "m.value")
+    # Pearson r as covariance over the two standard deviations, all population
+    # forms over the areas where the measure is known.  Spark's corr() divides
+    # by zero under ANSI mode when one side is constant; try_divide gives null.
+    n_known = F.when(F.col("value").isNotNull(), F.col("n").cast("double"))
     stats = long.groupBy("year", "measure").agg(
         F.count("value").alias("areas"),
-        F.corr(F.col("n").cast("double"), F.col("value")).alias("_r"),
+        F.try_divide(
+            F.covar_pop(n_known, F.col("value")),
+            F.stddev_pop(n_known) * F.stddev_pop("value"),
+        ).alias("_r"),
     )
     return stats.select(
         F.col("year").cast("int"), "measure", "areas",

@@ -104,3 +104,25 @@ def test_preview_and_sort(spark):
     df = spark.createDataFrame([(10, 2013, 1), (2, 2013, 1), (3, 2012, 5)], "area int, year int, month int")
     assert [r.area for r in sort_panel(df).collect()] == [3, 2, 10]
     assert [r.area for r in preview(df, 2, ["area"]).collect()] == [2, 3]
+
+
+def test_correlation_of_a_constant_measure_is_null(spark, scratch):
+    # Made-up tables: every area has the same income, so its correlation is undefined.
+    import os
+
+    from areapulse.plans.reports import measure_count_correlation
+    from areapulse.sources import CENSUS_SCHEMA, HEALTH_SCHEMA, INCIDENT_SCHEMA
+    from rows import incident
+
+    data = os.path.join(scratch, "data")
+    rows = [incident(i, community=str(1 + i % 3), year="2005", date="01/05/2005 10:00:00 AM") for i in range(7)]
+    spark.createDataFrame(rows, INCIDENT_SCHEMA).write.parquet(os.path.join(data, "incidents.parquet"))
+    census = [(str(a), f"A{a}", str(a), "1.0", "2.0", "3.0", "4.0", "500", str(10 * a)) for a in (1, 2, 3)]
+    spark.createDataFrame(census, CENSUS_SCHEMA).write.parquet(os.path.join(data, "census_areas.parquet"))
+    health = [(str(a), f"A{a}", str(a), "", None, None, None, None) for a in (1, 2, 3)]
+    spark.createDataFrame(health, HEALTH_SCHEMA).write.parquet(os.path.join(data, "health_areas.parquet"))
+    got = {(r.year, r.measure): r for r in measure_count_correlation(spark, data).collect()}
+    assert got[(2005, "per_capita_income")].r is None
+    assert got[(2005, "fertility_rate")].areas == 0 and got[(2005, "fertility_rate")].r is None
+    assert got[(2005, "housing_crowd")].r is not None
+    assert got[(2001, "housing_crowd")].r is None
