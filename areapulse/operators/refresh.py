@@ -23,20 +23,25 @@ from areapulse.operators.panel import (
 from areapulse.operators.versions import latest_versions, merge_versions
 
 
-def changed_area_months(incidents: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merged current incidents and the (area, year, month) keys whose counts may change.
+# Raw columns the count table depends on.
+_COUNT_COLUMNS = ["incident_id", "updated_on", "community", "year", "date", "primary_type"]
 
-    An incident is changed when its merged version differs from its current
-    version in the table (or it is new).  Both versions' area-months are
-    affected.
+
+def merged_versions(incidents: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Current versions after the feed, plus the before and after versions of the fed incidents.
+
+    Only incidents named in the feed can change, so the merge runs on those
+    incidents alone (a semi join on the feed's ids before the per-incident
+    window); every other incident keeps its current version.  The full
+    export is de-duplicated once.  Returned frames carry the columns the
+    count table needs.
     """
-    before = latest_versions(incidents)
-    merged = merge_versions(incidents, feed, source_col=None)
     ids = feed.select("incident_id").distinct()
-    old_keys = keyed_incidents(before.join(ids, "incident_id", "left_semi"), extra=())
-    new_keys = keyed_incidents(merged.join(ids, "incident_id", "left_semi"), extra=())
-    affected = old_keys.unionByName(new_keys).distinct()
-    return merged, affected
+    current = latest_versions(incidents.select(*_COUNT_COLUMNS))
+    before = current.join(ids, "incident_id", "left_semi")
+    after = merge_versions(incidents.join(ids, "incident_id", "left_semi"), feed).select(*_COUNT_COLUMNS)
+    merged = current.join(ids, "incident_id", "left_anti").unionByName(after)
+    return merged, before, after
 
 
 def refresh_features(
@@ -49,11 +54,15 @@ def refresh_features(
     """New feature table and the keys of the rows that were recounted.
 
     ``stored`` is the feature table of ``incidents``; the result equals the
-    feature table of the merged incidents.  Recounted rows are the affected
-    area-months and the rows one year before them (their labels); counting
-    them needs the affected area-months one year on either side.
+    feature table of the merged incidents.  A changed incident affects the
+    area-months of its old and new versions; recounted rows are those
+    area-months and the rows one year before them (their labels), and
+    counting them needs the affected area-months one year on either side.
     """
-    merged, affected = changed_area_months(incidents, feed)
+    merged, before, after = merged_versions(incidents, feed)
+    affected = (
+        keyed_incidents(before, extra=()).unionByName(keyed_incidents(after, extra=())).distinct()
+    )
     shifted = [affected.withColumn("year", F.col("year") + d) for d in (-1, 1)]
     recount_keys = affected.withColumn("year", F.col("year") - 1).unionByName(affected).distinct()
     needed = affected.unionByName(shifted[0]).unionByName(shifted[1]).distinct()
