@@ -21,29 +21,13 @@ from areapulse.operators.panel import (
     with_future_total,
 )
 from areapulse.operators.versions import latest_versions, merge_versions
+from areapulse.session import materialize
 
 
 # Raw columns the count table depends on.
 _COUNT_COLUMNS = ["incident_id", "updated_on", "community", "year", "date", "primary_type"]
 
 
-def merged_versions(incidents: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Current versions after the feed, plus the before and after versions of the fed incidents.
-
-    Only incidents named in the feed can change, so the merge runs on those
-    incidents alone (a semi join on the feed's ids before the per-incident
-    window); every other incident keeps its current version.  The full
-    export is de-duplicated once.  Returned frames carry the columns the
-    count table needs.
-    """
-    ids = feed.select("incident_id").distinct()
-    current = latest_versions(incidents.select(*_COUNT_COLUMNS))
-    before = current.join(ids, "incident_id", "left_semi")
-    after = merge_versions(incidents.join(ids, "incident_id", "left_semi"), feed).select(*_COUNT_COLUMNS)
-    merged = current.join(ids, "incident_id", "left_anti").unionByName(after)
-    return merged, before, after
-
-
 def refresh_features(
     stored: DataFrame,
     incidents: DataFrame,
@@ -54,18 +38,27 @@ def refresh_features(
     """New feature table and the keys of the rows that were recounted.
 
     ``stored`` is the feature table of ``incidents``; the result equals the
-    feature table of the merged incidents.  A changed incident affects the
-    area-months of its old and new versions; recounted rows are those
-    area-months and the rows one year before them (their labels), and
+    feature table of the merged incidents.  Only incidents named in the feed
+    can change, so their old and new versions come from the rows of those
+    incidents alone (a semi join on the feed's ids before the per-incident
+    window).  Their area-months are the affected ones: recounted rows are
+    those area-months and the rows one year before them (their labels), and
     counting them needs the affected area-months one year on either side.
+    The affected keys are few and are written once (a checkpoint) because
+    several steps read them; the export itself is de-duplicated once.
     """
-    merged, before, after = merged_versions(incidents, feed)
-    affected = (
+    ids = feed.select("incident_id").distinct()
+    fed = incidents.join(ids, "incident_id", "left_semi")
+    before = latest_versions(fed.select(*_COUNT_COLUMNS))
+    after = materialize(merge_versions(fed, feed).select(*_COUNT_COLUMNS))
+    affected = materialize(
         keyed_incidents(before, extra=()).unionByName(keyed_incidents(after, extra=())).distinct()
     )
     shifted = [affected.withColumn("year", F.col("year") + d) for d in (-1, 1)]
     recount_keys = affected.withColumn("year", F.col("year") - 1).unionByName(affected).distinct()
     needed = affected.unionByName(shifted[0]).unionByName(shifted[1]).distinct()
+    others = latest_versions(incidents.join(ids, "incident_id", "left_anti").select(*_COUNT_COLUMNS))
+    merged = others.unionByName(after)
     keyed = keyed_incidents(merged).join(needed, PANEL_KEYS, "left_semi")
     panel = with_future_total(monthly_panel(with_category_slot(keyed, lookup), width))
     fresh = count_feature_rows(panel).join(recount_keys, PANEL_KEYS, "left_semi")
