@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,13 @@ def ingest_incidents(spark: SparkSession, source_dir: str, work_dir: str, patter
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = latest_versions(state.before(batch_id).unionByName(batch.select(*INCIDENT_COLUMNS)))
         state.write(current, batch_id)
-        checked = with_failure_reason(state.read(batch_id))
-        state.write(typed_incidents(checked), batch_id, "typed")
-        state.write(quarantined_incidents(checked), batch_id, "quarantine")
+        # Both outputs come from one read of the new snapshot.
+        checked = with_failure_reason(state.read(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            state.write(typed_incidents(checked), batch_id, "typed")
+            state.write(quarantined_incidents(checked), batch_id, "quarantine")
+        finally:
+            checked.unpersist()
 
     stream = incident_stream(spark, source_dir, pattern, files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
