@@ -126,3 +126,35 @@ def test_correlation_of_a_constant_measure_is_null(spark, scratch):
     assert got[(2005, "fertility_rate")].areas == 0 and got[(2005, "fertility_rate")].r is None
     assert got[(2005, "housing_crowd")].r is not None
     assert got[(2001, "housing_crowd")].r is None
+
+
+def test_parse_matches_python_on_generated_text(spark):
+    import random
+    import re
+
+    rng = random.Random(7)
+
+    def field(width, hi):
+        return str(rng.randint(0, hi)).zfill(width) if rng.random() < 0.95 else str(rng.randint(0, hi))
+
+    texts = []
+    for _ in range(3000):
+        t = f"{field(2, 13)}/{field(2, 32)}/{field(4, 2030)} {field(2, 13)}:{field(2, 60)}:{field(2, 60)} "
+        t += rng.choice(["AM", "PM", "am", "XM"])
+        texts.append(t)
+    layout = re.compile(r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M")
+
+    def expected(t):
+        if not layout.fullmatch(t):
+            return None
+        try:
+            return datetime.datetime.strptime(t, "%m/%d/%Y %I:%M:%S %p")
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = {r.v: r.t for r in df.select("v", parse_incident_time("v").alias("t")).collect()}
+    for t in texts:
+        if t[6:10] == "0000":
+            continue  # year zero has no Python datetime to compare with
+        assert got[t] == expected(t), t
