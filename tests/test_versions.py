@@ -69,3 +69,16 @@ def test_feed_outcomes(spark):
     ])
     got = {r["outcome"]: r["n"] for r in feed_outcomes(base, feed).collect()}
     assert got == {"replace": 1, "stale": 1, "same_time": 1, "insert": 2}
+
+
+def test_hot_incident_with_many_copies(spark):
+    # One incident repeated a few thousand times (a third of all rows) next to ordinary ones.
+    hot = [incident(1, updated_on="01/02/2015 01:00:00 PM")] * 3000
+    hot += [incident(1, updated_on="01/03/2015 01:00:00 PM", arrest="true")] * 1000
+    rows = hot + [incident(i, updated_on="01/02/2015 01:00:00 PM") for i in range(2, 8002)]
+    df = incidents_df(spark, rows).repartition(16)
+    out = _by_id(latest_versions(df))
+    assert len(out) == 8001 and out[1]["arrest"] == "true"
+    feed = incidents_df(spark, [incident(1, updated_on="01/01/2015 01:00:00 PM")] * 2000)
+    got = {r["outcome"]: r["n"] for r in feed_outcomes(df, feed).collect()}
+    assert got == {"stale": 2000}
