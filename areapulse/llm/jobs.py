@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.llm.common import documents, text_crc32
+from areapulse.llm.common import documents, text_crc32, tokenizer_file
+from areapulse.llm.packing import pack_items, token_pieces
 from areapulse.llm.sharding import rendezvous_shard, with_slots
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+SEQUENCE_TOKENS = 2048
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +30,15 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_slots(rows, "shard").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    return packed_pieces(documents(spark, data_dir), tokenizer_dir)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` cut into pieces of byte-level tokens and packed into sequences of 2048 tokens."""
+    with open(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as f:
+        pieces = token_pieces(docs, f.read(), SEQUENCE_TOKENS, end_id=0)
+    return pack_items(pieces, "length", SEQUENCE_TOKENS)
