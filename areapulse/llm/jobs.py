@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from areapulse.llm.common import documents, text_crc32, tokenizer_file
 from areapulse.llm.packing import pack_items, token_pieces
 from areapulse.llm.sharding import rendezvous_shard, with_slots
+from areapulse.llm.simhash import near_duplicate_groups
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 SEQUENCE_TOKENS = 2048
+DUPLICATE_SHINGLE = 3
+DUPLICATE_BITS = 2
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +45,17 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     with open(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as f:
         pieces = token_pieces(docs, f.read(), SEQUENCE_TOKENS, end_id=0)
     return pack_items(pieces, "length", SEQUENCE_TOKENS)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document, from shingles of three words and two differing bits."""
+    return near_duplicates(documents(spark, data_dir))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    groups = near_duplicate_groups(docs, DUPLICATE_SHINGLE, DUPLICATE_BITS)
+    return groups.select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
