@@ -9,10 +9,12 @@ from areapulse.llm.common import documents, text_crc32, tokenizer_file
 from areapulse.llm.packing import pack_items, token_pieces
 from areapulse.llm.sharding import rendezvous_shard, with_slots
 from areapulse.llm.simhash import near_duplicate_groups
+from areapulse.llm.token_counts import count_tokens
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 SEQUENCE_TOKENS = 2048
+CONTEXT_TOKENS = 4096
 DUPLICATE_SHINGLE = 3
 DUPLICATE_BITS = 2
 
@@ -59,3 +61,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 4096 tokens."""
+    with open(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as f:
+        counts = count_tokens(documents(spark, data_dir), f.read())
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
