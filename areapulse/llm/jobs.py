@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from areapulse.llm.common import documents, text_crc32, tokenizer_file
 from areapulse.llm.packing import pack_items, token_pieces
+from areapulse.llm.quality_rules import RULES, passes, text_measures
 from areapulse.llm.sharding import rendezvous_shard, with_slots
 from areapulse.llm.simhash import near_duplicate_groups
 from areapulse.llm.token_counts import count_tokens
@@ -68,3 +69,17 @@ def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     with open(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as f:
         counts = count_tokens(documents(spark, data_dir), f.read())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it.
+
+    Short and repetitive texts fail before the table of ratios is asked.
+    """
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return text_measures(documents(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & passes(RULES)).alias("kept"),
+        "n_capitals", "n_stop_words", "n_lines",
+    )
