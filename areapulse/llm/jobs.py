@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from areapulse.llm.quality_rules import RULES, passes, text_measures
 from areapulse.llm.sharding import rendezvous_shard, with_slots
 from areapulse.llm.simhash import near_duplicate_groups
 from areapulse.llm.token_counts import count_tokens
+from areapulse.llm.url_filter import judge_urls, pattern_rule, site_rule
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -18,6 +21,15 @@ SEQUENCE_TOKENS = 2048
 CONTEXT_TOKENS = 4096
 DUPLICATE_SHINGLE = 3
 DUPLICATE_BITS = 2
+URL_RULES = [
+    site_rule("org/", "allow"),
+    site_rule("example.org/es/", "block"),
+    site_rule("example.org/en/1", "block"),
+    site_rule("com/fr/", "allow"),
+    site_rule("com/de/", "block"),
+    # words that name gambling, adult, drug, spam and advertising hosts
+    *(pattern_rule(f"^{word}^", "block") for word in ("casino", "bets", "adult", "pills", "spam", "ads", "porn", "viagra")),
+]
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +95,9 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (~failed & passes(RULES)).alias("kept"),
         "n_capitals", "n_stop_words", "n_lines",
     )
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the site and pattern rules allow or block the URL of every page."""
+    pages = spark.read.parquet(os.path.join(data_dir, "pages.parquet"))
+    return judge_urls(pages, URL_RULES)
