@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.llm.common import documents, text_crc32, tokenizer_file
+from areapulse.llm.common import documents, held_out, text_crc32, tokenizer_file
+from areapulse.llm.language import identify_languages, learn_languages
 from areapulse.llm.packing import pack_items, token_pieces
 from areapulse.llm.quality_rules import RULES, passes, text_measures
 from areapulse.llm.sharding import rendezvous_shard, with_slots
@@ -101,3 +102,13 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the site and pattern rules allow or block the URL of every page."""
     pages = spark.read.parquet(os.path.join(data_dir, "pages.parquet"))
     return judge_urls(pages, URL_RULES)
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    found = languages_of(documents(spark, data_dir))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "similarity")
+
+
+def languages_of(docs: DataFrame) -> DataFrame:
+    return identify_languages(docs, learn_languages(docs, ~held_out(F.col("doc_id"))))
