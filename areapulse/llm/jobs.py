@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from areapulse.llm.common import documents, held_out, text_crc32, tokenizer_file
 from areapulse.llm.language import identify_languages, learn_languages
 from areapulse.llm.packing import pack_items, token_pieces
+from areapulse.llm.quality_classifier import learn_quality, score_quality
 from areapulse.llm.quality_rules import RULES, passes, text_measures
 from areapulse.llm.sharding import rendezvous_shard, with_slots
 from areapulse.llm.simhash import near_duplicate_groups
@@ -22,6 +23,7 @@ SEQUENCE_TOKENS = 2048
 CONTEXT_TOKENS = 4096
 DUPLICATE_SHINGLE = 3
 DUPLICATE_BITS = 2
+GOOD_QUALITY = 0.7
 URL_RULES = [
     site_rule("org/", "allow"),
     site_rule("example.org/es/", "block"),
@@ -112,3 +114,19 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def languages_of(docs: DataFrame) -> DataFrame:
     return identify_languages(docs, learn_languages(docs, ~held_out(F.col("doc_id"))))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    return quality_of(documents(spark, data_dir), quality_labels(spark, data_dir)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"
+    )
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
+
+
+def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"))), "quality")
+    return score_quality(docs, model).withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
