@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.llm.common import documents, held_out, text_crc32, tokenizer_file
+from areapulse.llm.decontamination import find_contained_items
 from areapulse.llm.language import identify_languages, learn_languages
 from areapulse.llm.packing import pack_items, token_pieces
 from areapulse.llm.quality_classifier import learn_quality, score_quality
@@ -130,3 +131,12 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"))), "quality")
     return score_quality(docs, model).withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the share of it that it holds."""
+    return find_contained_items(documents(spark, data_dir), benchmark_items(spark, data_dir))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
