@@ -16,7 +16,9 @@ from areapulse.llm.quality_rules import RULES, passes, text_measures
 from areapulse.llm.sharding import rendezvous_shard, with_slots
 from areapulse.llm.simhash import near_duplicate_groups
 from areapulse.llm.token_counts import count_tokens
+from areapulse.llm.token_store import read_tokens, write_tokens
 from areapulse.llm.url_filter import judge_urls, pattern_rule, site_rule
+from areapulse.session import state_dir
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -140,3 +142,16 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
+
+
+def store_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the word-level ids of every document to a new token store, and tell what reading it back gives.
+
+    The store lies in the session's checkpoint folder.
+    """
+    docs = documents(spark, data_dir)
+    with open(tokenizer_file("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as f:
+        store = write_tokens(docs, state_dir(spark, "tokens"), f.read(), end_id=2)
+    return read_tokens(store, docs).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )

@@ -52,6 +52,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._whole = "|".join([IRREGULAR, *special])
+        #: The smallest unsigned integers that hold every id.
+        self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._kept = words_kept
         self._forget()
 
