@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -96,6 +98,8 @@ def _contained(texts: pa.Array, items: Items, containment: float) -> Iterator[tu
     """Row, item and containment of every item that a text holds enough of."""
     words = split_words(texts)
     hashes, rows = shingle_hashes(words)
+    if not len(items.hashes):
+        return
     first = np.searchsorted(items.hashes, hashes, "left")
     hit = np.flatnonzero(items.hashes[np.minimum(first, len(items.hashes) - 1)] == hashes)
     candidates: dict[int, set[int]] = defaultdict(set)
@@ -111,6 +115,17 @@ def _contained(texts: pa.Array, items: Items, containment: float) -> Iterator[tu
                 yield row, items.ids[item], share
 
 
+def _item_blocks(items: DataFrame, containment: float, item: str, text: str) -> Iterator[Broadcast[Items]]:
+    """All items with a text, in blocks of about ``ITEMS_AT_ONCE``; those with equal texts count once, under the smallest id."""
+    texts = items.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("text")).agg(F.min(item).alias("item"))
+    texts = stored(texts)
+    blocks = -(-texts.count() // ITEMS_AT_ONCE)
+    for block in range(blocks):
+        rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        signed = sign_items([r["item"] for r in rows], [r["text"] for r in rows], containment)
+        yield items.sparkSession.sparkContext.broadcast(signed)
+
+
 def find_contained_items(
     docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT,
     key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
@@ -122,27 +137,39 @@ def find_contained_items(
     consist of it.  Texts that are null or without words hold nothing and are
     in nothing.  Items with the same text count once, under their smallest id.
     """
-    distinct = stored(items.where(F.col(item_text).isNotNull()).groupBy(F.col(item_text).alias("text")).agg(F.min(item).alias("item")))
-    blocks = max(1, -(-distinct.count() // ITEMS_AT_ONCE))
-    schema = StructType([docs.schema[key], StructField(item, items.schema[item].dataType), StructField("containment", DoubleType())])
-
-    def search(block: int) -> DataFrame:
-        rows = distinct.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        signed = sign_items([r["item"] for r in rows], [r["text"] for r in rows], containment)
-        shared = docs.sparkSession.sparkContext.broadcast(signed)
+    schema = StructType(
+        [docs.schema[key], StructField(item, items.schema[item].dataType), StructField("containment", DoubleType())]
+    )
 
+    def search(block: Broadcast[Items]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = shared.value
-            for batch in batches if len(known.hashes) else ():
+            for batch in batches:
                 for first, part in text_slices(batch.column(1)):
-                    if found := list(_contained(part, known, containment)):
+                    if found := list(_contained(part, block.value, containment)):
                         at, ids, shares = zip(*found)
                         columns = [batch.column(0).slice(first).take(pa.array(at)), pa.array(ids), pa.array(shares)]
                         yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
         return docs.select(key, text).mapInArrow(scan, schema)
 
-    found = search(0)
-    for block in range(1, blocks):
-        found = found.union(search(block))
-    return found
+    found = docs.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.union, map(search, _item_blocks(items, containment, item, item_text)), found)
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT,
+    text: str = "text", item: str = "item_id", item_text: str = "text",
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, that hold no item as ``find_contained_items`` would report it."""
+
+    def clean(rows: DataFrame, block: Broadcast[Items]) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = np.ones(batch.num_rows, bool)
+                for first, part in text_slices(batch.column(text)):
+                    kept[[first + row for row, _, _ in _contained(part, block.value, containment)]] = False
+                yield batch.filter(pa.array(kept))
+
+        return rows.mapInArrow(keep, rows.schema)
+
+    return reduce(clean, _item_blocks(items, containment, item, item_text), docs)
