@@ -1,7 +1,8 @@
 """Token ids of whole texts, running the tokenizer once per distinct word.
 
 A vocabulary whose pre-tokenizer never joins text across a space gives the
-same ids for a text as for its words one by one.  Natural text repeats its
+same ids for a text as for its words one by one, and likewise for the
+punctuation after a word.  Natural text repeats its
 words, so most of them are looked up instead of encoded.
 """
 
@@ -17,11 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered per worker process; the oldest memory is dropped beyond it, which changes no result.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_000_000
 #: Text handled at once, which bounds a worker's memory.
 SLICE_BYTES = 4_000_000
 #: White space before a space, or the character that marks the cuts below.
 IRREGULAR = r"[\s\pZ\x0b\x1c-\x1f\x85] |\x00"
+#: A letter or digit and the ASCII punctuation after it, which no pre-tokenizer joins; contractions aside.
+#: Only letters that stay single letters under every normalization.
+PUNCTUATED = r"([A-Za-z0-9À-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 WORDS_PER_CALL = 2_000
 
 
@@ -78,7 +82,8 @@ class WordEncoder:
         return out
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
+        marked = pc.replace_substring_regex(pc.replace_substring(texts, " ", "\0 "), PUNCTUATED, "\\1\0\\2")
+        words = pc.split_pattern(marked, "\0")
         distinct = words.flatten().dictionary_encode()
         rows = self._rows(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
         starts = self._starts[rows]
