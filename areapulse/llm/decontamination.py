@@ -22,6 +22,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from areapulse.llm.common import stored
@@ -141,13 +142,15 @@ def find_contained_items(
         [docs.schema[key], StructField(item, items.schema[item].dataType), StructField("containment", DoubleType())]
     )
 
+    item_type = to_arrow_schema(schema).types[1]
+
     def search(block: Broadcast[Items]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, part in text_slices(batch.column(1)):
                     if found := list(_contained(part, block.value, containment)):
                         at, ids, shares = zip(*found)
-                        columns = [batch.column(0).slice(first).take(pa.array(at)), pa.array(ids), pa.array(shares)]
+                        columns = [batch.column(0).slice(first).take(pa.array(at)), pa.array(ids, item_type), pa.array(shares)]
                         yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
         return docs.select(key, text).mapInArrow(scan, schema)
