@@ -100,10 +100,18 @@ def learn_languages(
     Each language is learned from at most ``texts_per_language`` texts, those
     whose keys have the lowest hashes.  Texts weigh the same whatever their length.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"),
-                       use.alias("use")).where("use and text is not null and lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = rows.select("key", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts_per_language)
+    rows = docs.where(use & F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")
+    )
+    counts = rows.groupBy("lang").count().collect()
+    if not counts:
+        return Prototypes([], np.empty((0, DIMENSIONS), np.float32))
+    # A hash threshold leaves about as many rows of each language as are wanted, so ranking them is cheap.
+    draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / F.lit(float(1 << 53))
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], texts_per_language / r["count"])))
+    drawn = rows.select("key", "lang", draw.alias("draw")).where(F.col("draw") <= share[F.col("lang")])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "key"))
+    chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
     # the keys chosen are bounded by texts_per_language for each language, so they fit a broadcast
     texts = rows.join(F.broadcast(chosen.select("key").distinct()), "key").select("lang", "text").repartition("lang")
 
