@@ -66,7 +66,7 @@ def token_counts(urls: DataFrame, url: str, rules: Iterable[Rule]) -> dict[str,
         return {}
     wanted = urls.sparkSession.createDataFrame([(t,) for t in tokens], "token string")
     found = urls.select(F.explode(F.array_distinct(F.split(url, "[^A-Za-z0-9]+"))).alias("token"))
-    return {r["token"]: r["count"] for r in found.join(wanted, "token").groupBy("token").count().collect()}
+    return {r["token"]: r["count"] for r in found.groupBy("token").count().join(wanted, "token").collect()}
 
 
 def judge_urls(
