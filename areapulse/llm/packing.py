@@ -89,6 +89,8 @@ def pack_items(items: DataFrame, size: str, capacity: int) -> DataFrame:
     """``items`` with the columns ``sequence_id`` and ``offset``: the bin of each row and its place there.
 
     Places in a bin have no gaps, and no bin holds more than ``capacity``.
+    Bins are merged whole and not opened again, so partitions whose sizes
+    differ in kind cost about one bin each over packing all in one task.
     ``size`` must be a whole number between 0 and ``capacity``; a null size
     counts as 0.  An empty table gives an empty table.  Columns of ``items``
     named like the new ones are replaced.  Every task holds the rows of its
