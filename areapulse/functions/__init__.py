@@ -1,7 +1,6 @@
 """Column expressions shared by the operators."""
 
 from areapulse.functions.columns import (
-    INCIDENT_TIME_PATTERN,
     blank,
     bucket_right_closed,
     exact_flag,
@@ -17,7 +16,6 @@ from areapulse.functions.columns import (
 )
 
 __all__ = [
-    "INCIDENT_TIME_PATTERN",
     "blank",
     "bucket_right_closed",
     "exact_flag",

@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layout of incident and update times in the export: MM/DD/YYYY hh:mm:ss AM or PM,
-# every field two digits wide (four for the year), 12-hour clock.
-INCIDENT_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AP]M)$"
-# The same layout with every digit written as '#'.
+# Layout of incident and update times in the export, MM/DD/YYYY hh:mm:ss AM or PM on the
+# 12-hour clock, with every digit written as '#'.
 INCIDENT_TIME_SHAPES = ("##/##/#### ##:##:## AM", "##/##/#### ##:##:## PM")
 
+# Digits with an optional sign, decimal point and exponent.
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,7 +69,7 @@ def text_blank(c: Column | str) -> Column:
 
     A no-break space is not blank.
     """
-    return _col(c).rlike(r"^[ \t\r\n]*$")
+    return _col(c).rlike(r"\A[ \t\r\n]*\z")
 
 
 def trimmed_int(c: Column | str) -> Column:
@@ -77,8 +78,13 @@ def trimmed_int(c: Column | str) -> Column:
 
 
 def trimmed_double(c: Column | str) -> Column:
-    """Trim the text and read it as a double; null for '' or '.'."""
-    return F.trim(_col(c)).try_cast("double")
+    """Trim the text and read it as a decimal number; null for anything else.
+
+    A cast alone would also take names of numbers ('NaN', 'Infinity') and type
+    suffixes ('5d', or the class code '06F').
+    """
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def month_from_text(c: Column | str) -> Column:

@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from areapulse.functions import parse_incident_time
 from areapulse.sources.tables import INCIDENT_COLUMNS
 
-UPDATED_AT = "_updated_at"
+#: 1 for rows that came from a change feed, 0 for rows of the table it is merged into.
+FROM_FEED = "_from_feed"
 
 
-def with_update_time(df: DataFrame, col: str = "updated_on", name: str = UPDATED_AT) -> DataFrame:
-    return df.withColumn(name, parse_incident_time(col))
-
-
-def latest_versions(df: DataFrame, key: str = "incident_id", time_col: str = "updated_on") -> DataFrame:
+def latest_versions(
+    df: DataFrame, key: str | Sequence[str] = "incident_id", time_col: str = "updated_on"
+) -> DataFrame:
     """One row per ``key``: the version with the latest update time.
 
     Rows equal in key and update time are copies, so the pick is unique.  The
@@ -50,44 +49,32 @@ def current_incidents(df: DataFrame) -> DataFrame:
     return latest_versions(df)
 
 
-def _text_struct(cols: Sequence[str]):
-    return F.struct(*[F.col(c).cast("string").alias(c) for c in cols])
-
-
-def merge_versions(
-    base: DataFrame,
-    feed: DataFrame,
-    cols: Sequence[str] = INCIDENT_COLUMNS,
-    source_col: str | None = None,
-) -> DataFrame:
-    """Merge a change feed into a table so each incident holds its newest version.
+def newest_of_merge(rows: DataFrame, key: str | Sequence[str] = "incident_id") -> DataFrame:
+    """One row per ``key`` of a table and feed rows together, told apart by ``FROM_FEED``.
 
-    Among all rows of an incident in both inputs the latest update time wins;
-    an older feed row never replaces a newer stored one.  On a tie in time the
-    feed row wins; if tied rows still differ, the greatest wins, comparing the
-    columns as text in table order with null lowest.  Incidents first seen in
-    the feed are inserted.
-
-    ``source_col`` names a 0/1 column already on ``base`` that marks rows which
-    came from a feed in an earlier merge; it lets repeated merges (one per
-    streamed batch) give the same table as a single merge in any batch order.
-    The output keeps that column when it is given.
+    The latest update time wins, on a tie the feed row, and of tied feed rows
+    the greatest, comparing the columns as text in table order with null
+    lowest.  The table's own tied rows are copies, so only feed rows carry their
+    columns a second time for that comparison.
     """
-    cols = list(cols)
-    src = source_col or "_from_feed"
-    if source_col is None:
-        base = base.withColumn(src, F.lit(0))
-    both = base.select(*cols, src).unionByName(feed.select(*cols).withColumn(src, F.lit(1)))
+    text = F.struct(*[F.col(c).cast("string").alias(c) for c in INCIDENT_COLUMNS if c in rows.columns])
     order = (
         parse_incident_time("updated_on").desc_nulls_last(),
-        F.col(src).desc(),
-        _text_struct(cols).desc(),
+        F.col(FROM_FEED).desc(),
+        F.when(F.col(FROM_FEED) == 1, text).desc(),
     )
-    w = Window.partitionBy("incident_id").orderBy(*order)
-    merged = both.withColumn("_merge_rank", F.row_number().over(w)).where("_merge_rank = 1").drop("_merge_rank")
-    if source_col is None:
-        merged = merged.drop(src)
-    return merged
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_merge_rank", rank).where("_merge_rank = 1").drop("_merge_rank")
+
+
+def merge_versions(base: DataFrame, feed: DataFrame, cols: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:
+    """Merge a change feed into a table so each incident holds its newest version.
+
+    An older feed row never replaces a newer stored one; incidents first seen
+    in the feed are inserted.  See :func:`newest_of_merge` for ties.
+    """
+    both = base.select(*cols, F.lit(0).alias(FROM_FEED)).unionByName(feed.select(*cols, F.lit(1).alias(FROM_FEED)))
+    return newest_of_merge(both).drop(FROM_FEED)
 
 
 def feed_outcomes(incidents: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,276 +1,166 @@
 """Streaming ingest, merge and count jobs.
 
 Each job reads files as they arrive (``readStream`` with an explicit schema),
-merges every micro-batch into batch-versioned state with ``foreachBatch``
-and keeps its progress in a checkpoint folder.  Merges keep the newest
-version of each incident, which is order-free and idempotent: the final
-tables equal the batch jobs' results for any file order and batch size, and a
-replayed batch changes nothing.
-
-``source_dir`` is a folder of Parquet files; ``pattern`` optionally limits
-the stream to matching file names.  ``work_dir`` holds the checkpoint and the
-state; reuse it to resume a stopped stream.
+merges every micro-batch into a bucketed table with ``foreachBatch`` and keeps
+its progress in a checkpoint folder.  Merges keep the newest version of each
+incident, which depends on no order and can be repeated: the final tables equal
+the batch jobs' results for any file order and batch size.
+
+``source`` is a folder of Parquet files, a single file or a path pattern.
+``work_dir`` holds the checkpoint and the state; reuse it to resume a stopped
+stream.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areapulse.functions import month_from_text, parse_incident_time, trimmed_int
-from areapulse.operators.panel import keyed_incidents
+from areapulse.functions import parse_incident_time, trimmed_int
+from areapulse.operators.panel import PANEL_KEYS, keyed_incidents
 from areapulse.operators.validation import quarantined_incidents, typed_incidents, with_failure_reason
-from areapulse.operators.versions import latest_versions, merge_versions
+from areapulse.operators.versions import FROM_FEED, latest_versions, newest_of_merge
 from areapulse.session import state_dir
-from areapulse.sources import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_incidents
-from areapulse.streaming.state import VersionedState, run_available
+from areapulse.sources import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_incidents, table_path
+from areapulse.streaming.state import StreamedTable, run_available, table_pattern
 
 
-def incident_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
-                    files_per_batch: int | None = None) -> DataFrame:
+def incident_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The incident export (or change feed) as a stream of appended Parquet files."""
     reader = spark.readStream.schema(INCIDENT_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(table_pattern(source))
 
 
-def _empty_incidents(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], INCIDENT_SCHEMA)
+def _incident_columns(columns: Iterable[str]) -> T.StructType:
+    return T.StructType([INCIDENT_SCHEMA[c] for c in columns])
 
 
 # Ingest ------------------------------------------------------------------------
 
 
-def ingest_incidents(spark: SparkSession, source_dir: str, work_dir: str, pattern: str | None = None,
-                     files_per_batch: int | None = None) -> VersionedState:
-    """Stream the export into current incidents, the typed table and the quarantine.
+class IngestedIncidents(NamedTuple):
+    """The two tables of the ingest, each incident in one of them by its newest version."""
 
-    Per batch: the raw current versions are merged (newest update wins, so a
-    late older version never replaces a newer one and repeats change
-    nothing), then the typed and quarantine tables are derived from them.
-    An incident whose newer version passes the checks leaves the quarantine.
+    typed: DataFrame
+    quarantine: DataFrame
+
+
+def ingest_incidents(
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None
+) -> IngestedIncidents:
+    """Stream the export into the typed table of current valid incidents and the quarantine.
+
+    The stream keeps every incident's newest raw version.  Both tables are
+    derived from it, so an incident changes sides with its newest version, and
+    an export without rows gives two empty tables.
     """
-    state = VersionedState(spark, os.path.join(work_dir, "state"), lambda: _empty_incidents(spark))
+    state = StreamedTable(spark, os.path.join(work_dir, "state"), INCIDENT_SCHEMA, "incident_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = latest_versions(state.before(batch_id).unionByName(batch.select(*INCIDENT_COLUMNS)))
-        state.write(current, batch_id)
-        # Both outputs come from one read of the new snapshot.
-        checked = with_failure_reason(state.read(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            state.write(typed_incidents(checked), batch_id, "typed")
-            state.write(quarantined_incidents(checked), batch_id, "quarantine")
-        finally:
-            checked.unpersist()
-
-    stream = incident_stream(spark, source_dir, pattern, files_per_batch)
+        state.merge(latest_versions(batch), batch_id, latest_versions)
+
+    stream = incident_stream(spark, source, files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    return state
+    checked = with_failure_reason(state.current())
+    return IngestedIncidents(typed_incidents(checked), quarantined_incidents(checked))
 
 
 def stream_ingest_incidents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Typed current valid incidents after streaming the whole export."""
-    work_dir = work_dir or _fresh_work_dir(spark, "stream_ingest_incidents")
-    state = ingest_incidents(spark, data_dir, work_dir, pattern="incidents.parquet")
-    return state.latest("typed")
+    work_dir = work_dir or state_dir(spark, "stream_ingest_incidents")
+    return ingest_incidents(spark, table_path(data_dir, "incidents"), work_dir).typed
 
 
 # Area-month counts --------------------------------------------------------------
 
-_VERSION_COLUMNS = ["incident_id", "updated_on", "community", "year", "date"]
-
-
-def _keys(df: DataFrame) -> DataFrame:
-    return keyed_incidents(df, extra=("incident_id",))
-
-
-_VERSION_STATE = "updated_micros long, area int, year int, month int"
-_DELTA_SCHEMA = "area int, year int, month int, delta long"
+VERSION_COLUMNS = ("incident_id", "updated_on", "community", "year", "date")
+COUNT_SCHEMA = "area int, year int, month int, n bigint"
 
 
-def _version_deltas(key, batches, state):
-    """Per incident: keep its newest version in the state store and emit count changes.
-
-    The state holds the update time and (area, year, month) of the current
-    version.  When a newer version arrives, the old area-month loses one and
-    the new one gains one; an older or equal version changes nothing.  Keys
-    that do not read (null area, year or month) are tracked but never counted.
-    """
-    import pandas as pd
-
-    current = state.get if state.exists else None
-    best = current
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            t = None if pd.isna(row.updated_micros) else int(row.updated_micros)
-            if best is None or (t is not None and (best[0] is None or t > best[0])):
-                best = (t, row.area, row.year, row.month)
-    if best is current:
-        return
-    state.update(best)
-    out = []
-    if current is not None and not any(pd.isna(v) for v in current[1:]):
-        out.append((int(current[1]), int(current[2]), int(current[3]), -1))
-    if not any(pd.isna(v) for v in best[1:]):
-        out.append((int(best[1]), int(best[2]), int(best[3]), 1))
-    if out:
-        yield pd.DataFrame(out, columns=["area", "year", "month", "delta"])
-
-
-def count_area_months(spark: SparkSession, source_dir: str, work_dir: str, pattern: str | None = None,
-                      files_per_batch: int | None = None) -> VersionedState:
+def count_area_months(
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep (area, year, month, n) of current incidents while the export streams in.
 
-    The current versions are a table snapshot per micro-batch.  Per batch,
-    the batch's incidents are looked up in it (a semi join), their stored
-    and merged versions are compared, the old area-month loses one and the
-    new one gains one; counts that reach zero are removed.  Suited to large
-    batches such as a bulk load: all work is joins and aggregates, though each
-    batch rewrites the version snapshot.  For a trickle of small batches
-    :func:`count_area_months_incremental` keeps the versions in Spark's state
-    store instead.
+    Per batch, the incidents of the rewritten buckets leave the counts with
+    their old versions and enter them with their new ones.  The counts have one
+    row per area-month, so they are written whole; those that reach zero go.
     """
-    def empty_versions() -> DataFrame:
-        return spark.createDataFrame(
-            [], "incident_id bigint, updated_on string, community string, year string, date string"
-        )
+    schema = _incident_columns(VERSION_COLUMNS)
+    state = StreamedTable(spark, os.path.join(work_dir, "state"), schema, "incident_id")
 
-    def empty_counts() -> DataFrame:
-        return spark.createDataFrame([], "area int, year int, month int, n bigint")
-
-    state = VersionedState(spark, os.path.join(work_dir, "state"), empty_versions)
+    def counts(batch_id: int | None) -> DataFrame:
+        if batch_id is None or batch_id < 0:
+            return spark.createDataFrame([], COUNT_SCHEMA)
+        return spark.read.schema(COUNT_SCHEMA).parquet(state.path("counts", batch_id))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before = state.before(batch_id)
-        counts_before = state.before(batch_id, "counts") if batch_id > 0 else empty_counts()
-        incoming = batch.select(*_VERSION_COLUMNS)
-        ids = incoming.select("incident_id").distinct()
-        old = before.join(ids, "incident_id", "left_semi")
-        new = latest_versions(old.unionByName(incoming))
-        merged = before.join(ids, "incident_id", "left_anti").unionByName(new)
-        deltas = (
-            _keys(old).withColumn("d", F.lit(-1)).unionByName(_keys(new).withColumn("d", F.lit(1)))
-            .groupBy("area", "year", "month").agg(F.sum("d").alias("d"))
-        )
-        counts = (
-            counts_before.join(deltas, ["area", "year", "month"], "full")
-            .select("area", "year", "month",
-                    (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("n"))
-            .where(F.col("n") != 0)
-        )
-        state.write(merged, batch_id)
-        state.write(counts, batch_id, "counts")
-
-    stream = incident_stream(spark, source_dir, pattern, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    return state
-
-
-def count_area_months_incremental(spark: SparkSession, source_dir: str, work_dir: str, pattern: str | None = None,
-                      files_per_batch: int | None = None) -> VersionedState:
-    """Keep (area, year, month, n) of current incidents while the export streams in.
+        def publish(old: DataFrame, new: DataFrame) -> None:
+            changes = [keyed_incidents(rows, extra=()).withColumn("n", F.lit(d)) for rows, d in ((old, -1), (new, 1))]
+            total = counts(batch_id - 1).unionByName(changes[0]).unionByName(changes[1])
+            total = total.groupBy(*PANEL_KEYS).agg(F.sum("n").alias("n")).where("n != 0")
+            total.coalesce(1).write.mode("overwrite").parquet(state.path("counts", batch_id))
 
-    Each incident's current version lives in Spark's state store, keyed by
-    incident id, so a micro-batch touches only the incidents it carries.  The
-    stateful step emits +1/-1 changes of area-month counts; ``foreachBatch``
-    adds them to the count table, which has one row per area-month and so
-    stays small however many incidents arrive.  Counts that reach zero are
-    removed.  The state store and the per-batch count snapshots are both
-    replay-safe, so a restart neither loses nor double-counts an incident.
-    Work per batch follows the batch size, but each incident in a batch costs
-    a Python call, so a bulk load is faster with :func:`count_area_months`.
-    """
-    def empty_counts() -> DataFrame:
-        return spark.createDataFrame([], "area int, year int, month int, n bigint")
-
-    state = VersionedState(spark, os.path.join(work_dir, "state"), empty_counts)
-    stream = incident_stream(spark, source_dir, pattern, files_per_batch)
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    versions = _keys_keep_nulls(stream).select(
-        "incident_id",
-        F.timestamp_diff("MICROSECOND", epoch, parse_incident_time("updated_on")).alias("updated_micros"),
-        "area", "year", "month",
-    )
-    deltas = versions.groupBy("incident_id").applyInPandasWithState(
-        _version_deltas, _DELTA_SCHEMA, _VERSION_STATE, "append", "NoTimeout"
-    )
+        state.merge(latest_versions(batch.select(*VERSION_COLUMNS)), batch_id, latest_versions, publish)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("area", "year", "month").agg(F.sum("delta").alias("d"))
-        counts = (
-            state.before(batch_id, "counts").join(change, ["area", "year", "month"], "full")
-            .select("area", "year", "month",
-                    (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("n"))
-            .where(F.col("n") != 0)
-        )
-        state.write(counts, batch_id, "counts")
-
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    return state
-
-
-def _keys_keep_nulls(df: DataFrame) -> DataFrame:
-    """Area, year and month of every row as in the monthly panel, null where they do not read."""
-    return df.select(
-        "incident_id", "updated_on",
-        trimmed_int("community").alias("area"),
-        trimmed_int("year").alias("year"),
-        month_from_text("date").alias("month"),
-    )
+    stream = incident_stream(spark, source, files_per_batch)
+    run_available(stream.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
+    return counts(state.last_batch())
 
 
 def stream_area_month_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Incident counts per area-month after streaming the whole export."""
-    work_dir = work_dir or _fresh_work_dir(spark, "stream_area_month_counts")
-    state = count_area_months(spark, data_dir, work_dir, pattern="incidents.parquet")
-    return state.latest("counts")
+    work_dir = work_dir or state_dir(spark, "stream_area_month_counts")
+    return count_area_months(spark, table_path(data_dir, "incidents"), work_dir)
 
 
 # Upserts ---------------------------------------------------------------------------
 
 
-def upsert_feed(spark: SparkSession, table: DataFrame, source_dir: str, work_dir: str,
-                pattern: str | None = None, files_per_batch: int | None = None) -> VersionedState:
-    """Merge a streamed change feed into ``table`` batch by batch.
+def upsert_feed(
+    spark: SparkSession, table: DataFrame, source: str, work_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Merge a streamed change feed into ``table``, and return the merged table.
 
-    The state keeps a marker of rows that came from the feed, so a tie in
-    update time resolves the same way (feed wins) whatever the batch order.
+    The first batch stores the whole table, later ones rewrite only the buckets
+    they touch.  Stored rows remember whether they came from the feed, so a tie
+    in update time resolves the same way whatever the batch order.
     """
+    schema = T.StructType([*INCIDENT_SCHEMA.fields, T.StructField(FROM_FEED, T.IntegerType())])
+
     def initial() -> DataFrame:
-        return table.select(*INCIDENT_COLUMNS).withColumn("_from_feed", F.lit(0))
+        return latest_versions(table.select(*INCIDENT_COLUMNS)).withColumn(FROM_FEED, F.lit(0))
 
-    state = VersionedState(spark, os.path.join(work_dir, "state"), initial)
+    state = StreamedTable(spark, os.path.join(work_dir, "state"), schema, "incident_id", initial)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_versions(state.before(batch_id), batch, source_col="_from_feed")
-        state.write(merged, batch_id)
+        state.merge(newest_of_merge(batch.withColumn(FROM_FEED, F.lit(1))), batch_id, newest_of_merge)
 
-    stream = incident_stream(spark, source_dir, pattern, files_per_batch)
+    stream = incident_stream(spark, source, files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    return state
+    return state.current().select(*INCIDENT_COLUMNS)
 
 
 def stream_incident_upserts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The incident table after streaming the whole change feed into it."""
-    work_dir = work_dir or _fresh_work_dir(spark, "stream_incident_upserts")
-    table = read_incidents(spark, os.path.join(data_dir, "incidents.parquet"))
-    state = upsert_feed(spark, table, data_dir, work_dir, pattern="incident_updates.parquet")
-    latest = state.latest()
-    if latest is None:
-        return latest_versions(table).select(*INCIDENT_COLUMNS)
-    return latest.select(*INCIDENT_COLUMNS)
+    work_dir = work_dir or state_dir(spark, "stream_incident_upserts")
+    table = read_incidents(spark, table_path(data_dir, "incidents"))
+    return upsert_feed(spark, table, table_path(data_dir, "incident_updates"), work_dir)
 
 
 # Windowed daily counts --------------------------------------------------------------
 
+DAILY_SCHEMA = "area int, day date, n bigint"
+
+
 def event_time(col: str = "date"):
     """Incident time as a TIMESTAMP whose UTC reading is the export's wall clock.
 
@@ -282,45 +172,43 @@ def event_time(col: str = "date"):
     return F.timestamp_micros(micros)
 
 
-def windowed_daily_counts(spark: SparkSession, source_dir: str, work_dir: str, lateness: str = "2 days",
-                          pattern: str | None = None, files_per_batch: int | None = None) -> str:
-    """Daily incident counts per area, each day closed once the watermark passes it.
+def windowed_daily_counts(
+    spark: SparkSession, source: str, work_dir: str, lateness: str = "2 days", files_per_batch: int | None = None
+) -> DataFrame:
+    """Daily incident counts per area (area, day, n), each day closed once the watermark passes it.
 
-    The watermark trails the latest incident time seen by ``lateness``; rows
-    for a day that is already closed are dropped.  Closed days are appended
-    once (append mode), each micro-batch into its own folder, so a replayed
-    batch overwrites its own output.  Returns the output folder.
+    The watermark trails the latest incident time seen by ``lateness``.  Rows
+    for a day that is already closed are dropped, and further versions and
+    repeats of an incident that arrive within the allowance count once.  Closed
+    days are appended once, each micro-batch into its own folder, so a replayed
+    batch overwrites its own output.
     """
     out = os.path.join(work_dir, "daily")
-    rows = incident_stream(spark, source_dir, pattern, files_per_batch).select(
-        event_time("date").alias("t"), trimmed_int("community").alias("area")
+    rows = incident_stream(spark, source, files_per_batch).select(
+        "incident_id", event_time("date").alias("t"), trimmed_int("community").alias("area")
     ).where(F.col("t").isNotNull() & F.col("area").isNotNull())
+    # the window starts at midnight UTC, so its day number is the day, in any session time zone
+    day = F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int"))
     counts = (
         rows.withWatermark("t", lateness)
+        .dropDuplicatesWithinWatermark(["incident_id"])
         .groupBy(F.window("t", "1 day"), "area")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("area", F.to_date(F.col("window.start")).alias("day"), "n")
+        .select("area", day.alias("day"), "n")
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     writer = counts.writeStream.outputMode("append").foreachBatch(append)
     run_available(writer, os.path.join(work_dir, "checkpoint"))
-    return out
-
-
-def stream_windowed_daily_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Closed daily counts per area after streaming the export: (area, day, n)."""
-    work_dir = work_dir or _fresh_work_dir(spark, "stream_windowed_daily_counts")
-    out = windowed_daily_counts(spark, data_dir, work_dir, pattern="incidents.parquet")
-    schema = T.StructType([T.StructField("area", T.IntegerType()), T.StructField("day", T.DateType()),
-                           T.StructField("n", T.LongType())])
     try:
-        return spark.read.schema(schema).parquet(out).select("area", "day", "n")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(DAILY_SCHEMA).parquet(out).select("area", "day", "n")
+    except AnalysisException:  # no batch has run yet
+        return spark.createDataFrame([], DAILY_SCHEMA)
 
 
-def _fresh_work_dir(spark: SparkSession, name: str) -> str:
-    return state_dir(spark, name)
+def stream_windowed_daily_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Closed daily counts per area after streaming the export."""
+    work_dir = work_dir or state_dir(spark, "stream_windowed_daily_counts")
+    return windowed_daily_counts(spark, table_path(data_dir, "incidents"), work_dir)

@@ -1,11 +1,11 @@
-"""Batch-versioned state tables for ``foreachBatch`` jobs.
-
-A streaming merge reads the state left by the previous micro-batch, merges
-the new batch into it and writes the result as the state of this batch, in
-its own folder ``v=<batch id>``.  Spark re-runs a micro-batch with the same
-id after a failure, and the rerun reads the same previous state and writes
-the same folder, so a restart neither loses nor repeats rows.  The stream's
-own checkpoint decides which batches are done.
+"""A table that a stream keeps up to date, one micro-batch at a time.
+
+Rows are split into buckets by a hash of their key.  A micro-batch rewrites
+only the buckets that its keys fall into, as new files, and then commits a list
+of the batch that wrote each bucket last.  Readers go by the newest list, so
+they never see half a batch.  Spark repeats a failed micro-batch with the same
+number; the repeat starts from the list of the batch before and overwrites its
+own files, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -13,50 +13,121 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Holds a row's bucket while a batch is merged.
+BUCKET = "_bucket"
+#: Every list has this entry, so a batch without rows can be told from a missing one.
+COMMITTED = -1
+#: A bucket is read and written by one task; raise this for tables of more than some GB.
+BUCKETS = 32
 
 
-class VersionedState:
-    """State of a streaming job, one complete snapshot per micro-batch."""
+class StreamedTable:
+    """The table under ``root``; ``initial`` gives the rows it holds before the first batch, if any."""
 
-    def __init__(self, spark: SparkSession, root: str, initial: Callable[[], DataFrame]):
-        self.spark = spark
-        self.root = root
-        self.initial = initial
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: str,
+        initial: Callable[[], DataFrame] | None = None,
+        buckets: int = BUCKETS,
+    ):
+        self.spark, self.root, self.schema, self.key = spark, root, schema, key
+        self.initial = initial or (lambda: spark.createDataFrame([], schema))
+        self.buckets = buckets
+        self._written: set[tuple[int, int]] = set()
 
-    def path(self, batch_id: int, part: str = "state") -> str:
-        return os.path.join(self.root, part, f"v={batch_id:012d}")
+    def path(self, part: str, batch_id: int) -> str:
+        return os.path.join(self.root, part, f"batch={batch_id}")
 
-    def read(self, batch_id: int, part: str = "state") -> DataFrame | None:
+    def versions(self, batch_id: int) -> dict[int, int]:
+        """The batch that wrote each bucket last, as of the end of ``batch_id``."""
         try:
-            return self.spark.read.parquet(self.path(batch_id, part))
+            rows = self.spark.read.parquet(self.path("commits", batch_id)).collect()
         except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
-
-    def before(self, batch_id: int, part: str = "state") -> DataFrame:
-        """State as of the end of the batch before ``batch_id`` (the initial state for the first).
-
-        Every batch writes its snapshot, so batch N-1's folder exists for any
-        batch N that is not the stream's first.
-        """
-        df = self.read(batch_id - 1, part) if batch_id > 0 else None
-        return df if df is not None else self.initial()
+            raise RuntimeError(f"the state of batch {batch_id} is missing in {self.root}") from e
+        return {r["bucket"]: r["version"] for r in rows if r["bucket"] != COMMITTED}
 
-    def latest(self, part: str = "state") -> DataFrame | None:
-        """The newest snapshot of ``part``, found by partition discovery over the version folders."""
+    def last_batch(self) -> int | None:
+        """Number of the newest committed batch, or None before the first."""
         try:
-            versions = self.spark.read.parquet(os.path.join(self.root, part))
+            commits = self.spark.read.parquet(os.path.join(self.root, "commits"))
         except AnalysisException:
             return None
-        newest = versions.agg(F.max("v")).first()[0]
-        return None if newest is None else self.read(int(newest), part)
+        return commits.agg(F.max("batch")).first()[0]
+
+    def rows(self, versions: dict[int, int]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [os.path.join(self.path("rows", v), f"{BUCKET}={b}") for b, v in sorted(versions.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        """The table after the newest committed batch."""
+        last = self.last_batch()
+        return self.initial() if last is None else self.rows(self.versions(last))
+
+    def merge(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        newest: Callable[[DataFrame, list[str]], DataFrame],
+        publish: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Merge a micro-batch: of all rows with the same keys, ``newest(rows, keys)`` keeps one.
+
+        ``publish(old, new)`` gets the rewritten buckets' rows before and after
+        the merge, and runs before the batch is committed.
+        """
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
+        batch = batch.select(*self.schema.names).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch_id == 0:
+                before, old = {}, self.initial()
+                touched = _values(old.unionByName(batch), bucket)
+            else:
+                before, touched = self.versions(batch_id - 1), _values(batch, bucket)
+                old = self.rows({b: v for b, v in before.items() if b in touched})
+            after = before | dict.fromkeys(touched, batch_id)
+            if touched:
+                # One shuffle: rows dealt out by bucket are also together by bucket and key.
+                both = old.unionByName(batch).withColumn(BUCKET, bucket).repartition(BUCKET)
+                merged = newest(both, [BUCKET, self.key])
+                merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path("rows", batch_id))
+            if publish:
+                publish(old, self.rows({b: batch_id for b in touched}))
+        finally:
+            batch.unpersist()
+        entries = [(COMMITTED, batch_id), *after.items()]
+        commit = self.spark.createDataFrame(entries, "bucket int, version long").coalesce(1)
+        commit.write.mode("overwrite").parquet(self.path("commits", batch_id))
+        self._written |= {(b, batch_id) for b in touched}
+        self._drop_superseded({*before.items(), *after.items()})
+
+    def _drop_superseded(self, needed: set[tuple[int, int]]) -> None:
+        """Delete buckets that this run wrote and that neither this batch nor a repeat of it reads."""
+        for bucket, version in self._written - needed:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(
+                os.path.join(self.path("rows", version), f"{BUCKET}={bucket}")
+            )
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written &= needed
+
+
+def _values(rows: DataFrame, column) -> set[int]:
+    return {r[0] for r in rows.select(column).distinct().collect()}
+
 
-    def write(self, df: DataFrame, batch_id: int, part: str = "state") -> None:
-        df.write.mode("overwrite").parquet(self.path(batch_id, part))
+def table_pattern(path: str) -> str:
+    """A pattern that only ``path`` matches; a stream takes it for a table that is one file as well as for a folder."""
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def run_available(writer, checkpoint: str) -> None:

@@ -1,17 +1,22 @@
 """Streaming jobs end where the batch jobs end, for any file order and after restarts."""
 
+import datetime
+import glob
 import os
 
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from areapulse.operators.versions import latest_versions
 from areapulse.plans import base, incidents
-from areapulse.sources import INCIDENT_COLUMNS
+from areapulse.plans.reports import _area_month_counts
+from areapulse.sources import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from areapulse.streaming import jobs
+from areapulse.streaming.state import StreamedTable
 from compare import normalized
-from rows import incident
+from rows import incident, incidents_df
 
 ARROW_SCHEMA = pa.schema([("incident_id", pa.int64())] + [(c, pa.string()) for c in INCIDENT_COLUMNS[1:]])
 
@@ -34,82 +39,133 @@ def _same(a, b):
     assert normalized(a.collect()) == normalized(b.collect())
 
 
-def test_ingest_with_restart_matches_batch(spark, sf_dir, scratch):
-    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    os.makedirs(src)
-    chunks = _chunks(base.incidents(spark, sf_dir), 4)
-    for i, rows in enumerate(chunks[:2]):
-        _write_file(rows, os.path.join(src, f"part-{i}.parquet"))
-    jobs.ingest_incidents(spark, src, work, files_per_batch=1)
-    for i, rows in enumerate(chunks[2:], start=2):
-        _write_file(rows, os.path.join(src, f"part-{i}.parquet"))
-    state = jobs.ingest_incidents(spark, src, work, files_per_batch=1)
-    _same(state.latest("typed"), incidents.load_incidents(spark, sf_dir))
-    _same(state.latest("quarantine"), incidents.quarantine_incidents(spark, sf_dir))
-
-
-def test_area_month_counts_match_batch(spark, sf_dir, scratch):
-    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    os.makedirs(src)
-    for i, rows in enumerate(_chunks(base.incidents(spark, sf_dir), 3)):
-        _write_file(rows, os.path.join(src, f"part-{i}.parquet"))
-    state = jobs.count_area_months(spark, src, work, files_per_batch=1)
-    from areapulse.plans.reports import _area_month_counts
-
-    _same(state.latest("counts").select("area", "year", "month", "n"), _area_month_counts(spark, sf_dir))
-
-
-@pytest.mark.parametrize("counter", [jobs.count_area_months, jobs.count_area_months_incremental])
-def test_moved_incident_leaves_its_old_count(spark, scratch, counter):
-    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    os.makedirs(src)
-    _write_file([incident(1, community="7", updated_on="01/06/2013 10:00:00 AM"),
-                 incident(2, community="7", updated_on="01/06/2013 10:00:00 AM")], os.path.join(src, "a.parquet"))
-    counter(spark, src, work)
-    _write_file([incident(1, community="8", updated_on="01/07/2013 10:00:00 AM"),
-                 incident(1, community="9", updated_on="01/05/2013 10:00:00 AM"),
-                 incident(2, community=" ", updated_on="01/07/2013 10:00:00 AM")], os.path.join(src, "b.parquet"))
-    state = counter(spark, src, work)
-    assert [tuple(r) for r in state.latest("counts").collect()] == [(8, 2013, 1, 1)]
-
-
-def test_incremental_counts_match_batch(spark, odd_dir, scratch):
-    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    os.makedirs(src)
-    for i, rows in enumerate(_chunks(base.incidents(spark, odd_dir), 3)):
-        _write_file(rows, os.path.join(src, f"part-{i}.parquet"))
-    state = jobs.count_area_months_incremental(spark, src, work, files_per_batch=1)
-    from areapulse.plans.reports import _area_month_counts
-
-    _same(state.latest("counts").select("area", "year", "month", "n"), _area_month_counts(spark, odd_dir))
-
-
-def test_upserts_match_batch(spark, sf_dir, scratch):
-    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    os.makedirs(src)
-    for i, rows in enumerate(_chunks(base.incident_updates(spark, sf_dir), 3, newest_first=True)):
-        _write_file(rows, os.path.join(src, f"part-{i}.parquet"))
-    state = jobs.upsert_feed(spark, base.incidents(spark, sf_dir), src, work, files_per_batch=1)
-    _same(state.latest().select(*INCIDENT_COLUMNS), incidents.upsert_incident_updates(spark, sf_dir))
-
-
-def test_windowed_counts_drop_late_rows(spark, scratch):
-    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    os.makedirs(src)
+@pytest.fixture
+def feed(scratch):
+    """A source folder, a work folder, and a function that adds a file of rows to the source."""
+    source, work = os.path.join(scratch, "source"), os.path.join(scratch, "work")
+    os.makedirs(source)
+
+    def add(rows):
+        _write_file(rows, os.path.join(source, f"part-{len(os.listdir(source))}.parquet"))
+
+    return source, work, add
+
+
+def test_ingest_with_restart_matches_batch(spark, sf_dir, feed):
+    source, work, add = feed
+    for i, rows in enumerate(_chunks(base.incidents(spark, sf_dir), 4)):
+        add(rows)
+        if i == 1:
+            jobs.ingest_incidents(spark, source, work, files_per_batch=1)
+    found = jobs.ingest_incidents(spark, source, work, files_per_batch=1)
+    _same(found.typed, incidents.load_incidents(spark, sf_dir))
+    _same(found.quarantine, incidents.quarantine_incidents(spark, sf_dir))
+
+
+def test_corrected_incident_leaves_an_emptied_quarantine(spark, feed):
+    source, work, add = feed
+    assert [t.count() for t in jobs.ingest_incidents(spark, source, work)] == [0, 0]
+    add([incident(1, date="some day")])
+    assert [t.count() for t in jobs.ingest_incidents(spark, source, work)] == [0, 1]
+    add([incident(1, updated_on="01/07/2013 10:00:00 AM")])
+    assert [t.count() for t in jobs.ingest_incidents(spark, source, work)] == [1, 0]
+
+
+def test_area_month_counts_match_batch(spark, sf_dir, feed):
+    source, work, add = feed
+    for rows in _chunks(base.incidents(spark, sf_dir), 3):
+        add(rows)
+    _same(jobs.count_area_months(spark, source, work, files_per_batch=1), _area_month_counts(spark, sf_dir))
+
+
+def test_moved_incident_leaves_its_old_count(spark, feed):
+    source, work, add = feed
+    add([incident(i, community="7", updated_on="01/06/2013 10:00:00 AM") for i in (1, 2)])
+    jobs.count_area_months(spark, source, work)
+    add([incident(1, community="8", updated_on="01/07/2013 10:00:00 AM"),
+         incident(1, community="9", updated_on="01/05/2013 10:00:00 AM"),
+         incident(2, community=" ", updated_on="01/07/2013 10:00:00 AM")])
+    assert [tuple(r) for r in jobs.count_area_months(spark, source, work).collect()] == [(8, 2013, 1, 1)]
+
+
+def test_upserts_match_batch(spark, sf_dir, feed):
+    source, work, add = feed
+    for rows in _chunks(base.incident_updates(spark, sf_dir), 3):
+        add(rows)
+    merged = jobs.upsert_feed(spark, base.incidents(spark, sf_dir), source, work, files_per_batch=1)
+    _same(merged, incidents.upsert_incident_updates(spark, sf_dir))
+
+
+def test_windowed_counts_drop_late_rows(spark, feed):
+    source, work, add = feed
     day = "03/{:02d}/2015 10:00:00 AM"
-    _write_file([incident(i, date=day.format(d)) for i, d in enumerate([1, 2, 2, 3, 5], start=1)],
-                os.path.join(src, "a.parquet"))
-    jobs.windowed_daily_counts(spark, src, work, lateness="2 days")
-    _write_file([incident(10, date=day.format(10))], os.path.join(src, "b.parquet"))
-    jobs.windowed_daily_counts(spark, src, work, lateness="2 days")
+    add([incident(i, date=day.format(d)) for i, d in enumerate([1, 2, 2, 3, 5], start=1)])
+    jobs.windowed_daily_counts(spark, source, work, lateness="2 days")
+    add([incident(10, date=day.format(10))])
+    jobs.windowed_daily_counts(spark, source, work, lateness="2 days")
     # Day 2 is closed by now: this row is late and dropped. Day 9 is still open.
-    _write_file([incident(11, date=day.format(2)), incident(12, date=day.format(9))], os.path.join(src, "c.parquet"))
-    out = jobs.windowed_daily_counts(spark, src, work, lateness="2 days")
-    got = {(r.area, r.day.day): r.n for r in spark.read.parquet(out).collect()}
-    assert got == {(7, 1): 1, (7, 2): 2, (7, 3): 1, (7, 5): 1}
+    add([incident(11, date=day.format(2)), incident(12, date=day.format(9))])
+    out = jobs.windowed_daily_counts(spark, source, work, lateness="2 days")
+    assert {(r.area, r.day.day): r.n for r in out.collect()} == {(7, 1): 1, (7, 2): 2, (7, 3): 1, (7, 5): 1}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago"])
+def test_windowed_counts_take_each_incident_once_on_its_own_day(spark, feed, zone):
+    source, work, add = feed
+    late, early = "07/05/2015 11:30:00 PM", "07/05/2015 12:10:00 AM"
+    add([incident(1, date=late), incident(1, date=late), incident(1, date=late, updated_on="07/09/2015 10:00:00 AM"),
+         incident(2, date=early), incident(3, date="07/20/2015 10:00:00 AM")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = jobs.windowed_daily_counts(spark, source, work).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in rows] == [(7, datetime.date(2015, 7, 5), 2)]
+
+
+JOBS = (jobs.stream_ingest_incidents, jobs.stream_area_month_counts, jobs.stream_incident_upserts,
+        jobs.stream_windowed_daily_counts)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_a_table_may_be_one_file_or_a_folder(spark, data_root, scratch, job):
+    files = os.path.join(data_root, "sf0.001")
+    for name in ("incidents", "incident_updates"):
+        table = spark.read.parquet(os.path.join(files, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    one = job(spark, files)
+    assert one.count() > 0
+    _same(job(spark, scratch), one)
 
 
 def test_registered_stream_jobs_match_batch(spark, sf_dir):
     _same(jobs.stream_ingest_incidents(spark, sf_dir), incidents.load_incidents(spark, sf_dir))
     _same(jobs.stream_incident_upserts(spark, sf_dir), incidents.upsert_incident_updates(spark, sf_dir))
 
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    table = StreamedTable(spark, scratch, INCIDENT_SCHEMA, "incident_id", buckets=8)
+
+    def files():
+        return {f for f in glob.glob(f"{scratch}/rows/**/*.parquet", recursive=True)}
+
+    table.merge(incidents_df(spark, [incident(i) for i in range(100)]), 0, latest_versions)
+    first = files()
+    assert len(first) == 8
+    changed = incidents_df(spark, [incident(5, updated_on="01/07/2013 10:00:00 AM", arrest="true")])
+    for _ in range(2):  # the second time repeats the batch, as after a failure
+        table.merge(changed, 1, latest_versions)
+        assert len(files() - first) == 1
+        assert table.current().where("arrest = 'true'").count() == 1 and table.current().count() == 100
+    table.merge(incidents_df(spark, [incident(5, updated_on="01/08/2013 10:00:00 AM")]), 2, latest_versions)
+    assert len(first - files()) == 1  # no later repeat needs the bucket's first version
+    table.merge(incidents_df(spark, []), 3, latest_versions)
+    assert table.last_batch() == 3 and table.current().count() == 100
+
+
+def test_a_missing_state_is_an_error(spark, scratch):
+    table = StreamedTable(spark, os.path.join(scratch, "state"), INCIDENT_SCHEMA, "incident_id")
+    table.merge(incidents_df(spark, [incident(1)]), 0, latest_versions)
+    with pytest.raises(RuntimeError, match="batch 1 is missing"):
+        table.merge(incidents_df(spark, [incident(2)]), 2, latest_versions)

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from areapulse.operators.versions import feed_outcomes, latest_versions, merge_versions
+from areapulse.operators.versions import feed_outcomes, latest_versions, merge_versions, newest_of_merge
 from rows import incident, incidents_df
 
 
@@ -52,7 +52,7 @@ def test_merge_is_order_free_over_batches(spark):
     once = merge_versions(base, incidents_df(spark, feed_rows))
     state = base.withColumn("_from_feed", F.lit(0))
     for part in (feed_rows[3:], feed_rows[:3]):
-        state = merge_versions(state, incidents_df(spark, part), source_col="_from_feed")
+        state = newest_of_merge(state.unionByName(incidents_df(spark, part).withColumn("_from_feed", F.lit(1))))
     twice = state.drop("_from_feed")
     assert sorted(once.collect()) == sorted(twice.collect())
 
