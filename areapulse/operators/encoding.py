@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapulse.functions import blank, trimmed_double
+from areapulse.session import materialize
 
 # Columns whose blank value drops an incident from the encoded table.
 ENCODE_REQUIRED = ["arrest", "domestic", "beat", "district", "ward", "community", "fbi_code"]
@@ -34,6 +35,10 @@ CATEGORY_FEATURES = ["arrest", "domestic", "beat", "district", "ward", "communit
 CODE_COLUMNS = ["beat", "district", "ward", "community", "fbi_code"]
 
 
+#: Up to this many categories the dictionary is sent to every executor.
+BROADCAST_CATEGORIES = 10_000
+
+
 def category_dictionary(df: DataFrame, col: str = "primary_type") -> DataFrame:
     """(category, label): distinct values numbered 1, 2, ... in code-point order.
 
@@ -70,11 +75,16 @@ def encode(current: DataFrame) -> DataFrame:
     """Encoded incidents: (incident_id, category, arrest, domestic, codes..., label).
 
     The dictionary is built from all current rows before any filtering; the
-    join to it is on exact category text and keeps every row.  The dictionary
-    holds one row per distinct category; Spark broadcasts it by its size or
-    shuffles it otherwise.
+    join to it is on exact category text and keeps every row.  Both need the
+    current versions, so these are stored once, with the columns in use.  A few
+    categories hold most incidents; the dictionary is therefore counted and
+    broadcast, and only one of more than ``BROADCAST_CATEGORIES`` is joined by a
+    shuffle.
     """
-    dictionary = category_dictionary(current)
+    current = materialize(current.select("incident_id", "primary_type", "iucr", *CATEGORY_FEATURES))
+    dictionary = materialize(category_dictionary(current))
+    if dictionary.count() <= BROADCAST_CATEGORIES:
+        dictionary = F.broadcast(dictionary)
     kept = drop_codes(keep_filled(current, ENCODE_REQUIRED), ENCODE_DENYLIST)
     rows = kept.select(
         "incident_id",

@@ -44,10 +44,10 @@ def column_profile(df: DataFrame, cols: Sequence[str], numeric: Sequence[str] =
 def repeat_summary(df: DataFrame, cols: Sequence[str], key: str = "incident_id") -> DataFrame:
     """rows, distinct keys, distinct whole rows, exact repeats and superseded versions.
 
-    The table is shuffled once by ``key``: whole-row groups and key groups are
-    both clustered by it, so the two aggregates share that one exchange.
+    Equal rows are counted first, so each task sends one row for all of its
+    copies, and only those counts are gathered by ``key``.
     """
-    by_row = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    by_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     by_key = by_row.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     totals = by_key.agg(
         F.sum("_rows").cast("long").alias("rows"),

@@ -1,10 +1,10 @@
 """Incremental upkeep of the count feature table when a change feed arrives.
 
-A changed incident moves at most two area-months: the one of its old version
-and the one of its new version.  The features of those area-months change,
-and so do the labels of the rows twelve months earlier.  Only those rows are
-recounted, from the merged incidents restricted to the area-months they need;
-every other row of the stored table is kept as it is.
+An incident whose area, month or category slot changes moves at most two
+area-months: the one of its old version and the one of its new version.  The
+features of those area-months change, and so do the labels of the rows twelve
+months earlier.  Only those rows are recounted; every other row of the stored
+table is kept as it is.
 """
 
 from __future__ import annotations
@@ -23,11 +23,20 @@ from areapulse.operators.panel import (
 from areapulse.operators.versions import latest_versions, merge_versions
 from areapulse.session import materialize
 
-
 # Raw columns the count table depends on.
 _COUNT_COLUMNS = ["incident_id", "updated_on", "community", "year", "date", "primary_type"]
 
 
+def changed_area_months(before: DataFrame, after: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Area-months that an incident enters, leaves, or stays in with another category slot.
+
+    An incident has at most one row before and one after; equal rows cancel out.
+    """
+    slots = [with_category_slot(keyed_incidents(v, ("incident_id", "primary_type")), lookup) for v in (before, after)]
+    rows = slots[0].unionByName(slots[1]).groupBy("incident_id", *PANEL_KEYS, "ct_id").count()
+    return rows.where(F.col("count") == 1).select(*PANEL_KEYS).distinct()
+
+
 def refresh_features(
     stored: DataFrame,
     incidents: DataFrame,
@@ -39,28 +48,34 @@ def refresh_features(
 
     ``stored`` is the feature table of ``incidents``; the result equals the
     feature table of the merged incidents.  Only incidents named in the feed
-    can change, so their old and new versions come from the rows of those
-    incidents alone (a semi join on the feed's ids before the per-incident
-    window).  Their area-months are the affected ones: recounted rows are
-    those area-months and the rows one year before them (their labels), and
-    counting them needs the affected area-months one year on either side.
-    The affected keys are few and are written once (a checkpoint) because
-    several steps read them; the export itself is de-duplicated once.
+    can change, so the changed area-months come from their versions alone.
+    Recounted are those area-months and the rows one year before them (their
+    labels), which takes the counts of one year on either side.  Of the other
+    incidents only those with a version in one of these area-months are
+    de-duplicated.  A feed that changes nothing recounts nothing.
     """
-    ids = feed.select("incident_id").distinct()
-    fed = incidents.join(ids, "incident_id", "left_semi")
-    before = latest_versions(fed.select(*_COUNT_COLUMNS))
-    after = materialize(merge_versions(fed, feed).select(*_COUNT_COLUMNS))
-    affected = materialize(
-        keyed_incidents(before, extra=()).unionByName(keyed_incidents(after, extra=())).distinct()
+    export, changes = incidents.select(*_COUNT_COLUMNS), feed.select("incident_id").distinct()
+    fed = export.join(changes, "incident_id", "left_semi")
+    after = materialize(_merged(incidents, feed, changes))
+    affected = materialize(changed_area_months(latest_versions(fed), after, lookup))
+
+    def shifted(*years: int) -> DataFrame:
+        moves = F.explode(F.array(*map(F.lit, years)))
+        moved = affected.select("area", F.col("year"), "month", moves.alias("_by"))
+        return moved.select("area", (F.col("year") + F.col("_by")).alias("year"), "month").distinct()
+
+    recount_keys, needed = shifted(-1, 0), materialize(shifted(-1, 0, 1))
+    nearby = keyed_incidents(export, ("incident_id",)).join(needed, PANEL_KEYS, "left_semi").select("incident_id").distinct()
+    others = latest_versions(
+        export.join(nearby, "incident_id", "left_semi").join(changes, "incident_id", "left_anti")
     )
-    shifted = [affected.withColumn("year", F.col("year") + d) for d in (-1, 1)]
-    recount_keys = affected.withColumn("year", F.col("year") - 1).unionByName(affected).distinct()
-    needed = affected.unionByName(shifted[0]).unionByName(shifted[1]).distinct()
-    others = latest_versions(incidents.join(ids, "incident_id", "left_anti").select(*_COUNT_COLUMNS))
-    merged = others.unionByName(after)
-    keyed = keyed_incidents(merged).join(needed, PANEL_KEYS, "left_semi")
+    keyed = keyed_incidents(others.unionByName(after)).join(needed, PANEL_KEYS, "left_semi")
     panel = with_future_total(monthly_panel(with_category_slot(keyed, lookup), width))
     fresh = count_feature_rows(panel).join(recount_keys, PANEL_KEYS, "left_semi")
     kept = stored.join(recount_keys, PANEL_KEYS, "left_anti")
     return kept.unionByName(fresh), recount_keys
+
+
+def _merged(incidents: DataFrame, feed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fed incidents after the merge, which compares all columns on a tie."""
+    return merge_versions(incidents.join(changes, "incident_id", "left_semi"), feed).select(*_COUNT_COLUMNS)

@@ -26,10 +26,10 @@ FOREST = {"trees": 3, "depth": 4, "bins": 32}
 ARREST_FEATURES = ["domestic", "beat", "district", "ward", "community", "fbi_code", "category_label"]
 
 
-def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = classifier_rows(encode(base.current(spark, data_dir)))
+def _split_rows(encoded: DataFrame) -> DataFrame:
     h = unit_hash(SPLIT_SEED, "incident_id")
-    return materialize(rows.withColumn("split", F.when(h < TRAIN_SHARE, "train").otherwise("test")))
+    split = F.when(h < TRAIN_SHARE, "train").otherwise("test")
+    return materialize(classifier_rows(encoded).withColumn("split", split))
 
 
 def _fit_and_score(rows: DataFrame, label: str, features: list[str]) -> DataFrame:
@@ -41,20 +41,38 @@ def _fit_and_score(rows: DataFrame, label: str, features: list[str]) -> DataFram
     )
 
 
+def classify_encoded(encoded: DataFrame) -> DataFrame:
+    """Predicted offence category of every held-out row of the encoded table, with its true label."""
+    return _fit_and_score(_split_rows(encoded), "label", CATEGORY_FEATURES)
+
+
+def classify_encoded_arrests(encoded: DataFrame) -> DataFrame:
+    """Predicted arrest flag of every held-out row of the encoded table from its other fields."""
+    rows = _split_rows(encoded).withColumn("category_label", F.col("label").cast("double"))
+    return _fit_and_score(rows, "arrest", ARREST_FEATURES)
+
+
 def classify_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted offence category of every held-out incident, with its true label."""
-    rows = _split_rows(spark, data_dir)
-    return _fit_and_score(rows, "label", CATEGORY_FEATURES)
+    """:func:`classify_encoded` on the incidents of the export."""
+    return classify_encoded(encode(base.current(spark, data_dir)))
 
 
 def classify_arrests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted arrest flag of every held-out incident from its other encoded fields."""
-    rows = _split_rows(spark, data_dir).withColumn("category_label", F.col("label").cast("double"))
-    return _fit_and_score(rows, "arrest", ARREST_FEATURES)
+    """:func:`classify_encoded_arrests` on the incidents of the export."""
+    return classify_encoded_arrests(encode(base.current(spark, data_dir)))
 
 
-def run_classify_incidents(spark: SparkSession, data_dir: str, out: str) -> dict:
-    """Write held-out predictions with their true labels to ``out`` and report the metrics."""
-    scored = materialize(classify_incidents(spark, data_dir))
+def _report(scored: DataFrame, out: str) -> dict:
+    scored = materialize(scored)
     write_predictions_csv(scored, out, ["incident_id", "label", "prediction"])
     return classification_summary(confusion_counts(scored)).first().asDict()
+
+
+def run_classify_incidents(spark: SparkSession, data_dir: str, out: str) -> dict:
+    """Write held-out category predictions with their true labels to ``out`` and report the metrics."""
+    return _report(classify_incidents(spark, data_dir), out)
+
+
+def run_classify_arrests(spark: SparkSession, data_dir: str, out: str) -> dict:
+    """Write held-out arrest predictions with their true flags to ``out`` and report the metrics."""
+    return _report(classify_arrests(spark, data_dir), out)

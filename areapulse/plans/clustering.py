@@ -44,30 +44,43 @@ def run_build_area_profiles(spark: SparkSession, data_dir: str, out: str) -> str
     return out
 
 
-def area_history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per area, 15 flags for the years it was strictly above the all-area mean, and their sum."""
-    flags = above_mean_flags(build_area_profiles(spark, data_dir), YEAR_COLUMNS)
+def history_flags(profiles: DataFrame) -> DataFrame:
+    """Per area, 15 flags for the years it was strictly above the all-area mean, and their sum.
+
+    ``profiles`` is the profile table, stored or just built.
+    """
+    flags = above_mean_flags(profiles, YEAR_COLUMNS)
     return flags.select("area", "flags", F.col("above_mean_years").cast("int"))
 
 
-def _history_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`history_flags` on the profiles of the export."""
+    return history_flags(build_area_profiles(spark, data_dir))
+
+
+def _history_points(profiles: DataFrame) -> DataFrame:
     """Sorted flag vectors: an area's point depends only on how many years it was above the mean."""
-    flags = area_history_flags(spark, data_dir)
+    flags = history_flags(profiles)
     return flags.select(
         "area", "above_mean_years",
         F.transform(F.array_sort("flags"), lambda x: x.cast("double")).alias("point"),
     )
 
 
-def _history_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = _small_table(_history_points(spark, data_dir))
+def _history_clusters(profiles: DataFrame) -> DataFrame:
+    points = _small_table(_history_points(profiles))
     fit = fit_kmeans_best_of(points, order_key=lambda c: (sum(c), c), **HISTORY_RUNS)
     return renumber(assign_clusters(fit, points), fit)
 
 
+def cluster_by_history(profiles: DataFrame) -> DataFrame:
+    """Three k-means clusters of the areas of a profile table by how many years they were above average."""
+    return _history_clusters(profiles).select("area", "above_mean_years", "cluster")
+
+
 def cluster_areas_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three k-means clusters of areas by how many years they were above average."""
-    return _history_clusters(spark, data_dir).select("area", "above_mean_years", "cluster")
+    """:func:`cluster_by_history` on the profiles of the export."""
+    return cluster_by_history(build_area_profiles(spark, data_dir))
 
 
 def history_cluster_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +89,7 @@ def history_cluster_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     The centres are recomputed from the members (one aggregate per cluster,
     at most k rows) and joined back by cluster.
     """
-    clustered = _history_clusters(spark, data_dir)
+    clustered = _history_clusters(build_area_profiles(spark, data_dir))
     width = len(YEAR_COLUMNS)
     centres = clustered.groupBy("cluster").agg(
         F.array(*[F.avg(F.col("point")[i]) for i in range(width)]).alias("centre")

@@ -32,17 +32,23 @@ from areapulse.operators.panel import (
 from areapulse.operators.refresh import refresh_features
 from areapulse.plans import base
 from areapulse.session import materialize
-from areapulse.sources import CENSUS_MEASURES, write_feature_table
+from areapulse.sources import CENSUS_MEASURES, read_feature_table, write_feature_table, write_table
 from areapulse.sources.tables import AREA_MEASURE_NAMES
 
 SPLIT_SEED = 42
 
 
-def labelled_panel(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """(area, year, month, total, listed, counts, label) for every area-month with an incident."""
-    keyed = keyed_incidents(base.current(spark, data_dir))
-    slotted = with_category_slot(keyed, base.offence_types(spark, data_dir))
-    return with_future_total(monthly_panel(slotted, width))
+def label_panel(current: DataFrame, offences: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """(area, year, month, total, listed, counts, label) for every area-month with an incident.
+
+    Takes current incidents and the validated offence lookup, from any source.
+    """
+    return with_future_total(monthly_panel(with_category_slot(keyed_incidents(current), offences), width))
+
+
+def labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`label_panel` on the export."""
+    return label_panel(base.current(spark, data_dir), base.offence_types(spark, data_dir))
 
 
 def build_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +135,16 @@ def refresh_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_build_features(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the count, enriched and level tables under ``out_dir``, partitioned by year."""
+    """Write the count, enriched and level tables under ``out_dir``, partitioned by year.
+
+    The count table is counted and written first; the other two read it.
+    """
     paths = {name: os.path.join(out_dir, name) for name in ("count", "enriched", "level")}
     write_feature_table(build_count_features(spark, data_dir), paths["count"])
-    write_feature_table(build_enriched_features(spark, data_dir), paths["enriched"])
-    write_feature_table(build_level_features(spark, data_dir), paths["level"])
+    counts = read_feature_table(spark, paths["count"])
+    enriched = enrich_with_measures(counts, base.census_complete(spark, data_dir), CENSUS_MEASURES)
+    write_feature_table(enriched, paths["enriched"])
+    write_feature_table(with_level_label(read_feature_table(spark, paths["enriched"])), paths["level"])
     return paths
 
 
@@ -141,29 +152,35 @@ def run_refresh_count_features(spark: SparkSession, data_dir: str, table: str) -
     """Bring the stored count table at ``table`` up to date with the change feed.
 
     Only the year partitions holding recounted rows are rewritten (dynamic
-    partition overwrite); the others are left untouched.  A rerun with the
-    same feed writes the same rows again and changes nothing.  Returns the
-    rewritten years.
+    partition overwrite); the others are left untouched, and one that has lost
+    all its rows is overwritten with an empty file.  A feed whose changes don't
+    touch the counts rewrites nothing, and a rerun with the same feed writes the
+    same rows again.  Returns the rewritten years.
     """
-    stored = spark.read.parquet(table).select(*PANEL_KEYS, "features", "label")
-    stored = stored.withColumn("year", F.col("year").cast("int"))
     new_table, keys = refresh_features(
-        stored,
+        read_feature_table(spark, table),
         base.incidents(spark, data_dir),
         base.incident_updates(spark, data_dir),
         base.offence_types(spark, data_dir),
         DEFAULT_WIDTH,
     )
-    years = sorted(r["year"] for r in keys.select("year").distinct().collect())
+    years = {r["year"] for r in keys.select("year").distinct().collect()}
     if not years:
         return []
     # The new rows are read from the table they overwrite, so cut the lineage
     # with a reliable checkpoint before the partitions are replaced.
-    changed = materialize(new_table.where(F.col("year").isin(years)))
-    (
-        changed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table)
+    changed = materialize(new_table.where(F.col("year").isin(*years)))
+    stored_years, filled = (
+        {r["year"] for r in rows.where(F.col("year").isin(*years)).select("year").distinct().collect()}
+        for rows in (read_feature_table(spark, table), changed)
     )
-    return years
+    if filled:
+        (
+            changed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(table)
+        )
+    for year in stored_years - filled:
+        write_table(changed.drop("year").limit(0), os.path.join(table, f"year={year}"))
+    return sorted(stored_years | filled)

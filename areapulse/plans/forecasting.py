@@ -9,6 +9,9 @@ also write the outputs and return the reported metrics.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +31,8 @@ from areapulse.session import materialize
 from areapulse.plans.features import (
     build_count_features,
     build_enriched_features,
+    build_level_features,
     history_rows,
-    l1_normalized_features,
     labelled_panel,
     with_hash_split,
 )
@@ -70,47 +73,62 @@ def _with_targets(scored: DataFrame, prediction) -> DataFrame:
     )
 
 
-def _split_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_count_rows(counts: DataFrame) -> DataFrame:
     """Count feature rows with a missing label as 0, tagged by the time split."""
-    rows = build_count_features(spark, data_dir)
-    rows = rows.withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double"))
+    rows = counts.withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double"))
     return materialize(_time_split(rows))
 
 
-def backtest_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_counts(counts: DataFrame) -> DataFrame:
     """Least squares of next year's count on the 36 counts: train before 2010, test 2010-2014.
 
-    A missing label counts as 0.
+    ``counts`` is the count feature table, stored or just built.  A missing
+    label counts as 0.
     """
-    rows = _split_count_rows(spark, data_dir)
+    rows = _split_count_rows(counts)
     model = fit_least_squares(rows.where(F.col("split") == "train"), DEFAULT_WIDTH)
     return _split_errors(model.transform(rows)).select("train_rows", "test_rows", "test_rmse")
 
 
-def boosted_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`backtest_counts` on the count features of the export."""
+    return backtest_counts(build_count_features(spark, data_dir))
+
+
+def backtest_boosted_counts(counts: DataFrame) -> DataFrame:
     """Gradient-boosted trees (10 rounds, depth 3, rate 0.1) on the same split as the linear backtest."""
-    rows = with_vector(_split_count_rows(spark, data_dir))
+    rows = with_vector(_split_count_rows(counts))
     model = fit_boosted_regressor(rows.where(F.col("split") == "train"))
     return _split_errors(model.transform(rows)).select("train_rows", "test_rows", "test_rmse")
 
 
-def _normalized_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = history_rows(l1_normalize(build_enriched_features(spark, data_dir)))
+def boosted_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`backtest_boosted_counts` on the count features of the export."""
+    return backtest_boosted_counts(build_count_features(spark, data_dir))
+
+
+def _normalized_history(enriched: DataFrame) -> DataFrame:
+    rows = history_rows(l1_normalize(enriched))
     return materialize(with_hash_split(rows, NORMALIZED_TRAIN_SHARE))
 
 
-def evaluate_normalized_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_normalized(enriched: DataFrame) -> DataFrame:
     """Least squares on L1-normalised enriched features, 10 to 4 keyed split; train and test RMSE."""
-    rows = _normalized_history(spark, data_dir)
+    rows = _normalized_history(enriched)
     model = fit_least_squares(rows.where(F.col("split") == "train"), ENRICHED_WIDTH)
     return _split_errors(model.transform(rows))
 
 
+def evaluate_normalized_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`evaluate_normalized` on the enriched features of the export."""
+    return evaluate_normalized(build_enriched_features(spark, data_dir))
+
+
 def gd_count_regression(
     spark: SparkSession, data_dir: str, max_steps: int = 100_000, tol: float = 0.001
 ) -> DataFrame:
     """Weights of the normalised regression fitted by full-batch gradient descent, step 1/sqrt(t)."""
-    train = _normalized_history(spark, data_dir).where(F.col("split") == "train")
+    train = _normalized_history(build_enriched_features(spark, data_dir)).where(F.col("split") == "train")
     width = ENRICHED_WIDTH
     xtx, xty, n = gramian(train, width)
     w, steps = gradient_descent(xtx, xty, n, max_steps=max_steps, tol=tol)
@@ -118,14 +136,19 @@ def gd_count_regression(
     return spark.createDataFrame(rows, "slot int, weight double, steps int")
 
 
-def forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_counts(counts: DataFrame) -> DataFrame:
     """Next year's count for every area-month from 2015, by least squares fitted on the labelled past."""
-    rows = materialize(build_count_features(spark, data_dir))
+    rows = materialize(counts)
     model = fit_least_squares(history_rows(rows, SCORE_FROM), DEFAULT_WIDTH)
     scored = model.transform(rows.where(F.col("year") >= SCORE_FROM))
     return _with_targets(scored, F.col("prediction"))
 
 
+def forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`forecast_next_counts` on the count features of the export."""
+    return forecast_next_counts(build_count_features(spark, data_dir))
+
+
 def run_forecast_counts(spark: SparkSession, data_dir: str, out: str) -> str:
     """Write the count forecast table to ``out``."""
     write_table(forecast_counts(spark, data_dir), out)
@@ -147,55 +170,81 @@ def naive_count_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 FOREST = {"trees": 3, "depth": 20, "bins": 32}
 
 
-def _level_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(with_vector(l1_normalized_features(spark, data_dir)))
+class ScoredLevels(NamedTuple):
+    """A fitted level forest with its confusion counts on the test rows and the rows it was given."""
+
+    model: RandomForestClassificationModel
+    confusion: DataFrame
+    rows: DataFrame
 
 
-def _hash_history(rows: DataFrame) -> DataFrame:
-    return with_hash_split(history_rows(rows, SCORE_FROM), SPLIT_TRAIN_SHARE)
+def _fit_and_test(rows: DataFrame, split: DataFrame) -> ScoredLevels:
+    model = fit_forest(split.where(F.col("split") == "train"), **FOREST)
+    confusion = confusion_counts(model.transform(split.where(F.col("split") == "test")))
+    return ScoredLevels(model, confusion, rows)
 
 
-def _fit_level_forest(train: DataFrame):
-    return fit_forest(train, **FOREST)
+def _level_rows(levels: DataFrame) -> DataFrame:
+    return materialize(with_vector(l1_normalize(levels)))
+
+
+def fit_levels(levels: DataFrame) -> ScoredLevels:
+    """Train the level forest on the keyed split of the labelled years before 2015.
+
+    ``levels`` is the level feature table, stored or just built.
+    """
+    rows = _level_rows(levels)
+    return _fit_and_test(rows, with_hash_split(history_rows(rows, SCORE_FROM), SPLIT_TRAIN_SHARE))
+
+
+def backtest_levels(levels: DataFrame) -> ScoredLevels:
+    """Train the level forest before 2010 and test it on 2010-2014."""
+    rows = _level_rows(levels)
+    return _fit_and_test(rows, _time_split(rows.where(F.col("label").isNotNull())))
+
+
+def forecast_next_levels(fit: ScoredLevels) -> DataFrame:
+    """Next year's level for every area-month from 2015."""
+    scored = fit.model.transform(fit.rows.where(F.col("year") >= SCORE_FROM))
+    return _with_targets(scored, F.col("prediction").cast("int"))
 
 
 def forecast_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's level for every area-month from 2015, from a forest trained on the keyed split."""
-    rows = _level_rows(spark, data_dir)
-    model = _fit_level_forest(_hash_history(rows).where(F.col("split") == "train"))
-    scored = model.transform(rows.where(F.col("year") >= SCORE_FROM))
-    return _with_targets(scored, F.col("prediction").cast("int"))
+    return forecast_next_levels(fit_levels(build_level_features(spark, data_dir)))
 
 
 def evaluate_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the level forest on the held-out rows of the keyed split."""
-    history = _hash_history(_level_rows(spark, data_dir))
-    model = _fit_level_forest(history.where(F.col("split") == "train"))
-    return confusion_counts(model.transform(history.where(F.col("split") == "test")))
+    return fit_levels(build_level_features(spark, data_dir)).confusion
 
 
 def backtest_level_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the level forest trained before 2010 and scored on 2010-2014."""
-    rows = _time_split(_level_rows(spark, data_dir).where(F.col("label").isNotNull()))
-    model = _fit_level_forest(rows.where(F.col("split") == "train"))
-    return confusion_counts(model.transform(rows.where(F.col("split") == "test")))
+    return backtest_levels(build_level_features(spark, data_dir)).confusion
+
+
+def _report(confusion: DataFrame, out: str) -> dict:
+    """Write confusion counts to ``out`` and return the metrics they give."""
+    write_table(confusion.coalesce(1), out)
+    return classification_summary(confusion.sparkSession.read.parquet(out)).first().asDict()
+
+
+def run_evaluate_level_classifier(spark: SparkSession, data_dir: str, out: str) -> dict:
+    """Train once, write the confusion counts to ``out`` and report error, weighted precision and weighted recall."""
+    return _report(evaluate_level_classifier(spark, data_dir), out)
+
+
+def run_backtest_level_forest(spark: SparkSession, data_dir: str, out: str) -> dict:
+    """As :func:`run_evaluate_level_classifier`, for the split by time."""
+    return _report(backtest_level_forest(spark, data_dir), out)
 
 
 def run_forecast_levels(spark: SparkSession, data_dir: str, out: str) -> dict:
     """Train once, write one text line '(area, year, month, prediction)' per forecast, report the test error."""
-    rows = _level_rows(spark, data_dir)
-    history = _hash_history(rows)
-    model = _fit_level_forest(history.where(F.col("split") == "train"))
-    summary = classification_summary(confusion_counts(model.transform(history.where(F.col("split") == "test"))))
-    forecast = _with_targets(model.transform(rows.where(F.col("year") >= SCORE_FROM)),
-                             F.col("prediction").cast("int"))
-    write_forecast_lines(forecast, out, ["area", "year", "month", "prediction"])
-    return summary.first().asDict()
-
-
-def level_metrics(confusion: DataFrame) -> dict:
-    """Error, weighted precision and weighted recall of a confusion table, as a dict."""
-    return classification_summary(confusion).first().asDict()
+    fit = fit_levels(build_level_features(spark, data_dir))
+    write_forecast_lines(forecast_next_levels(fit), out, ["area", "year", "month", "prediction"])
+    return classification_summary(fit.confusion).first().asDict()
 
 
 def _naive_level_rows(spark: SparkSession, data_dir: str, edges=DEFAULT_LEVEL_EDGES) -> DataFrame:

@@ -13,7 +13,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,13 +50,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where one table feeds several passes (a model fit, then scoring and
     metrics): the plan behind it runs once, its lineage is cut, and a lost
-    executor re-reads the files instead of recomputing the plan.
+    executor re-reads the files instead of recomputing the plan.  Spark removes
+    the files with the DataFrame if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    # Persist first: a reliable checkpoint writes in a job of its own, which
-    # would otherwise compute the whole plan a second time.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
