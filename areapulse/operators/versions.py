@@ -77,6 +77,29 @@ def merge_versions(base: DataFrame, feed: DataFrame, cols: Sequence[str] = INCID
     return newest_of_merge(both).drop(FROM_FEED)
 
 
+TRACKED = ("primary_type", "location_desc", "arrest")
+
+
+def version_periods(base: DataFrame, feed: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """When the ``tracked`` columns of each incident had which values: (incident_id, valid_from, valid_to, ...).
+
+    A period starts with the first version and with each one that changes a
+    tracked value (null equals null), and ends where the next one starts; the
+    last has no end.  Of versions with the same update time one counts, as in a
+    merge.
+    """
+    both = base.select(*INCIDENT_COLUMNS, F.lit(0).alias(FROM_FEED)).unionByName(
+        feed.select(*INCIDENT_COLUMNS, F.lit(1).alias(FROM_FEED))
+    )
+    versions = newest_of_merge(both, ["incident_id", "updated_on"]).select(
+        "incident_id", parse_incident_time("updated_on").alias("valid_from"), *tracked
+    )
+    in_order = Window.partitionBy("incident_id").orderBy("valid_from")
+    values = F.struct(*tracked)
+    starts = versions.withColumn("_before", F.lag(values).over(in_order)).where(~F.col("_before").eqNullSafe(values))
+    return starts.select("incident_id", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), *tracked)
+
+
 def feed_outcomes(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     """What each feed row would do to the table: insert, replace, stale or same_time.
 

@@ -9,6 +9,8 @@ the other fields carry.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from areapulse.operators.encoding import CATEGORY_FEATURES, classifier_rows, enc
 from areapulse.operators.metrics import classification_summary, confusion_counts
 from areapulse.operators.models import assemble, fit_forest
 from areapulse.plans import base
-from areapulse.session import materialize
-from areapulse.sources import write_predictions_csv
+from areapulse.session import materialize, state_dir
+from areapulse.sources import write_predictions_csv, write_table
 
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.7
@@ -76,3 +78,35 @@ def run_classify_incidents(spark: SparkSession, data_dir: str, out: str) -> dict
 def run_classify_arrests(spark: SparkSession, data_dir: str, out: str) -> dict:
     """Write held-out arrest predictions with their true flags to ``out`` and report the metrics."""
     return _report(classify_arrests(spark, data_dir), out)
+
+
+def category_report(encoded: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per category of the encoded table, how many test rows have it, are predicted as it, and both."""
+    pairs = confusion_counts(scored)
+    correct = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")))
+    by_label = pairs.groupBy("label").agg(F.sum("n").alias("test_rows"), correct.alias("correct"))
+    by_prediction = pairs.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
+    labels = encoded.select("label", "category").distinct()
+    counts = labels.join(by_label, "label", "left").join(by_prediction, "label", "left")
+    return counts.fillna(0, ["test_rows", "predicted", "correct"]).select(
+        "label", "category", "test_rows", "predicted", "correct",
+        F.coalesce(F.try_divide("correct", "predicted"), F.lit(0.0)).alias("precision"),
+        F.try_divide("correct", "test_rows").alias("recall"),
+    )
+
+
+def run_category_classifier_report(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, dict]:
+    """Store the encoded incidents, train on the stored table, save the model; the report and its overall metrics."""
+    table = os.path.join(out_dir, "encoded")
+    write_table(encode(base.current(spark, data_dir)), table)
+    encoded = spark.read.parquet(table)
+    rows = assemble(_split_rows(encoded).withColumn("target", F.col("label").cast("double")), CATEGORY_FEATURES)
+    model = fit_forest(rows.where(F.col("split") == "train"), label="target", **FOREST)
+    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    scored = materialize(model.transform(rows.where(F.col("split") == "test")).select("label", "prediction"))
+    return category_report(encoded, scored), classification_summary(confusion_counts(scored)).first().asDict()
+
+
+def category_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the category classifier finds each offence category; its files lie in the checkpoint folder."""
+    return run_category_classifier_report(spark, data_dir, state_dir(spark, "category_classifier_report"))[0]

@@ -224,6 +224,30 @@ def backtest_level_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_levels(build_level_features(spark, data_dir)).confusion
 
 
+LAST_COMPLETE_YEAR = 2015
+
+
+def forecast_level_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level, how many forecasts for the last complete year came true, from a model of what was known before it.
+
+    An area-month without a label had no incident a year later, which is level 0.
+    """
+    rows = _level_rows(build_level_features(spark, data_dir))
+    known = rows.where(F.col("label").isNotNull() & (F.col("year") < LAST_COMPLETE_YEAR - 1))
+    scored = fit_forest(known, **FOREST).transform(rows.where(F.col("year") == LAST_COMPLETE_YEAR - 1))
+    pairs = scored.select(F.coalesce("label", F.lit(0)).alias("truth"), F.col("prediction").cast("int").alias("forecast"))
+    level = F.explode(F.array(*map(F.lit, range(len(DEFAULT_LEVEL_EDGES) + 1))))
+    counts = [F.count_if(F.col(c) == F.col("level")) for c in ("truth", "forecast")]
+    hit = F.count_if((F.col("truth") == F.col("level")) & (F.col("forecast") == F.col("level")))
+    found = pairs.select("truth", "forecast", level.alias("level")).groupBy("level").agg(
+        counts[0].alias("true_rows"), counts[1].alias("forecasts"), hit.alias("came_true")
+    )
+    levels = spark.range(len(DEFAULT_LEVEL_EDGES) + 1).select(F.col("id").cast("int").alias("level"))
+    return levels.join(found, "level", "left").fillna(0).withColumn(
+        "share", F.try_divide("came_true", "forecasts").cast("double")
+    )
+
+
 def _report(confusion: DataFrame, out: str) -> dict:
     """Write confusion counts to ``out`` and return the metrics they give."""
     write_table(confusion.coalesce(1), out)

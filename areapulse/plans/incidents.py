@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areapulse.operators.encoding import encode
 from areapulse.operators.quality import column_profile, repeat_summary
 from areapulse.operators.validation import quarantined_incidents, typed_incidents, with_failure_reason
-from areapulse.operators.versions import feed_outcomes, latest_versions, merge_versions
+from areapulse.operators.versions import feed_outcomes, latest_versions, merge_versions, version_periods
 from areapulse.plans import base
 from areapulse.sources import INCIDENT_COLUMNS, write_table
 
@@ -70,6 +70,17 @@ def run_upsert_incident_updates(spark: SparkSession, data_dir: str, out: str) ->
     return out
 
 
+def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which an incident's category, place and arrest flag stayed the same, from all its versions."""
+    return version_periods(base.incidents(spark, data_dir), base.incident_updates(spark, data_dir))
+
+
+def run_incident_version_history(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Write the history to ``out``; a rerun with the same feed writes the same table."""
+    write_table(incident_version_history(spark, data_dir), out)
+    return out
+
+
 def update_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many feed rows insert, replace, lose to a newer version or tie in time."""
     return feed_outcomes(base.incidents(spark, data_dir), base.incident_updates(spark, data_dir))
