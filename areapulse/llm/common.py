@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import areapulse
 from areapulse.session import ensure_checkpoint_dir
+from areapulse.sources import table_path
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
@@ -30,8 +32,25 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder the driver imported it from.
+
+    Only matters where the package is neither installed nor in the workers' working directory.
+    """
+    folder = os.path.dirname(os.path.dirname(areapulse.__file__))
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, folder]))
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    share_package(spark)
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
+    return read_corpus_table(spark, data_dir, "documents")
 
 
 def text_crc32(text: Column) -> Column:

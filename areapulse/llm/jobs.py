@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.llm.common import documents, held_out, text_crc32, tokenizer_file
+from areapulse.llm.common import documents, held_out, read_corpus_table, text_crc32, tokenizer_file
 from areapulse.llm.decontamination import find_contained_items
 from areapulse.llm.language import identify_languages, learn_languages
 from areapulse.llm.packing import pack_items, token_pieces
@@ -105,8 +103,7 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the site and pattern rules allow or block the URL of every page."""
-    pages = spark.read.parquet(os.path.join(data_dir, "pages.parquet"))
-    return judge_urls(pages, URL_RULES)
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 
 def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +124,7 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
+    return read_corpus_table(spark, data_dir, "labels")
 
 
 def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -141,7 +138,7 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
+    return read_corpus_table(spark, data_dir, "benchmark")
 
 
 def store_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
