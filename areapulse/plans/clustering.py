@@ -116,9 +116,13 @@ def area_measure_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_or_above_mean_flags(base.measures(spark, data_dir))
 
 
-def cluster_areas_by_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three k-means clusters of areas by their pattern of above-average measures."""
-    flags = area_measure_flags(spark, data_dir)
+def cluster_by_measures(flags: DataFrame) -> DataFrame:
+    """Three k-means clusters of areas by their flags of above-average measures."""
     points = _small_table(flags.select("area", F.transform("flags", lambda x: x.cast("double")).alias("point")))
     fit = fit_kmeans_best_of(points, **MEASURE_RUNS)
     return renumber(assign_clusters(fit, points), fit).select("area", "cluster")
+
+
+def cluster_areas_by_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three k-means clusters of areas by their pattern of above-average measures."""
+    return cluster_by_measures(area_measure_flags(spark, data_dir))

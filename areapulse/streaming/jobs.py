@@ -14,11 +14,11 @@ stream.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,6 +156,58 @@ def stream_incident_upserts(spark: SparkSession, data_dir: str, work_dir: str |
     return upsert_feed(spark, table, table_path(data_dir, "incident_updates"), work_dir)
 
 
+# Quarantine log --------------------------------------------------------------------
+
+
+def quarantine_changes(versions: DataFrame) -> DataFrame:
+    """When incidents entered and left quarantine: (incident_id, changed_at, change, reason).
+
+    ``versions`` has each incident's versions once, with the failing check as
+    ``reason``.  A change is a bad version after a good or no one, and a good
+    version after a bad one, whose reason is then given.
+    """
+    in_order = Window.partitionBy("incident_id").orderBy("changed_at")
+    rows = versions.select("incident_id", parse_incident_time("updated_on").alias("changed_at"), "reason")
+    rows = rows.withColumn("before", F.lag("reason").over(in_order))
+    return rows.where(F.col("reason").isNull() != F.col("before").isNull()).select(
+        "incident_id",
+        "changed_at",
+        F.when(F.col("reason").isNull(), "left").otherwise("entered").alias("change"),
+        F.coalesce("reason", "before").alias("reason"),
+    )
+
+
+def log_quarantine_changes(
+    spark: SparkSession, source: str, corrections: str, work_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the export and its corrections into a log of incidents entering and leaving quarantine.
+
+    The stream keeps every version's check result, so an old version that comes
+    late corrects the log.  Of versions with the same update time a correction
+    counts.
+    """
+    fields = [INCIDENT_SCHEMA["incident_id"], INCIDENT_SCHEMA["updated_on"]]
+    schema = T.StructType([*fields, T.StructField("reason", T.StringType()), T.StructField(FROM_FEED, T.IntegerType())])
+    state = StreamedTable(spark, os.path.join(work_dir, "state"), schema, "incident_id")
+
+    def each_version(rows: DataFrame, keys: Sequence[str] = ("incident_id",)) -> DataFrame:
+        return newest_of_merge(rows, [*keys, "updated_on"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        state.merge(each_version(with_failure_reason(batch).select(*schema.names)), batch_id, each_version)
+
+    both = (incident_stream(spark, path, files_per_batch).withColumn(FROM_FEED, F.lit(i)) for i, path in enumerate((source, corrections)))
+    run_available(DataFrame.union(*both).writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
+    return quarantine_changes(state.current())
+
+
+def stream_quarantine_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The quarantine log after streaming the whole export and its corrections."""
+    work_dir = work_dir or state_dir(spark, "stream_quarantine_changes")
+    tables = (table_path(data_dir, name) for name in ("incidents", "incident_corrections"))
+    return log_quarantine_changes(spark, *tables, work_dir)
+
+
 # Windowed daily counts --------------------------------------------------------------
 
 DAILY_SCHEMA = "area int, day date, n bigint"

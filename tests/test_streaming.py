@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from areapulse.operators.validation import quarantined_incidents, with_failure_reason
 from areapulse.operators.versions import latest_versions
 from areapulse.plans import base, incidents
 from areapulse.plans.reports import _area_month_counts
@@ -96,6 +97,36 @@ def test_upserts_match_batch(spark, sf_dir, feed):
     _same(merged, incidents.upsert_incident_updates(spark, sf_dir))
 
 
+def test_quarantine_log_is_the_same_in_any_order(spark, scratch):
+    def version(day, i=1, **fields):
+        return incident(i, updated_on=f"01/{day:02d}/2013 10:00:00 AM", **fields)
+
+    table = [version(6), version(7, date="?"), version(7, date="?"), version(8, year="1999"), version(10), version(9, 2, arrest="?"), version(6, 3)]
+    corrections = [version(9), version(10, ward="x"), version(9, 3)]
+    want = [(1, 7, "entered", "date"), (1, 9, "left", "year"), (1, 10, "entered", "code"), (2, 9, "entered", "flag")]
+    for order in (1, -1):
+        folder = os.path.join(scratch, f"order{order}")
+        sources = [os.path.join(folder, name) for name in ("table", "corrections")]
+        for source in sources:
+            os.makedirs(source)
+        for i, (first, second) in enumerate(((table[:4], corrections[:1]), (table[4:], corrections[1:]))[::order]):
+            _write_file(first, os.path.join(sources[0], f"{i}.parquet"))
+            _write_file(second, os.path.join(sources[1], f"{i}.parquet"))
+            log = jobs.log_quarantine_changes(spark, *sources, os.path.join(folder, "work"))
+        assert sorted((r.incident_id, r.changed_at.day, r.change, r.reason) for r in log.collect()) == want
+
+
+def test_last_quarantine_change_tells_the_newest_version(spark, sf_dir):
+    log = jobs.stream_quarantine_changes(spark, sf_dir).collect()
+    by_id = {}
+    for row in sorted(log):
+        by_id.setdefault(row.incident_id, []).append(row.change)
+    assert all(changes == (["entered", "left"] * len(changes))[: len(changes)] for changes in by_id.values())
+    both = base.incidents(spark, sf_dir).union(spark.read.parquet(os.path.join(sf_dir, "incident_corrections.parquet")))
+    bad = {r.incident_id for r in quarantined_incidents(with_failure_reason(latest_versions(both))).collect()}
+    assert {i for i, changes in by_id.items() if changes[-1] == "entered"} == bad
+
+
 def test_windowed_counts_drop_late_rows(spark, feed):
     source, work, add = feed
     day = "03/{:02d}/2015 10:00:00 AM"
