@@ -9,6 +9,7 @@ also write the outputs and return the reported metrics.
 
 from __future__ import annotations
 
+import os
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -25,7 +26,18 @@ from areapulse.operators.models import (
     gramian,
     with_vector,
 )
-from areapulse.operators.panel import DEFAULT_LEVEL_EDGES, DEFAULT_WIDTH, PANEL_KEYS, l1_normalize
+from areapulse.operators.measures import complete_census
+from areapulse.operators.panel import (
+    DEFAULT_LEVEL_EDGES,
+    DEFAULT_WIDTH,
+    PANEL_KEYS,
+    count_feature_rows,
+    enrich_with_measures,
+    l1_normalize,
+    validate_offence_types,
+    with_level_label,
+)
+from areapulse.operators.versions import current_incidents
 from areapulse.plans import base
 from areapulse.session import materialize
 from areapulse.plans.features import (
@@ -33,10 +45,20 @@ from areapulse.plans.features import (
     build_enriched_features,
     build_level_features,
     history_rows,
+    label_panel,
     labelled_panel,
     with_hash_split,
 )
-from areapulse.sources import write_forecast_lines, write_table
+from areapulse.sources import (
+    CENSUS_MEASURES,
+    read_area_measures_csv,
+    read_feature_table,
+    read_incident_csv,
+    read_offence_types_csv,
+    write_feature_table,
+    write_forecast_lines,
+    write_table,
+)
 
 ENRICHED_WIDTH = 7 + DEFAULT_WIDTH
 TRAIN_BEFORE = 2010
@@ -168,6 +190,10 @@ def naive_count_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 # Level forest -----------------------------------------------------------------
 
 FOREST = {"trees": 3, "depth": 20, "bins": 32}
+LEVEL_REPORT = (
+    "incidents long, feature_rows long, train_rows long, test_rows long, forecast_rows long, "
+    "error double, weighted_precision double, weighted_recall double"
+)
 
 
 class ScoredLevels(NamedTuple):
@@ -271,6 +297,37 @@ def run_forecast_levels(spark: SparkSession, data_dir: str, out: str) -> dict:
     return classification_summary(fit.confusion).first().asDict()
 
 
+def forecast_levels_from_csv(
+    spark: SparkSession, incidents: str, offence_types: str, census_areas: str, out_dir: str
+) -> DataFrame:
+    """The whole yearly level forecast, from three CSV exports without headers to files under ``out_dir``.
+
+    Stores the level features by year, trains from the stored table alone,
+    saves the model and writes one text line per forecast.  Returns one row with
+    the numbers of incidents and rows and the metrics on the test rows, which
+    are null when there are none.  A rerun replaces the earlier outputs.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in ("features", "model", "forecast")}
+    export = read_incident_csv(spark, incidents, line_breaks=True)
+    offences = validate_offence_types(read_offence_types_csv(spark, offence_types))
+    census = complete_census(read_area_measures_csv(spark, census_areas, CENSUS_MEASURES))
+    counts = count_feature_rows(label_panel(current_incidents(export), offences))
+    write_feature_table(with_level_label(enrich_with_measures(counts, census, CENSUS_MEASURES)), paths["features"])
+
+    fit = fit_levels(read_feature_table(spark, paths["features"]))
+    fit.model.write().overwrite().save(paths["model"])
+    forecast = materialize(forecast_next_levels(fit))
+    write_forecast_lines(forecast, paths["forecast"], ["area", "year", "month", "prediction"])
+    splits = with_hash_split(history_rows(fit.rows, SCORE_FROM), SPLIT_TRAIN_SHARE).groupBy("split").count().collect()
+    rows = {r["split"]: r["count"] for r in splits}
+    metrics = classification_summary(fit.confusion).first()
+    report = (
+        export.select("incident_id").distinct().count(), fit.rows.count(), rows.get("train", 0), rows.get("test", 0),
+        forecast.count(), metrics["error"], metrics["weighted_precision"], metrics["weighted_recall"],
+    )
+    return spark.createDataFrame([report], LEVEL_REPORT)
+
+
 def _naive_level_rows(spark: SparkSession, data_dir: str, edges=DEFAULT_LEVEL_EDGES) -> DataFrame:
     panel = labelled_panel(spark, data_dir).where(F.col("listed") > 0)
     areas = base.census_complete(spark, data_dir).select("area")

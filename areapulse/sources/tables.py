@@ -70,18 +70,20 @@ def read_incidents(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, INCIDENT_SCHEMA)
 
 
-def read_incident_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool, line_breaks: bool = False) -> DataFrame:
+    """CSV text by position: values may be quoted, with quotes inside doubled, and keep their outer spaces."""
+    reader = spark.read.schema(schema).option("header", header).option("escape", '"').option("multiLine", line_breaks)
+    return reader.csv(path)
+
+
+def read_incident_csv(spark: SparkSession, path: str, header: bool = False, line_breaks: bool = False) -> DataFrame:
     """The incident export delivered as CSV, read by position with the same schema.
 
     Exports come both with and without a header line, so ``header`` is explicit.
-    Fields are quoted as usual, so commas inside values survive.
+    With ``line_breaks`` quoted values may span lines; each file is then read by
+    one task, so a large export should come in several files.
     """
-    return (
-        spark.read.schema(INCIDENT_SCHEMA)
-        .option("header", header)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return _read_csv(spark, path, INCIDENT_SCHEMA, header, line_breaks)
 
 
 def read_offence_types(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +93,7 @@ def read_offence_types(spark: SparkSession, path: str) -> DataFrame:
 
 def read_offence_types_csv(spark: SparkSession, path: str) -> DataFrame:
     """The offence lookup delivered as headerless 'id,name' text lines."""
-    return spark.read.schema(OFFENCE_TYPE_SCHEMA).option("header", False).csv(path)
+    return _read_csv(spark, path, OFFENCE_TYPE_SCHEMA, header=False)
 
 
 def read_area_measures_csv(
@@ -104,12 +106,9 @@ def read_area_measures_csv(
     area name) are skipped.  All fields stay text, so the typed readers in
     :mod:`areapulse.operators.measures` apply unchanged.
     """
-    raw = spark.read.option("header", header).option("inferSchema", False).csv(path)
-    cols = raw.columns
-    picked = [F.col(cols[0]).alias("area_code")] + [
-        F.col(cols[start + i]).alias(name) for i, name in enumerate(names)
-    ]
-    return raw.select(*picked)
+    skipped = [f"skipped_{i}" for i in range(1, start)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("area_code", *skipped, *names)])
+    return _read_csv(spark, path, schema, header).drop(*skipped)
 
 
 def read_census_areas(spark: SparkSession, path: str) -> DataFrame:
