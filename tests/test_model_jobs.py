@@ -53,7 +53,7 @@ def test_count_backtest_matches_numpy(spark, sf_dir):
 
 
 def _normalized_split(spark, sf_dir):
-    rows = forecasting._normalized_history(spark, sf_dir)
+    rows = forecasting._normalized_history(features.build_enriched_features(spark, sf_dir))
     return rows.where("split = 'train'"), rows.where("split = 'test'")
 
 
