@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areapulse.functions import exact_flag, month_from_text, parse_incident_time, trimmed_int
+from areapulse.functions import exact_flag, parse_incident_time, trimmed_int
 from areapulse.operators.panel import keyed_incidents
 from areapulse.operators.profiles import PROFILE_YEARS, area_year_counts, area_year_keyed, year_matrix
 from areapulse.operators.rankings import dense_rank_desc, top_n_per_group

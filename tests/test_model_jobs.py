@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from areapulse.plans import classification, clustering, features, forecasting
 
