@@ -6,9 +6,9 @@ work on *current* incidents: per ``incident_id`` the version whose update time
 is latest.  Times are compared as times, not as text ('01:00:00 PM' is after
 '11:00:00 AM').
 
-At scale the de-duplication is one shuffle on ``incident_id``: every incident
-has only a handful of versions, so no key is hot, and Spark's window group
-limit keeps one row per key on the map side before the exchange.  Column
+At scale the de-duplication is one shuffle on ``incident_id``: Spark's window
+group limit keeps one row per key on the map side before the exchange, so an
+incident with very many copies sends one row per task.  Column
 pruning reaches through the window, so a job that needs four columns shuffles
 four columns.
 """
