@@ -10,6 +10,7 @@ also write the outputs and return the reported metrics.
 from __future__ import annotations
 
 import os
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -39,7 +40,7 @@ from areapulse.operators.panel import (
 )
 from areapulse.operators.versions import current_incidents
 from areapulse.plans import base
-from areapulse.session import materialize
+from areapulse.session import materialize, state_dir
 from areapulse.plans.features import (
     build_count_features,
     build_enriched_features,
@@ -250,6 +251,38 @@ def backtest_level_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_levels(build_level_features(spark, data_dir)).confusion
 
 
+TUNED_TREES, TUNED_DEPTHS, TUNED_YEARS = (3, 20), (5, 10, 20), (2012, 2013, 2014)
+
+
+def run_tune_level_forest(spark: SparkSession, levels: DataFrame, out: str) -> DataFrame:
+    """Score forest settings on past years and save the best one, fitted on all labelled rows, to ``out``.
+
+    For each test year a setting is fitted on the years before it.  Returns
+    (trees, depth, test_rows, error, chosen); equal errors go to fewer trees,
+    then to the smaller depth.
+    """
+    rows = _level_rows(levels).where(F.col("label").isNotNull())
+    found = []
+    for trees, depth in product(TUNED_TREES, TUNED_DEPTHS):
+        scored, wrong = 0, 0
+        for year in TUNED_YEARS:
+            model = fit_forest(rows.where(F.col("year") < year), trees, depth, FOREST["bins"])
+            counts = model.transform(rows.where(F.col("year") == year)).agg(
+                F.count(F.lit(1)), F.count_if(F.col("prediction") != F.col("label"))
+            ).first()
+            scored, wrong = scored + counts[0], wrong + counts[1]
+        found.append((wrong, trees, depth, scored))
+    _, trees, depth, _ = best = min(found)
+    fit_forest(rows, trees, depth, FOREST["bins"]).write().overwrite().save(out)
+    table = [(t, d, n, w / n if n else None, (w, t, d, n) == best) for w, t, d, n in found]
+    return spark.createDataFrame(table, "trees int, depth int, test_rows long, error double, chosen boolean")
+
+
+def tune_level_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`run_tune_level_forest` on the level features of the export; the model lies in the checkpoint folder."""
+    return run_tune_level_forest(spark, build_level_features(spark, data_dir), state_dir(spark, "tune_level_forest"))
+
+
 LAST_COMPLETE_YEAR = 2015
 
 

@@ -141,3 +141,13 @@ def test_measure_clusters_share_identical_flags(spark, sf_dir):
     for area, f in flags.items():
         assert seen.setdefault(f, clusters[area]) == clusters[area]
     assert set(clusters.values()) == set(range(len(set(clusters.values()))))
+
+
+def test_tuning_chooses_the_lowest_error(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = forecasting.tune_level_forest(spark, folder).collect()
+    levels = features.build_level_features(spark, folder)
+    assert {(r.trees, r.depth) for r in rows} == {(t, d) for t in (3, 20) for d in (5, 10, 20)}
+    assert {r.test_rows for r in rows} == {levels.where("label is not null and year between 2012 and 2014").count()}
+    chosen = [r for r in rows if r.chosen]
+    assert chosen == [min(rows, key=lambda r: (r.error, r.trees, r.depth))]
