@@ -32,7 +32,7 @@ TEXTS_PER_LANGUAGE = 500
 SHARPNESS = 20.0
 #: Text whose n-grams are counted at once, and n-grams whose vectors are held at once.
 SLICE_BYTES = 500_000
-NGRAMS_AT_ONCE = 8_192
+NGRAMS_AT_ONCE = 2_048
 
 
 class Prototypes(NamedTuple):

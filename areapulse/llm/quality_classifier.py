@@ -168,11 +168,10 @@ def score_quality(docs: DataFrame, model: Model, key: str = "doc_id", text: str
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, squares = shared.value
         for batch in batches:
-            margins = []
-            for _, part in text_slices(batch.column(1)):
-                for at in map(buckets, part.to_pylist()):
-                    margins.append(products[at].sum() / np.sqrt(squares[at].sum() + LITTLE_EVIDENCE) + bias)
-            scores = 1 / (1 + np.exp(-np.clip(slope * np.array(margins, float) + offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=schema.names)
+            for first, part in text_slices(batch.column(1)):
+                found = map(buckets, part.to_pylist())
+                margins = [products[at].sum() / np.sqrt(squares[at].sum() + LITTLE_EVIDENCE) + bias for at in found]
+                scores = 1 / (1 + np.exp(-np.clip(slope * np.array(margins, float) + offset, -30, 30)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(scores)], names=schema.names)
 
     return docs.select(key, F.col(text).cast("binary").alias("text")).mapInArrow(score, schema)

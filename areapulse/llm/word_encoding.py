@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered per worker process; the oldest memory is dropped beyond it, which changes no result.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 #: Text handled at once, which bounds a worker's memory.
 SLICE_BYTES = 4_000_000
 #: White space before a space, or the character that marks the cuts below.
