@@ -1,7 +1,8 @@
 """Packing documents into token sequences of a fixed length.
 
-Hierarchical best fit: every partition packs its own items, largest first, each
-into the fullest bin that still takes it.  Full and hopeless bins are final.
+Hierarchical best fit: the items are dealt evenly over the tasks, so that each
+has sizes of every kind, and a task packs its own, largest first, each into the
+fullest bin that still takes it.  Full and hopeless bins are final.
 The rest go up a tree: several partitions' open bins meet in one task, which
 packs whole bins as if they were items, until one task has seen all that is
 left.
@@ -24,6 +25,8 @@ from areapulse.llm.word_encoding import text_slices, word_encoder
 
 #: Partitions whose open bins meet in one task of the next round.
 FAN_IN = 8
+#: Items that a task gets at least; with fewer of them some bins find no item that fills them.
+ITEMS_PER_TASK = 2_000
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,21 +92,22 @@ def pack_items(items: DataFrame, size: str, capacity: int) -> DataFrame:
     """``items`` with the columns ``sequence_id`` and ``offset``: the bin of each row and its place there.
 
     Places in a bin have no gaps, and no bin holds more than ``capacity``.
-    Bins are merged whole and not opened again, so partitions whose sizes
-    differ in kind cost about one bin each over packing all in one task.
+    The order and partitions of ``items`` do not matter, as the rows are dealt
+    anew before they are packed; that leaves about as many bins as packing all
+    in one task.
     ``size`` must be a whole number between 0 and ``capacity``; a null size
     counts as 0.  An empty table gives an empty table.  Columns of ``items``
-    named like the new ones are replaced.  Every task holds the rows of its
-    partition, so drop wide columns first.
+    named like the new ones are replaced.  Every task holds the rows dealt
+    to it, so drop wide columns first.
     """
     items = items.drop("sequence_id", "offset")
     length = fresh_name(items, "_size")
     items = stored(items.withColumn(length, F.coalesce(F.col(size), F.lit(0)).cast("long")))
     fill = fresh_name(items, "_fill")
     places = [StructField(c, LongType()) for c in ("sequence_id", "offset", fill)]
-    partitions = items.rdd.getNumPartitions()
+    partitions = max(1, min(items.rdd.getNumPartitions(), items.count() // ITEMS_PER_TASK))
     packed = stored(
-        items.mapInArrow(_packer(length, capacity, partitions, None), StructType([*items.schema.fields, *places]))
+        items.repartition(partitions).mapInArrow(_packer(length, capacity, partitions, None), StructType([*items.schema.fields, *places]))
     )
     bins = packed.where(F.col(fill) >= 0).select(F.col("sequence_id").alias("bin"), F.col(fill).alias("fill"))
     moves = None

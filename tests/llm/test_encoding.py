@@ -91,6 +91,13 @@ def test_packing_is_gapless_and_tight(spark, sizes):
     assert len(sequences) <= fewest * 1.03 + PARTITIONS  # sizes that are uneven between partitions cost a bin each
 
 
+def test_packing_does_not_depend_on_how_items_are_stored(spark):
+    sizes = [55] * 4_000 + [15 + i % 33 for i in range(8_000)]
+    items = spark.createDataFrame([(s,) for s in sizes], "size int").repartitionByRange(PARTITIONS, "size")
+    fewest = best_fit(np.array(sizes), 100)[0].max() + 1
+    assert pack_items(items, "size", 100).select("sequence_id").distinct().count() <= fewest * 1.01
+
+
 def test_pieces_are_the_documents_ids(odd_docs, no_docs, odd_texts):
     tokenizer, capacity = Tokenizer.from_str(vocabulary(VOCABULARIES[0])), 64
     pieces = token_pieces(odd_docs, vocabulary(VOCABULARIES[0]), capacity, end_id=0)
