@@ -11,9 +11,9 @@ candidates the shingles themselves are compared.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +23,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from areapulse.llm.common import stored
+from areapulse.llm.common import fresh_name, stored
 from areapulse.llm.word_encoding import text_slices
+from areapulse.session import state_dir
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-#: Items that are held in memory for one pass over the documents; more items take more passes.
-ITEMS_AT_ONCE = 20_000
+#: Bytes of item texts that are held in memory for one pass over the documents; more take more passes.
+BLOCK_BYTES = 16_000_000
+#: Items whose shingles a task remembers.
+SHINGLES_KEPT = 1_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Items(NamedTuple):
-    """A block of items: their ids and shingles, and all signature hashes in order with the item of each."""
+    """A block of items: their ids and texts, and all signature hashes in order with the item of each."""
 
-    ids: list[Any]
-    shingles: list[set[tuple[str, ...]]]
+    ids: pa.Array
+    texts: pa.Array
     hashes: np.ndarray
     owners: np.ndarray
 
@@ -82,21 +85,17 @@ def signature_length(size: int, containment: float) -> int:
     return int((1 - containment) * largest + 1e-9) + 1
 
 
-def sign_items(ids: list[Any], texts: list[str | None], containment: float) -> Items:
-    words = split_words(pa.array(texts, pa.string()))
-    hashes, rows = shingle_hashes(words)
-    signatures, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for row in np.unique(rows):
-        own = np.unique(hashes[rows == row])
-        signatures.append(own[: signature_length(len(own), containment)])
-        owners.append(np.full(len(signatures[-1]), row))
-    signed, owner = np.concatenate(signatures), np.concatenate(owners)
-    order = np.argsort(signed, kind="stable")
-    return Items(ids, [shingles_of(w) for w in words.to_pylist()], signed[order], owner[order])
-
-
-def _contained(texts: pa.Array, items: Items, containment: float) -> Iterator[tuple[int, Any, float]]:
-    """Row, item and containment of every item that a text holds enough of."""
+def signatures(texts: pa.Array, containment: float) -> list[np.ndarray]:
+    """The smallest distinct shingle hashes of each text; none for a text without words."""
+    hashes, rows = shingle_hashes(split_words(texts))
+    own = map(np.unique, np.split(hashes, np.searchsorted(rows, np.arange(1, len(texts)))))
+    return [h[: signature_length(len(h), containment)] for h in own]
+
+
+def _contained(
+    texts: pa.Array, items: Items, shingles: Callable[[int], set[tuple[str, ...]]], containment: float
+) -> Iterator[tuple[int, int, float]]:
+    """Row, place of the item in its block, and containment of every item that a text holds enough of."""
     words = split_words(texts)
     hashes, rows = shingle_hashes(words)
     if not len(items.hashes):
@@ -110,21 +109,34 @@ def _contained(texts: pa.Array, items: Items, containment: float) -> Iterator[tu
     for row, found in candidates.items():
         own = shingles_of(words[row].as_py())
         for item in sorted(found):
-            wanted = items.shingles[item]
+            wanted = shingles(item)
             share = len(wanted & own) / len(wanted)
             if share >= containment:
-                yield row, items.ids[item], share
+                yield row, item, share
 
 
 def _item_blocks(items: DataFrame, containment: float, item: str, text: str) -> Iterator[Broadcast[Items]]:
-    """All items with a text, in blocks of about ``ITEMS_AT_ONCE``; those with equal texts count once, under the smallest id."""
+    """All items with a text, in blocks of about ``BLOCK_BYTES``; those with equal texts count once, under the smallest id."""
     texts = items.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("text")).agg(F.min(item).alias("item"))
-    texts = stored(texts)
-    blocks = -(-texts.count() // ITEMS_AT_ONCE)
+    schema = StructType([*texts.schema.fields, StructField("signature", ArrayType(LongType()))])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, part in text_slices(batch.column(0)):
+                signed = [h.view(np.int64) for h in signatures(part, containment)]
+                columns = [part, batch.column(1).slice(first, len(part)), pa.array(signed, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    signed = stored(texts.mapInArrow(sign, schema))
+    size = signed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES)
     for block in range(blocks):
-        rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        signed = sign_items([r["item"] for r in rows], [r["text"] for r in rows], containment)
-        yield items.sparkSession.sparkContext.broadcast(signed)
+        rows = signed.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        found, ids, lists = (rows[c].combine_chunks() for c in ("text", "item", "signature"))
+        hashes = lists.flatten().to_numpy().view(np.uint64)
+        owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        order = np.argsort(hashes, kind="stable")
+        yield items.sparkSession.sparkContext.broadcast(Items(ids, found, hashes[order], owners[order]))
 
 
 def find_contained_items(
@@ -146,14 +158,23 @@ def find_contained_items(
 
     def search(block: Broadcast[Items]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = block.value
+
+            @lru_cache(SHINGLES_KEPT)
+            def shingles(place: int) -> set[tuple[str, ...]]:
+                return shingles_of(split_words(held.texts.slice(place, 1))[0].as_py())
+
             for batch in batches:
                 for first, part in text_slices(batch.column(1)):
-                    if found := list(_contained(part, block.value, containment)):
-                        at, ids, shares = zip(*found)
-                        columns = [batch.column(0).slice(first).take(pa.array(at)), pa.array(ids, item_type), pa.array(shares)]
+                    if found := list(_contained(part, held, shingles, containment)):
+                        at, places, shares = map(pa.array, zip(*found))
+                        columns = [batch.column(0).slice(first).take(at), held.ids.take(places).cast(item_type), shares]
                         yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-        return docs.select(key, text).mapInArrow(scan, schema)
+        # what one block finds is written before the next is loaded, so only one is held at a time
+        found = stored(docs.select(key, text).mapInArrow(scan, schema))
+        block.unpersist()
+        return found
 
     found = docs.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.union, map(search, _item_blocks(items, containment, item, item_text)), found)
@@ -163,16 +184,14 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT,
     text: str = "text", item: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, with all columns, that hold no item as ``find_contained_items`` would report it."""
+    """The rows of ``docs``, with all columns, that hold no item as ``find_contained_items`` would report it.
 
-    def clean(rows: DataFrame, block: Broadcast[Items]) -> DataFrame:
-        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                kept = np.ones(batch.num_rows, bool)
-                for first, part in text_slices(batch.column(text)):
-                    kept[[first + row for row, _, _ in _contained(part, block.value, containment)]] = False
-                yield batch.filter(pa.array(kept))
-
-        return rows.mapInArrow(keep, rows.schema)
-
-    return reduce(clean, _item_blocks(items, containment, item, item_text), docs)
+    Rows are told apart by a digest of their text, as equal texts hold the same items.
+    """
+    digest = fresh_name(docs, "_digest")
+    marked = docs.withColumn(digest, F.sha2(F.col(text).cast("binary"), 256))
+    found = find_contained_items(marked, items, containment, digest, text, item, item_text)
+    # from files Spark knows the size, and broadcasts a small table instead of shuffling the texts
+    path = state_dir(docs.sparkSession, "contaminated")
+    found.select(digest).distinct().write.parquet(path)
+    return marked.join(docs.sparkSession.read.parquet(path), digest, "left_anti").drop(digest)

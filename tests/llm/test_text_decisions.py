@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from areapulse.llm.decontamination import drop_contaminated, find_contained_items
+from areapulse.llm.decontamination import _item_blocks, drop_contaminated, find_contained_items
 from areapulse.llm.language import UNKNOWN, identify_languages, learn_languages
 from areapulse.llm.quality_classifier import learn_quality, score_quality
 from areapulse.llm.quality_rules import SYMBOLS, Rule, passes, text_measures
@@ -104,7 +104,7 @@ def contained_by_hand(docs, items, least):
 
 
 def test_items_are_found_in_long_documents(spark, make_docs, monkeypatch):
-    monkeypatch.setattr("areapulse.llm.decontamination.ITEMS_AT_ONCE", 7)  # takes several passes
+    monkeypatch.setattr("areapulse.llm.decontamination.BLOCK_BYTES", 500)  # takes several passes
     draw = random.Random(8)
     items = dict(enumerate(t for n in (5, 9, 20, 60) for t in sentences("aa", 6, n, seed=n)))
     docs = {}
@@ -124,6 +124,15 @@ def test_items_are_found_in_long_documents(spark, make_docs, monkeypatch):
     assert {r["doc_id"] for r in kept.collect()} == set(docs) - {d for d, _ in want}
 
 
+def test_item_blocks_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr("areapulse.llm.decontamination.BLOCK_BYTES", 100_000)
+    texts = sentences("aa", 100, words=2_000)
+    items = spark.createDataFrame([*enumerate(texts)], "item_id int, text string")
+    blocks = [block.value.texts.to_pylist() for block in _item_blocks(items, 0.8, "item_id", "text")]
+    assert sorted(t for block in blocks for t in block) == sorted(texts)
+    assert max(sum(map(len, block)) for block in blocks) < 300_000 < sum(map(len, texts))
+
+
 def test_contained_items_of_odd_documents(spark, odd_docs, no_docs, odd_texts):
     items = spark.createDataFrame([(1, odd_texts[9]), (2, "Two words!"), (3, None)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in find_contained_items(odd_docs, items).collect()}
