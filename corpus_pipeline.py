@@ -19,9 +19,6 @@ from areapulse.llm.language import UNKNOWN, identify_languages, learn_languages
 from areapulse.llm.quality_classifier import learn_quality, score_quality
 from areapulse.session import state_dir
 
-#: A language must have at least this share of the score.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Documents keyed by all of their columns, so that a decision comes back with the row it is about."""
@@ -29,10 +26,13 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or without letters go."""
+    """Documents that have a language; only texts that are null or without letters go.
+
+    Very short texts and those in two languages stay, though their score is low.
+    """
     prototypes = learn_languages(docs, ~held_out(F.col("doc_id")))
     found = identify_languages(_whole_rows(docs), prototypes, key="row")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
+    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

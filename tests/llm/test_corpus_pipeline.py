@@ -12,6 +12,15 @@ def test_every_stage_takes_odd_and_empty_tables(spark, odd_docs, odd_dir, scratc
         assert "doc_id" in corpus_pipeline.STAGES[-1][1](spark, table, odd_dir).columns
 
 
+def test_texts_of_uncertain_language_stay(spark):
+    # made-up languages, and a word of none of them
+    texts = {"aa": "karo mitu nero kami", "bb": "schung verein keitung", "cc": "plof wug zyx"}
+    rows = [(i, t, lang) for i, (lang, t) in enumerate([*texts.items()] * 8)]
+    docs = spark.createDataFrame([*rows, (100, "Ööö", None), (101, "123", None)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(len(rows)), 100}
+
+
 def test_run_packs_what_the_stages_keep(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = corpus_pipeline.run(spark, folder).collect()
