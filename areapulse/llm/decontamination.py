@@ -20,10 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from areapulse.llm.common import fresh_name, stored
 from areapulse.llm.word_encoding import text_slices
@@ -115,9 +114,14 @@ def _contained(
                 yield row, item, share
 
 
-def _item_blocks(items: DataFrame, containment: float, item: str, text: str) -> Iterator[Broadcast[Items]]:
-    """All items with a text, in blocks of about ``BLOCK_BYTES``; those with equal texts count once, under the smallest id."""
-    texts = items.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("text")).agg(F.min(item).alias("item"))
+def _digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
+def _item_blocks(items: DataFrame, containment: float, text: str) -> Iterator[Broadcast[Items]]:
+    """All items with a text, in blocks of about ``BLOCK_BYTES``; equal texts are one item, known by the text's digest."""
+    texts = items.where(F.col(text).isNotNull()).select(F.col(text).alias("text")).distinct()
+    texts = texts.withColumn("item", _digest("text"))
     schema = StructType([*texts.schema.fields, StructField("signature", ArrayType(LongType()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +152,16 @@ def find_contained_items(
     Shingles are five lower-cased words without punctuation; a text of fewer
     words is one shingle, so a very short item is only found in documents that
     consist of it.  Texts that are null or without words hold nothing and are
-    in nothing.  Items with the same text count once, under their smallest id.
+    in nothing.  Items with the same text are each reported.
     """
-    schema = StructType(
-        [docs.schema[key], StructField(item, items.schema[item].dataType), StructField("containment", DoubleType())]
-    )
+    found = _find_texts(docs, items, containment, key, text, item_text).toDF("key", "digest", "containment")
+    named = items.select(F.col(item).alias("item"), _digest(item_text).alias("digest")).distinct()
+    return found.join(named, "digest").select(F.col("key").alias(key), F.col("item").alias(item), "containment")
+
 
-    item_type = to_arrow_schema(schema).types[1]
+def _find_texts(docs: DataFrame, items: DataFrame, containment: float, key: str, text: str, item_text: str) -> DataFrame:
+    """Key, digest of the item's text as ``item``, and ``containment``, once for each distinct text of ``items``."""
+    schema = StructType([docs.schema[key], StructField("item", StringType()), StructField("containment", DoubleType())])
 
     def search(block: Broadcast[Items]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +175,7 @@ def find_contained_items(
                 for first, part in text_slices(batch.column(1)):
                     if found := list(_contained(part, held, shingles, containment)):
                         at, places, shares = map(pa.array, zip(*found))
-                        columns = [batch.column(0).slice(first).take(at), held.ids.take(places).cast(item_type), shares]
+                        columns = [batch.column(0).slice(first).take(at), held.ids.take(places), shares]
                         yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
         # what one block finds is written before the next is loaded, so only one is held at a time
@@ -177,20 +184,20 @@ def find_contained_items(
         return found
 
     found = docs.sparkSession.createDataFrame([], schema)
-    return reduce(DataFrame.union, map(search, _item_blocks(items, containment, item, item_text)), found)
+    return reduce(DataFrame.union, map(search, _item_blocks(items, containment, item_text)), found)
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT,
-    text: str = "text", item: str = "item_id", item_text: str = "text",
+    text: str = "text", item_text: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, with all columns, that hold no item as ``find_contained_items`` would report it.
 
     Rows are told apart by a digest of their text, as equal texts hold the same items.
     """
     digest = fresh_name(docs, "_digest")
-    marked = docs.withColumn(digest, F.sha2(F.col(text).cast("binary"), 256))
-    found = find_contained_items(marked, items, containment, digest, text, item, item_text)
+    marked = docs.withColumn(digest, _digest(text))
+    found = _find_texts(marked, items, containment, digest, text, item_text)
     # from files Spark knows the size, and broadcasts a small table instead of shuffling the texts
     path = state_dir(docs.sparkSession, "contaminated")
     found.select(digest).distinct().write.parquet(path)

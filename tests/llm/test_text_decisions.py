@@ -117,7 +117,7 @@ def test_items_are_found_in_long_documents(spark, make_docs, monkeypatch):
     table = make_docs(list(docs.values()))
     bench = spark.createDataFrame([*items.items(), (90, items[3]), (91, None), (92, "...")], "item_id int, text string")
     rows = find_contained_items(table, bench, 0.8).collect()
-    want = contained_by_hand(docs, items, 0.8)
+    want = contained_by_hand(docs, items | {90: items[3]}, 0.8)  # items with equal texts are each found
     assert {(r["doc_id"], r["item_id"]): pytest.approx(r["containment"]) for r in rows} == want and len(rows) == len(want) > 50
     kept = drop_contaminated(table, bench, 0.8)
     assert kept.columns == table.columns
@@ -128,7 +128,7 @@ def test_item_blocks_are_bounded_by_bytes(spark, monkeypatch):
     monkeypatch.setattr("areapulse.llm.decontamination.BLOCK_BYTES", 100_000)
     texts = sentences("aa", 100, words=2_000)
     items = spark.createDataFrame([*enumerate(texts)], "item_id int, text string")
-    blocks = [block.value.texts.to_pylist() for block in _item_blocks(items, 0.8, "item_id", "text")]
+    blocks = [block.value.texts.to_pylist() for block in _item_blocks(items, 0.8, "text")]
     assert sorted(t for block in blocks for t in block) == sorted(texts)
     assert max(sum(map(len, block)) for block in blocks) < 300_000 < sum(map(len, texts))
 
