@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.llm import jobs
-from areapulse.llm.common import documents, held_out
+from areapulse.llm.common import documents, fresh_name, held_out
 from areapulse.llm.decontamination import drop_contaminated
 from areapulse.llm.language import UNKNOWN, identify_languages, learn_languages
 from areapulse.llm.quality_classifier import learn_quality, score_quality
+from areapulse.llm.simhash import near_duplicate_groups
 from areapulse.session import state_dir
 
 
@@ -43,13 +44,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id; rows repeated as a whole stay once.
+    """Of each group of near-duplicates one document, that with the smallest id; those without an id come last.
 
-    Documents without an id are only dropped if their group has one with an id.
+    Documents are told apart by id and text, so groups may hold several that share an id or have none.
     """
-    groups = jobs.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept), "left_semi").dropDuplicates(["doc_id", "text"])
+    name = fresh_name(docs, "_document")
+    # a struct orders by its fields, and two structs are equal if both lack the id
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
+    named = docs.withColumn(name, document)
+    groups = near_duplicate_groups(named, jobs.DUPLICATE_SHINGLE, jobs.DUPLICATE_BITS, key=name)
+    kept = groups.where(F.col(name) == F.col("component")).select(name)
+    return named.join(kept, name, "left_semi").drop(name).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,6 +21,15 @@ def test_texts_of_uncertain_language_stay(spark):
     assert kept == {*range(len(rows)), 100}
 
 
+def test_near_copies_with_unclear_ids_go(spark):
+    # made-up texts of many words; a changed word at the end leaves a near copy
+    one, two = (" ".join(f"{name}{i}" for i in range(3_000)) for name in "ab")
+    rows = [(None, one), (None, one + " x"), (None, one), (5, two), (5, two + " x"), (None, two), (7, "c"), (None, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"][0]) for r in kept) == [(0, "a"), (0, "d"), (5, "b"), (7, "c")]
+
+
 def test_run_packs_what_the_stages_keep(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = corpus_pipeline.run(spark, folder).collect()
