@@ -89,22 +89,28 @@ def near_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "incident_id", "primary_type", second.alias("t"), x.alias("x"), y.alias("y"),
         F.floor(x / CELL_FEET).alias("cx"), F.floor(y / CELL_FEET).alias("cy"),
     ).where("t is not null and x is not null and y is not null and abs(x) < 1e15 and abs(y) < 1e15")
-    just_before = Window.partitionBy("primary_type", "cx", "cy").orderBy("t").rangeBetween(-NEAR_SECONDS, -1)
-    marked = rows.withColumn("follows", F.count(F.lit(1)).over(just_before) > 0)
+    rows = rows.withColumn("fortnight", F.floor(F.col("t") / NEAR_SECONDS))
+    # What an incident follows in its cell lies in its own fortnight or the one before, so the first
+    # time of the one and the last of the other decide, and no task has to sort a busy cell.
+    spans = rows.groupBy("primary_type", "cx", "cy", "fortnight").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    earlier = Window.partitionBy("primary_type", "cx", "cy").orderBy("fortnight").rangeBetween(-1, -1)
+    spans = spans.withColumn("before", F.max("last").over(earlier)).drop("last")
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in ("primary_type", "cx", "cy", "fortnight")]
+    follows = (F.col("t") > F.col("first")) | F.coalesce(F.col("t") - F.col("before") <= NEAR_SECONDS, F.lit(False))
+    marked = rows.alias("r").join(spans.alias("s"), same).select("r.*", follows.alias("follows"))
 
     cells = -(-NEAR_FEET // CELL_FEET)
     reach = range(-cells, cells + 1)
     around = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in reach for j in reach)))
-    fortnight = F.floor(F.col("t") / NEAR_SECONDS)
     open_ends = marked.where(~F.col("follows")).select(
         "incident_id", "primary_type", F.col("t").alias("t2"), F.col("x").alias("x2"), F.col("y").alias("y2"),
-        "cx", "cy", around.alias("near"), fortnight.alias("fortnight"),
+        "cx", "cy", around.alias("near"), "fortnight",
     ).select(
         "incident_id", "primary_type", "t2", "x2", "y2",
         (F.col("cx") + F.col("near.i")).alias("cx"), (F.col("cy") + F.col("near.j")).alias("cy"),
         F.explode(F.array(F.col("fortnight"), F.col("fortnight") - 1)).alias("fortnight"),
     )
-    others = rows.select("primary_type", "t", "x", "y", "cx", "cy", fortnight.alias("fortnight"))
+    others = rows.select("primary_type", "t", "x", "y", "cx", "cy", "fortnight")
     dx, dy = F.col("x") - F.col("x2"), F.col("y") - F.col("y2")
     near = (dx * dx + dy * dy <= NEAR_FEET**2) & (F.col("t2") - F.col("t")).between(1, NEAR_SECONDS)
     keys = ["primary_type", "cx", "cy", "fortnight"]

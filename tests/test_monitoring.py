@@ -64,6 +64,16 @@ def test_near_repeats_at_their_limits(spark, export):
     assert found == {"THEFT": (5, 2, 0.4), "ARSON": (1, 0, 0.0)}
 
 
+def test_busy_cells_are_not_sorted_as_a_whole(spark, export, capsys):
+    times = ["01/01/2013 10:00:00 AM", "01/01/2013 10:00:00 AM", "01/15/2013 10:00:00 AM", "01/29/2013 10:00:01 AM", "01/29/2013 10:00:02 AM"]
+    rows = [incident(i, x_coordinate="1000", y_coordinate="1000", date=t) for i, t in enumerate(times)]
+    found = monitoring.near_repeat_rates(spark, export(rows))
+    assert [(r.incidents, r.near_repeats) for r in found.collect()] == [(5, 2)]
+    found.explain()
+    windows = [line for line in capsys.readouterr().out.splitlines() if "Window [" in line and "cx" in line]
+    assert windows and all("fortnight" in line for line in windows)
+
+
 def test_version_periods(spark):
     def version(day, **fields):
         return incident(1, updated_on=f"01/{day:02d}/2013 10:00:00 AM", **fields)
