@@ -149,6 +149,6 @@ def store_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs = documents(spark, data_dir)
     with open(tokenizer_file("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as f:
         store = write_tokens(docs, state_dir(spark, "tokens"), f.read(), end_id=2)
-    return read_tokens(store, docs).select(
+    return read_tokens(store, docs.select("doc_id").distinct()).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

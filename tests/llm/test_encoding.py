@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from areapulse.llm.common import tokenizer_file
+from areapulse.llm.jobs import store_document_tokens
 from areapulse.llm.packing import best_fit, pack_items, token_pieces
 from areapulse.llm.token_counts import PieceCounter, count_tokens
 from areapulse.llm.token_store import build_hash, numbers_of, read_tokens, write_tokens
@@ -120,6 +121,12 @@ def test_perfect_hash_numbers_every_key_once():
     assert build_hash(keys[:0]) == []
 
 
+def test_repeated_ids_come_back_once_a_document(spark, scratch):
+    docs = spark.createDataFrame([(1, "one"), (1, "two"), (1, "three"), (2, "four")], "doc_id long, text string")
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    assert sorted(r["doc_id"] for r in store_document_tokens(spark, scratch).collect()) == [1, 1, 1, 2]
+
+
 def test_token_store_round_trip(spark, odd_docs, no_docs, odd_texts, make_docs, scratch):
     tokenizer = Tokenizer.from_str(vocabulary(VOCABULARIES[1]))
     store = write_tokens(odd_docs, os.path.join(scratch, "tokens"), vocabulary(VOCABULARIES[1]), end_id=2)
