@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import areapulse
 from areapulse.session import ensure_checkpoint_dir
@@ -44,8 +47,15 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, folder]))
 
 
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``df.mapInArrow`` with a function of this package."""
+    share_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    share_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from areapulse.llm.common import fresh_name, stored
+from areapulse.llm.common import fresh_name, map_batches, stored
 from areapulse.llm.word_encoding import text_slices
 from areapulse.session import state_dir
 
@@ -131,7 +131,7 @@ def _item_blocks(items: DataFrame, containment: float, text: str) -> Iterator[Br
                 columns = [part, batch.column(1).slice(first, len(part)), pa.array(signed, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    signed = stored(texts.mapInArrow(sign, schema))
+    signed = stored(map_batches(texts, sign, schema))
     size = signed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
     for block in range(blocks):
@@ -179,7 +179,7 @@ def _find_texts(docs: DataFrame, items: DataFrame, containment: float, key: str,
                         yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
         # what one block finds is written before the next is loaded, so only one is held at a time
-        found = stored(docs.select(key, text).mapInArrow(scan, schema))
+        found = stored(map_batches(docs.select(key, text), scan, schema))
         block.unpersist()
         return found
 

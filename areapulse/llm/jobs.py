@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.llm.common import documents, held_out, read_corpus_table, text_crc32, tokenizer_file
 from areapulse.llm.decontamination import find_contained_items
+from areapulse.llm.hard_negatives import mine_hard_negatives
 from areapulse.llm.language import identify_languages, learn_languages
+from areapulse.llm.license_scan import NOTICES, scan_licenses
 from areapulse.llm.packing import pack_items, token_pieces
 from areapulse.llm.quality_classifier import learn_quality, score_quality
 from areapulse.llm.quality_rules import RULES, passes, text_measures
@@ -16,6 +18,7 @@ from areapulse.llm.simhash import near_duplicate_groups
 from areapulse.llm.token_counts import count_tokens
 from areapulse.llm.token_store import read_tokens, write_tokens
 from areapulse.llm.url_filter import judge_urls, pattern_rule, site_rule
+from areapulse.llm.whitening import whiten
 from areapulse.session import state_dir
 
 SHARDS = 40
@@ -25,6 +28,11 @@ CONTEXT_TOKENS = 4096
 DUPLICATE_SHINGLE = 3
 DUPLICATE_BITS = 2
 GOOD_QUALITY = 0.7
+#: Wordings that grant a licence by name; each of their places in a text is counted.
+LICENSE_GRANTS = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+COMPONENTS = 4
+#: One row in so many is an anchor that hard negatives are mined for.
+ANCHOR_EVERY = 50
 URL_RULES = [
     site_rule("org/", "allow"),
     site_rule("example.org/es/", "block"),
@@ -152,3 +160,47 @@ def store_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return read_tokens(store, docs.select("doc_id").distinct()).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "embeddings")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four components with the largest variance, each scaled to variance 1."""
+    return whiten(embeddings(spark, data_dir), COMPONENTS)
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names, how often and where it grants one by name, and how freely it may be used.
+
+    ``base_labels`` are those of the grants alone; ``labels`` also come from other
+    notices and from the expressions behind identifier tags.
+    """
+    found = scan_licenses(documents(spark, data_dir), NOTICES | LICENSE_GRANTS)
+    grants = F.filter("notices", lambda n: n["phrase"].isin(*LICENSE_GRANTS))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.withColumn("grants", grants).select(
+        "doc_id",
+        "n_words",
+        F.aggregate("grants", F.lit(0).cast("long"), lambda total, n: total + n["places"]).alias("n_base"),
+        F.array_min("grants.first_word").alias("first_word"),
+        F.array_max("grants.last_word").alias("last_word"),
+        joined(F.col("grants.label")).alias("base_labels"),
+        joined(F.concat("notices.label", F.flatten("expressions.labels"))).alias("labels"),
+        F.col("freedom").alias("score"),
+    )
+
+
+def mine_embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of one embedding in 50, for each of its five nearest rows of the same label.
+
+    Rows whose number is a multiple of 7 count under the next label, which mixes
+    some near rows of another label in.
+    """
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = embeddings(spark, data_dir).withColumn("label", shifted)
+    return mine_hard_negatives(rows, F.col("vec_id") % ANCHOR_EVERY == 0)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from areapulse.llm.common import map_batches
 from areapulse.llm.word_encoding import text_slices
 
 DIMENSIONS = 1024
@@ -125,7 +126,7 @@ def learn_languages(
         vectors = pa.array([v.tobytes() for v in sums.values()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.string()), vectors], names=["lang", "vector"])
 
-    found = sorted(texts.mapInArrow(add, "lang string, vector binary").collect())
+    found = sorted(map_batches(texts, add, "lang string, vector binary").collect())
     vectors = np.array([np.frombuffer(r["vector"]) for r in found]).reshape(-1, DIMENSIONS)
     return Prototypes([r["lang"] for r in found], _unit(vectors).astype(np.float32))
 
@@ -158,4 +159,4 @@ def identify_languages(
                 columns = [pa.array(names), *(pa.array(np.where(known, x, 0.0).astype(float)) for x in (scores, top))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), *columns], names=schema.names)
 
-    return docs.select(key, text).mapInArrow(identify, schema)
+    return map_batches(docs.select(key, text), identify, schema)

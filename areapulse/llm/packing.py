@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from areapulse.llm.common import fresh_name, stored
+from areapulse.llm.common import fresh_name, map_batches, stored
 from areapulse.llm.word_encoding import text_slices, word_encoder
 
 #: Partitions whose open bins meet in one task of the next round.
@@ -107,7 +107,7 @@ def pack_items(items: DataFrame, size: str, capacity: int) -> DataFrame:
     places = [StructField(c, LongType()) for c in ("sequence_id", "offset", fill)]
     partitions = max(1, min(items.rdd.getNumPartitions(), items.count() // ITEMS_PER_TASK))
     packed = stored(
-        items.repartition(partitions).mapInArrow(_packer(length, capacity, partitions, None), StructType([*items.schema.fields, *places]))
+        map_batches(items.repartition(partitions), _packer(length, capacity, partitions, None), StructType([*items.schema.fields, *places]))
     )
     bins = packed.where(F.col(fill) >= 0).select(F.col("sequence_id").alias("bin"), F.col(fill).alias("fill"))
     moves = None
@@ -115,7 +115,7 @@ def pack_items(items: DataFrame, size: str, capacity: int) -> DataFrame:
     while count > 1:
         count = -(-count // FAN_IN)
         schema = StructType([*bins.schema.fields, *(StructField(c, LongType()) for c in ("into", "shift", "left"))])
-        merged = stored(bins.coalesce(count).mapInArrow(_packer("fill", capacity, partitions, "bin"), schema))
+        merged = stored(map_batches(bins.coalesce(count), _packer("fill", capacity, partitions, "bin"), schema))
         step = merged.select("bin", "into", "shift")
         if moves is None:
             moves = step
@@ -174,4 +174,4 @@ def token_pieces(
                     [batch.column(0).take(at), piece.cast(pa.int32()), start, length, crc], names=schema.names
                 )
 
-    return docs.select(key, text).mapInArrow(cut, schema)
+    return map_batches(docs.select(key, text), cut, schema)

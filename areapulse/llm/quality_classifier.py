@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from areapulse.llm.common import map_batches
 from areapulse.llm.word_encoding import text_slices
 
 NGRAM_BYTES = 4
@@ -148,7 +149,7 @@ def learn_quality(
     # the rows chosen are bounded by training_texts, so they fit a broadcast
     rows = texts.join(F.broadcast(chosen), "key").select("key", "good", "text")
     schema = StructType([rows.schema["key"], *StructType.fromDDL("good boolean, buckets binary").fields])
-    found = sorted(rows.mapInArrow(extract, schema).collect())
+    found = sorted(map_batches(rows, extract, schema).collect())
     return fit(
         [np.frombuffer(r["buckets"], np.int32) for r in found], np.array([r["good"] for r in found], bool)
     )
@@ -174,4 +175,4 @@ def score_quality(docs: DataFrame, model: Model, key: str = "doc_id", text: str
                 scores = 1 / (1 + np.exp(-np.clip(slope * np.array(margins, float) + offset, -30, 30)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(scores)], names=schema.names)
 
-    return docs.select(key, F.col(text).cast("binary").alias("text")).mapInArrow(score, schema)
+    return map_batches(docs.select(key, F.col(text).cast("binary").alias("text")), score, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from areapulse.llm.common import stored
+from areapulse.llm.common import map_batches, stored
 from areapulse.llm.components import connected_components
 from areapulse.llm.word_encoding import text_slices
 
@@ -62,7 +62,7 @@ def with_fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text:
             values = pa.array(np.array(found, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), values], names=schema.names)
 
-    return docs.select(key, F.col(text).cast("binary").alias("text")).mapInArrow(compute, schema)
+    return map_batches(docs.select(key, F.col(text).cast("binary").alias("text")), compute, schema)
 
 
 def _segment(value: Column, i: int, width: int) -> Column:

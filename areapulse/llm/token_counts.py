@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from areapulse.llm.common import map_batches
 from areapulse.llm.word_encoding import WORDS_KEPT, text_slices
 
 #: Runs of spaces, spaces at an end, and the character that stands for a space in the pieces.
@@ -90,4 +91,4 @@ def count_tokens(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    return docs.select(key, n_bytes.alias("n_bytes"), text).mapInArrow(count, schema)
+    return map_batches(docs.select(key, n_bytes.alias("n_bytes"), text), count, schema)

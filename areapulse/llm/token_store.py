@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from areapulse.llm.common import map_batches
 from areapulse.llm.word_encoding import text_slices, word_encoder
 
 MAGIC = b"TOKENSET"
@@ -187,7 +188,7 @@ def write_tokens(
 
     schema = StructType.fromDDL("shard long, first_key int, n_ids long")
     schema["first_key"].dataType = rows.schema["key"].dataType
-    shards = sorted(rows.mapInArrow(write, schema).collect())
+    shards = sorted(map_batches(rows, write, schema).collect())
     sizes = [r["n_ids"] for r in shards]
     starts = np.cumsum([0, *sizes])[:-1].tolist()
     return Store(folder, [r["shard"] for r in shards], [r["first_key"] for r in shards], starts)
@@ -238,6 +239,6 @@ def read_tokens(store: Store, rows: DataFrame, key: str = "doc_id") -> DataFrame
                 yield pa.RecordBatch.from_arrays(columns, names=[names[0], "start", "ids"])
 
     pa_schema = to_arrow_schema(schema)
-    routed = with_key_hashes(rows.select(key), key).mapInArrow(route, schema)
+    routed = map_batches(with_key_hashes(rows.select(key), key), route, schema)
     found = StructType([rows.schema[key], *StructType.fromDDL("start long, ids binary").fields])
-    return routed.repartitionById(len(shards), F.col("place")).mapInArrow(look_up, found)
+    return map_batches(routed.repartitionById(len(shards), F.col("place")), look_up, found)

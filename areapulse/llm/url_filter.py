@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from areapulse.llm.common import map_batches
+
 TOKEN = "[A-Za-z0-9]+"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -109,4 +111,4 @@ def judge_urls(
             columns = [pa.array(c, pa.string()) for c in judged] or [pa.array([], pa.string())] * 5
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
-    return pages.select(key, url).mapInArrow(judge, schema)
+    return map_batches(pages.select(key, url), judge, schema)
