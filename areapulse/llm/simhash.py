@@ -69,32 +69,36 @@ def _segment(value: Column, i: int, width: int) -> Column:
     return F.shiftrightunsigned(value, i * width).bitwiseAND(F.lit((1 << width) - 1))
 
 
+def ball_sizes(max_bits: int, segments: int) -> list[int]:
+    """How many bits a lookup may flip in each segment; -1 where no lookup is needed.
+
+    If a pair differed in more bits than that in every segment, it would differ
+    in more than ``max_bits`` in all.
+    """
+    return [(max_bits + 1 - segments + i) // segments for i in reversed(range(segments))]
+
+
 def similar_pairs(prints: DataFrame, max_bits: int, segments: int = SEGMENTS) -> DataFrame:
-    """Pairs (``a``, ``b``) of ``id`` whose distinct ``fingerprint`` values differ in at most ``max_bits`` bits.
+    """Pairs (``a``, ``b``) of the distinct ``fingerprint`` values that differ in at most ``max_bits`` bits.
 
-    If all segments differed in more than ``max_bits // segments`` bits, the
-    whole would differ in more than ``max_bits``; so balls of that radius miss
-    no pair.  A pair can be found, and returned, once per segment.
+    A pair can be found, and returned, once per segment.
     """
     width = BITS // segments
-    masks = [sum(1 << bit for bit in bits) for r in range(max_bits // segments + 1) for bits in combinations(range(width), r)]
-    filed = prints.select(
-        F.col("id").alias("b"),
-        F.col("fingerprint").alias("print_b"),
-        F.posexplode(F.array(*(_segment(F.col("fingerprint"), i, width) for i in range(segments)))).alias("segment", "value"),
-    )
-    ball = F.array(*(F.lit(m).cast("long") for m in masks))
-    probes = prints.select(
-        F.col("id").alias("a"),
-        F.col("fingerprint").alias("print_a"),
-        F.posexplode(F.array(*(_segment(F.col("fingerprint"), i, width) for i in range(segments)))).alias("segment", "own"),
-    ).select("a", "print_a", "segment", F.explode(F.transform(ball, lambda m: m.bitwiseXOR(F.col("own")))).alias("value"))
-    close = F.bit_count(F.col("print_a").bitwiseXOR(F.col("print_b"))) <= max_bits
-    return (
-        probes.join(filed, (probes.segment == filed.segment) & (probes.value == filed.value)
-                    & (F.col("print_a") < F.col("print_b")) & close)
-        .select("a", "b")
-    )
+
+    def entries(i: int, radius: int, name: str) -> Column:
+        masks = [sum(1 << bit for bit in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
+        ball = F.array(*(F.lit(m).cast("long") for m in masks))
+        own = _segment(F.col(name), i, width)
+        return F.transform(ball, lambda m: F.struct(F.lit(i).alias("segment"), m.bitwiseXOR(own).alias("value")))
+
+    def looked_up(name: str, radii: list[int]) -> DataFrame:
+        values = F.concat(*(entries(i, radius, name) for i, radius in enumerate(radii) if radius >= 0))
+        return prints.select(F.col("fingerprint").alias(name)).select(name, F.inline(values))
+
+    balls = ball_sizes(max_bits, segments)
+    filed, probes = looked_up("b", [min(radius, 0) for radius in balls]), looked_up("a", balls)
+    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
+    return probes.join(filed, ["segment", "value"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def near_duplicate_groups(
@@ -104,15 +108,20 @@ def near_duplicate_groups(
 
     ``component`` is the smallest key that can be reached over fingerprints
     differing in at most ``max_bits`` bits; a document without near-duplicates
-    is its own component.  Documents with equal fingerprints are one node of the
-    search, however many there are.  Null texts and texts without words share
-    fingerprint 0; rows with equal keys are each returned; a null key is never
-    a component unless all keys of the group are null.
+    is its own component.  The search links fingerprints, not keys: documents
+    with equal ones are one node, however many there are, one without a key
+    still links its neighbours, and one key on two texts links nothing.  Null
+    texts and texts without words share fingerprint 0; rows with equal keys are
+    each returned; a null key is never a component unless all keys of the group
+    are null.
     """
     prints = stored(with_fingerprints(docs, shingle, key, text))
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("id")))
-    groups = connected_components(similar_pairs(nodes, max_bits))
-    labels = nodes.join(groups, nodes.id == groups.node, "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component")
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("least")))
+    links = stored(connected_components(similar_pairs(nodes, max_bits)).toDF("fingerprint", "root"))
+    linked = nodes.join(links, "fingerprint")
+    roots = linked.groupBy("root").agg(F.min("least").alias("component"))
+    moved = links.join(roots, "root").select("fingerprint", "component")
+    labels = nodes.join(moved, "fingerprint", "left").select(
+        "fingerprint", F.when(F.col("component").isNull(), F.col("least")).otherwise(F.col("component")).alias("component")
     )
     return prints.join(labels, "fingerprint").select(key, "fingerprint", "component")
