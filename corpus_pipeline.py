@@ -53,8 +53,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
     named = docs.withColumn(name, document)
     groups = near_duplicate_groups(named, jobs.DUPLICATE_SHINGLE, jobs.DUPLICATE_BITS, key=name)
-    kept = groups.where(F.col(name) == F.col("component")).select(name)
-    return named.join(kept, name, "left_semi").drop(name).dropDuplicates(["doc_id", "text"])
+    kept = groups.where(F.col(name) == F.col("component")).select(name).distinct()
+    # copies of a document meet where the join brings them, so texts are shuffled once
+    return named.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
