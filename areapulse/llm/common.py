@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,6 +56,21 @@ def map_batches(
     return df.mapInArrow(function, schema)
 
 
+def whole_rows(df: DataFrame) -> DataFrame:
+    """``df`` with all its columns inside one, ``row``, which operators can take for the key."""
+    return df.select(F.struct("*").alias("row"))
+
+
+def with_text(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The key and the text of every document; the key alone if the text is one of its fields."""
+    return docs.select(key, text) if text in docs.columns else docs.select(key)
+
+
+def texts_of(batch: pa.RecordBatch, text: str) -> pa.Array:
+    """The texts of a batch of what ``with_text`` gives."""
+    return batch.column(1) if batch.num_columns > 1 else pc.struct_field(batch.column(0), text)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

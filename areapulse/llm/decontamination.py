@@ -24,9 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from areapulse.llm.common import fresh_name, map_batches, stored
+from areapulse.llm.common import map_batches, stored, texts_of, whole_rows
 from areapulse.llm.word_encoding import text_slices
-from areapulse.session import state_dir
 
 SHINGLE = 5
 CONTAINMENT = 0.8
@@ -91,6 +90,16 @@ def signatures(texts: pa.Array, containment: float) -> list[np.ndarray]:
     return [h[: signature_length(len(h), containment)] for h in own]
 
 
+def _known_shingles(items: Items) -> Callable[[int], set[tuple[str, ...]]]:
+    """The shingles of an item by its place in the block; the latest ones are remembered."""
+
+    @lru_cache(SHINGLES_KEPT)
+    def shingles(place: int) -> set[tuple[str, ...]]:
+        return shingles_of(split_words(items.texts.slice(place, 1))[0].as_py())
+
+    return shingles
+
+
 def _contained(
     texts: pa.Array, items: Items, shingles: Callable[[int], set[tuple[str, ...]]], containment: float
 ) -> Iterator[tuple[int, int, float]]:
@@ -166,11 +175,7 @@ def _find_texts(docs: DataFrame, items: DataFrame, containment: float, key: str,
     def search(block: Broadcast[Items]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = block.value
-
-            @lru_cache(SHINGLES_KEPT)
-            def shingles(place: int) -> set[tuple[str, ...]]:
-                return shingles_of(split_words(held.texts.slice(place, 1))[0].as_py())
-
+            shingles = _known_shingles(held)
             for batch in batches:
                 for first, part in text_slices(batch.column(1)):
                     if found := list(_contained(part, held, shingles, containment)):
@@ -193,12 +198,26 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, with all columns, that hold no item as ``find_contained_items`` would report it.
 
-    Rows are told apart by a digest of their text, as equal texts hold the same items.
+    Rows are dropped where they are read, so no text is shuffled.  If the items
+    fill several blocks, what one block leaves is stored before the next is loaded.
     """
-    digest = fresh_name(docs, "_digest")
-    marked = docs.withColumn(digest, _digest(text))
-    found = _find_texts(marked, items, containment, digest, text, item_text)
-    # from files Spark knows the size, and broadcasts a small table instead of shuffling the texts
-    path = state_dir(docs.sparkSession, "contaminated")
-    found.select(digest).distinct().write.parquet(path)
-    return marked.join(docs.sparkSession.read.parquet(path), digest, "left_anti").drop(digest)
+    for number, block in enumerate(_item_blocks(items, containment, item_text)):
+        rows = whole_rows(stored(docs) if number else docs)
+        docs = map_batches(rows, _clean_rows(block, containment, text), rows.schema).select("row.*")
+    return docs
+
+
+def _clean_rows(
+    block: Broadcast[Items], containment: float, text: str
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the rows whose text holds no item of the block."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = _known_shingles(block.value)
+        for batch in batches:
+            for first, part in text_slices(texts_of(batch, text)):
+                clean = np.ones(len(part), bool)
+                clean[[row for row, *_ in _contained(part, block.value, shingles, containment)]] = False
+                yield batch.slice(first, len(part)).filter(pa.array(clean))
+
+    return keep

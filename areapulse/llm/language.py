@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from areapulse.llm.common import map_batches
+from areapulse.llm.common import map_batches, texts_of, with_text
 from areapulse.llm.word_encoding import text_slices
 
 DIMENSIONS = 1024
@@ -140,6 +140,7 @@ def identify_languages(
     share of the exponentials of all cosines.  A null text, one without a letter
     and every text if no language was learned get ``und`` with score and
     similarity 0.  Equal cosines go to the first language in the alphabet.
+    The text may be a field of the key.
     """
     shared = docs.sparkSession.sparkContext.broadcast(prototypes)
     fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("similarity", DoubleType())]
@@ -148,7 +149,7 @@ def identify_languages(
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, vectors = shared.value
         for batch in batches:
-            for first, part in text_slices(batch.column(1), SLICE_BYTES):
+            for first, part in text_slices(texts_of(batch, text), SLICE_BYTES):
                 own = profiles(part.to_pylist())
                 known = own.any(axis=1) & bool(languages)
                 cosines = _unit(own) @ vectors.T if languages else np.zeros((len(own), 1))
@@ -159,4 +160,4 @@ def identify_languages(
                 columns = [pa.array(names), *(pa.array(np.where(known, x, 0.0).astype(float)) for x in (scores, top))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), *columns], names=schema.names)
 
-    return map_batches(docs.select(key, text), identify, schema)
+    return map_batches(with_text(docs, key, text), identify, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from areapulse.llm.common import map_batches
+from areapulse.llm.common import map_batches, texts_of, with_text
 from areapulse.llm.word_encoding import text_slices
 
 NGRAM_BYTES = 4
@@ -159,7 +159,8 @@ def score_quality(docs: DataFrame, model: Model, key: str = "doc_id", text: str
     """The key and ``score`` of every document: the probability that its label is 1.
 
     A null text counts as empty.  Texts too short for an n-gram get the score
-    of the model's bias.  One row comes back for each row.
+    of the model's bias.  One row comes back for each row.  The text may be a
+    field of the key.
     """
     ratios, weights, bias, slope, offset = model
     parts = (ratios * weights).astype(np.float32), np.square(ratios).astype(np.float32)
@@ -169,10 +170,10 @@ def score_quality(docs: DataFrame, model: Model, key: str = "doc_id", text: str
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, squares = shared.value
         for batch in batches:
-            for first, part in text_slices(batch.column(1)):
-                found = map(buckets, part.to_pylist())
+            for first, part in text_slices(texts_of(batch, text)):
+                found = map(buckets, part.cast(pa.binary()).to_pylist())
                 margins = [products[at].sum() / np.sqrt(squares[at].sum() + LITTLE_EVIDENCE) + bias for at in found]
                 scores = 1 / (1 + np.exp(-np.clip(slope * np.array(margins, float) + offset, -30, 30)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(scores)], names=schema.names)
 
-    return map_batches(docs.select(key, F.col(text).cast("binary").alias("text")), score, schema)
+    return map_batches(with_text(docs, key, text), score, schema)
