@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.llm import jobs
-from areapulse.llm.common import documents, fresh_name, held_out
+from areapulse.llm.common import documents, fresh_name, held_out, whole_rows
 from areapulse.llm.decontamination import drop_contaminated
 from areapulse.llm.language import UNKNOWN, identify_languages, learn_languages
 from areapulse.llm.quality_classifier import learn_quality, score_quality
@@ -21,25 +21,20 @@ from areapulse.llm.simhash import near_duplicate_groups
 from areapulse.session import state_dir
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Documents keyed by all of their columns, so that a decision comes back with the row it is about."""
-    return docs.select(F.struct("*").alias("row"), "text")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that have a language; only texts that are null or without letters go.
 
     Very short texts and those in two languages stay, though their score is low.
     """
     prototypes = learn_languages(docs, ~held_out(F.col("doc_id")))
-    found = identify_languages(_whole_rows(docs), prototypes, key="row")
+    found = identify_languages(whole_rows(docs), prototypes, key="row")
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = jobs.quality_labels(spark, data_dir).where(~held_out(F.col("doc_id")))
-    found = score_quality(_whole_rows(docs), learn_quality(docs, labels, "quality"), key="row")
+    found = score_quality(whole_rows(docs), learn_quality(docs, labels, "quality"), key="row")
     return found.where(F.col("score") >= jobs.GOOD_QUALITY).select("row.*")
 
 
