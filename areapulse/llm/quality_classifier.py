@@ -8,7 +8,6 @@ dual coordinate descent.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +23,6 @@ from areapulse.llm.word_encoding import text_slices
 NGRAM_BYTES = 4
 BUCKET_BITS = 18
 BYTES_AT_ONCE = 1 << 20
-TRIPLED_WORD = 0  # its bucket
 #: Labelled texts to fit on at most.
 TRAINING_TEXTS = 6_000
 #: Every so many of them are kept to turn margins into probabilities.
@@ -45,13 +43,8 @@ class Model(NamedTuple):
 
 
 def buckets(text: bytes | None) -> np.ndarray:
-    """Hash buckets of the distinct n-grams (of bytes, so that case and symbols count); none in a shorter text.
-
-    A word three times in a row is an n-gram of its own, whichever word it is.
-    """
-    words = (text or b"").split()
-    tripled = b"\1\1" in bytes(map(operator.eq, words, words[1:]))
-    found = [np.array([TRIPLED_WORD] * tripled, np.int32)]
+    """Hash buckets of the distinct n-grams (of bytes, so that case and symbols count); none in a shorter text."""
+    found = [np.empty(0, np.int32)]
     for first in range(0, len(text or b"") - NGRAM_BYTES + 1, BYTES_AT_ONCE):
         codes = np.frombuffer(text[first : first + BYTES_AT_ONCE + NGRAM_BYTES - 1], np.uint8).astype(np.uint32)
         grams = sum(codes[i : len(codes) - NGRAM_BYTES + 1 + i] << np.uint32(8 * i) for i in range(NGRAM_BYTES))
