@@ -137,10 +137,12 @@ def gramian(df: DataFrame, width: int, features: str = "features", label: str =
     xy = F.transform(x, lambda a: a * y)
     vec = array_to_vector(F.concat(outer, xy)).alias("v")
     rows = df.where(x.isNotNull() & y.isNotNull())
-    stats = rows.select(vec).select(Summarizer.metrics("sum", "count").summary(F.col("v")).alias("s")).first()
-    n = int(stats["s"]["count"])
-    if n == 0:
+    # one group, so that an empty table gives no row; the summary fails without any
+    summary = Summarizer.metrics("sum", "count").summary(F.col("v"))
+    stats = rows.select(vec).groupBy(F.lit("all").alias("rows")).agg(summary.alias("s")).first()
+    if stats is None:
         return np.zeros((width, width)), np.zeros(width), 0
+    n = int(stats["s"]["count"])
     total = stats["s"]["sum"].toArray()
     xtx = total[: width * width].reshape(width, width)
     xty = total[width * width:]

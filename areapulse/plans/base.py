@@ -26,6 +26,16 @@ def incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_incidents(spark, table_path(data_dir, "incident_updates"))
 
 
+def incident_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw corrections of earlier exports, all rows."""
+    return read_incidents(spark, table_path(data_dir, "incident_corrections"))
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that needs no reader of its own."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current incidents: per incident the newest version."""
     return current_incidents(incidents(spark, data_dir))
