@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import areapulse
-from areapulse.session import ensure_checkpoint_dir
+from areapulse.session import ensure_checkpoint_dir, share_package
 from areapulse.sources import table_path
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -36,18 +35,6 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from the folder the driver imported it from.
-
-    Only matters where the package is neither installed nor in the workers' working directory.
-    """
-    folder = os.path.dirname(os.path.dirname(areapulse.__file__))
-    environment = spark.sparkContext.environment
-    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
-    if folder not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, folder]))
-
-
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
