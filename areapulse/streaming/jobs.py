@@ -1,34 +1,31 @@
 """Streaming ingest, merge and count jobs.
 
 Each job reads files as they arrive (``readStream`` with an explicit schema),
-merges every micro-batch into a bucketed table with ``foreachBatch`` and keeps
-its progress in a checkpoint folder.  Merges keep the newest version of each
-incident, which depends on no order and can be repeated: the final tables equal
-the batch jobs' results for any file order and batch size.
+writes every micro-batch to a folder of its own and keeps its progress in a
+checkpoint folder.  Tables come from all micro-batches together by the same
+steps as in the batch jobs.  These keep the newest version of each incident,
+which depends on no order: the tables equal the batch jobs' results for any file
+order and batch size.
 
 ``source`` is a folder of Parquet files, a single file or a path pattern.
-``work_dir`` holds the checkpoint and the state; reuse it to resume a stopped
-stream.
+``work_dir`` holds the checkpoint and the micro-batches; reuse it to resume a
+stopped stream.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from areapulse.functions import parse_incident_time, trimmed_int
 from areapulse.operators.panel import PANEL_KEYS, keyed_incidents
 from areapulse.operators.validation import quarantined_incidents, typed_incidents, with_failure_reason
-from areapulse.operators.versions import FROM_FEED, latest_versions, newest_of_merge
+from areapulse.operators.versions import FROM_FEED, latest_versions, merge_versions, newest_of_merge
 from areapulse.session import state_dir
 from areapulse.sources import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_incidents, table_path
-from areapulse.streaming.state import StreamedTable, run_available, table_pattern
+from areapulse.streaming.batches import stream_to_folders, table_pattern
 
 
 def incident_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,10 +36,6 @@ def incident_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(table_pattern(source))
 
 
-def _incident_columns(columns: Iterable[str]) -> T.StructType:
-    return T.StructType([INCIDENT_SCHEMA[c] for c in columns])
-
-
 # Ingest ------------------------------------------------------------------------
 
 
@@ -58,18 +51,12 @@ def ingest_incidents(
 ) -> IngestedIncidents:
     """Stream the export into the typed table of current valid incidents and the quarantine.
 
-    The stream keeps every incident's newest raw version.  Both tables are
-    derived from it, so an incident changes sides with its newest version, and
-    an export without rows gives two empty tables.
+    Both tables are derived from each incident's newest raw version, so an
+    incident changes sides with it, and an export without rows gives two empty
+    tables.
     """
-    state = StreamedTable(spark, os.path.join(work_dir, "state"), INCIDENT_SCHEMA, "incident_id")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        state.merge(latest_versions(batch), batch_id, latest_versions)
-
-    stream = incident_stream(spark, source, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    checked = with_failure_reason(state.current())
+    rows = stream_to_folders(incident_stream(spark, source, files_per_batch), work_dir, latest_versions)
+    checked = with_failure_reason(latest_versions(rows))
     return IngestedIncidents(typed_incidents(checked), quarantined_incidents(checked))
 
 
@@ -82,38 +69,19 @@ def stream_ingest_incidents(spark: SparkSession, data_dir: str, work_dir: str |
 # Area-month counts --------------------------------------------------------------
 
 VERSION_COLUMNS = ("incident_id", "updated_on", "community", "year", "date")
-COUNT_SCHEMA = "area int, year int, month int, n bigint"
 
 
 def count_area_months(
     spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep (area, year, month, n) of current incidents while the export streams in.
+    """(area, year, month, n) of the current incidents of all that has streamed in.
 
-    Per batch, the incidents of the rewritten buckets leave the counts with
-    their old versions and enter them with their new ones.  The counts have one
-    row per area-month, so they are written whole; those that reach zero go.
+    Micro-batches keep only the columns that the counts need, and an incident
+    leaves its old count when a newer version moves it.
     """
-    schema = _incident_columns(VERSION_COLUMNS)
-    state = StreamedTable(spark, os.path.join(work_dir, "state"), schema, "incident_id")
-
-    def counts(batch_id: int | None) -> DataFrame:
-        if batch_id is None or batch_id < 0:
-            return spark.createDataFrame([], COUNT_SCHEMA)
-        return spark.read.schema(COUNT_SCHEMA).parquet(state.path("counts", batch_id))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        def publish(old: DataFrame, new: DataFrame) -> None:
-            changes = [keyed_incidents(rows, extra=()).withColumn("n", F.lit(d)) for rows, d in ((old, -1), (new, 1))]
-            total = counts(batch_id - 1).unionByName(changes[0]).unionByName(changes[1])
-            total = total.groupBy(*PANEL_KEYS).agg(F.sum("n").alias("n")).where("n != 0")
-            total.coalesce(1).write.mode("overwrite").parquet(state.path("counts", batch_id))
-
-        state.merge(latest_versions(batch.select(*VERSION_COLUMNS)), batch_id, latest_versions, publish)
-
-    stream = incident_stream(spark, source, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    return counts(state.last_batch())
+    stream = incident_stream(spark, source, files_per_batch).select(*VERSION_COLUMNS)
+    current = latest_versions(stream_to_folders(stream, work_dir, latest_versions))
+    return keyed_incidents(current, extra=()).groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_area_month_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -130,23 +98,11 @@ def upsert_feed(
 ) -> DataFrame:
     """Merge a streamed change feed into ``table``, and return the merged table.
 
-    The first batch stores the whole table, later ones rewrite only the buckets
-    they touch.  Stored rows remember whether they came from the feed, so a tie
-    in update time resolves the same way whatever the batch order.
+    ``table`` itself is neither copied nor changed.  Ties in update time are
+    resolved as in a batch merge, whatever the order of the micro-batches.
     """
-    schema = T.StructType([*INCIDENT_SCHEMA.fields, T.StructField(FROM_FEED, T.IntegerType())])
-
-    def initial() -> DataFrame:
-        return latest_versions(table.select(*INCIDENT_COLUMNS)).withColumn(FROM_FEED, F.lit(0))
-
-    state = StreamedTable(spark, os.path.join(work_dir, "state"), schema, "incident_id", initial)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        state.merge(newest_of_merge(batch.withColumn(FROM_FEED, F.lit(1))), batch_id, newest_of_merge)
-
-    stream = incident_stream(spark, source, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    return state.current().select(*INCIDENT_COLUMNS)
+    feed = incident_stream(spark, source, files_per_batch).withColumn(FROM_FEED, F.lit(1))
+    return merge_versions(table, stream_to_folders(feed, work_dir, newest_of_merge))
 
 
 def stream_incident_upserts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -186,19 +142,15 @@ def log_quarantine_changes(
     late corrects the log.  Of versions with the same update time a correction
     counts.
     """
-    fields = [INCIDENT_SCHEMA["incident_id"], INCIDENT_SCHEMA["updated_on"]]
-    schema = T.StructType([*fields, T.StructField("reason", T.StringType()), T.StructField(FROM_FEED, T.IntegerType())])
-    state = StreamedTable(spark, os.path.join(work_dir, "state"), schema, "incident_id")
 
-    def each_version(rows: DataFrame, keys: Sequence[str] = ("incident_id",)) -> DataFrame:
-        return newest_of_merge(rows, [*keys, "updated_on"])
+    def each_version(rows: DataFrame) -> DataFrame:
+        return newest_of_merge(rows, ["incident_id", "updated_on"])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        state.merge(each_version(with_failure_reason(batch).select(*schema.names)), batch_id, each_version)
+    def check(batch: DataFrame) -> DataFrame:
+        return each_version(with_failure_reason(batch).select("incident_id", "updated_on", "reason", FROM_FEED))
 
     both = (incident_stream(spark, path, files_per_batch).withColumn(FROM_FEED, F.lit(i)) for i, path in enumerate((source, corrections)))
-    run_available(DataFrame.union(*both).writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    return quarantine_changes(state.current())
+    return quarantine_changes(each_version(stream_to_folders(DataFrame.union(*both), work_dir, check)))
 
 
 def stream_quarantine_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -210,9 +162,6 @@ def stream_quarantine_changes(spark: SparkSession, data_dir: str, work_dir: str
 
 # Windowed daily counts --------------------------------------------------------------
 
-DAILY_SCHEMA = "area int, day date, n bigint"
-
-
 def event_time(col: str = "date"):
     """Incident time as a TIMESTAMP whose UTC reading is the export's wall clock.
 
@@ -235,7 +184,6 @@ def windowed_daily_counts(
     days are appended once, each micro-batch into its own folder, so a replayed
     batch overwrites its own output.
     """
-    out = os.path.join(work_dir, "daily")
     rows = incident_stream(spark, source, files_per_batch).select(
         "incident_id", event_time("date").alias("t"), trimmed_int("community").alias("area")
     ).where(F.col("t").isNotNull() & F.col("area").isNotNull())
@@ -248,19 +196,58 @@ def windowed_daily_counts(
         .agg(F.count(F.lit(1)).alias("n"))
         .select("area", day.alias("day"), "n")
     )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-
-    writer = counts.writeStream.outputMode("append").foreachBatch(append)
-    run_available(writer, os.path.join(work_dir, "checkpoint"))
-    try:
-        return spark.read.schema(DAILY_SCHEMA).parquet(out).select("area", "day", "n")
-    except AnalysisException:  # no batch has run yet
-        return spark.createDataFrame([], DAILY_SCHEMA)
+    return stream_to_folders(counts, work_dir)
 
 
 def stream_windowed_daily_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Closed daily counts per area after streaming the export."""
     work_dir = work_dir or state_dir(spark, "stream_windowed_daily_counts")
     return windowed_daily_counts(spark, table_path(data_dir, "incidents"), work_dir)
+
+
+# Corrections --------------------------------------------------------------------------
+
+CORRECTED_WITHIN_HOURS = 90 * 24
+
+
+def match_corrections(
+    spark: SparkSession, source: str, corrections: str, work_dir: str,
+    lateness: str | None = None, files_per_batch: int | None = None,
+) -> DataFrame:
+    """Match corrections with the exports they correct: (incident_id, exported_at, corrected_at, changed).
+
+    Both sides stream in and wait for each other.  A correction matches the
+    versions of its incident from the 90 days before it, each once; ``changed``
+    names the columns that differ.  By default rows wait for ever, so no match is
+    missed in any order of arrival.  With ``lateness``, each side may trail its
+    latest update time by that much; rows that come later are dropped, and what can
+    find no match any more is forgotten, which bounds the state of a stream that
+    never ends.
+    """
+    fields = [c for c in INCIDENT_COLUMNS if c != "updated_on"]
+
+    def side(path: str, name: str) -> DataFrame:
+        rows = incident_stream(spark, path, files_per_batch).withColumn(f"{name}_at", event_time("updated_on"))
+        rows = rows.where(F.col(f"{name}_at").isNotNull())
+        if lateness:
+            rows = rows.withWatermark(f"{name}_at", lateness)
+        rows = rows.dropDuplicates(["incident_id", f"{name}_at"])
+        return rows.select(F.col("incident_id").alias(f"{name}_id"), f"{name}_at", F.struct("updated_on", *fields).alias(name))
+
+    in_time = f"corrected_at > exported_at and corrected_at <= exported_at + interval {CORRECTED_WITHIN_HOURS} hours"
+    pairs = side(source, "exported").join(side(corrections, "corrected"), F.expr(f"exported_id = corrected_id and {in_time}"))
+    differing = [F.when(~F.col(f"exported.{c}").eqNullSafe(F.col(f"corrected.{c}")), F.lit(c)) for c in fields]
+    found = pairs.select(
+        F.col("exported_id").alias("incident_id"),
+        parse_incident_time(F.col("exported.updated_on")).alias("exported_at"),
+        parse_incident_time(F.col("corrected.updated_on")).alias("corrected_at"),
+        F.array_compact(F.array(*differing)).alias("changed"),
+    )
+    return stream_to_folders(found, work_dir)
+
+
+def stream_match_corrections(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every match between the whole export and its corrections, both streamed."""
+    work_dir = work_dir or state_dir(spark, "stream_match_corrections")
+    tables = (table_path(data_dir, name) for name in ("incidents", "incident_corrections"))
+    return match_corrections(spark, *tables, work_dir)

@@ -13,11 +13,10 @@ from areapulse.operators.validation import quarantined_incidents, with_failure_r
 from areapulse.operators.versions import latest_versions
 from areapulse.plans import base, incidents
 from areapulse.plans.reports import _area_month_counts
-from areapulse.sources import INCIDENT_COLUMNS, INCIDENT_SCHEMA
+from areapulse.sources import INCIDENT_COLUMNS
 from areapulse.streaming import jobs
-from areapulse.streaming.state import StreamedTable
 from compare import normalized
-from rows import incident, incidents_df
+from rows import incident
 
 ARROW_SCHEMA = pa.schema([("incident_id", pa.int64())] + [(c, pa.string()) for c in INCIDENT_COLUMNS[1:]])
 
@@ -175,28 +174,56 @@ def test_registered_stream_jobs_match_batch(spark, sf_dir):
     _same(jobs.stream_incident_upserts(spark, sf_dir), incidents.upsert_incident_updates(spark, sf_dir))
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
-    table = StreamedTable(spark, scratch, INCIDENT_SCHEMA, "incident_id", buckets=8)
+def corrections_by_hand(exported, corrections):
+    """Every match, found by comparing all rows."""
+    at = INCIDENT_COLUMNS.index("updated_on")
+    read = lambda row: datetime.datetime.strptime(row[at], "%m/%d/%Y %I:%M:%S %p")
+    return sorted(
+        (a[0], read(a), read(b), tuple(c for c, x, y in zip(INCIDENT_COLUMNS, a, b) if x != y and c != "updated_on"))
+        for a in set(exported) for b in set(corrections)
+        if a[0] == b[0] and datetime.timedelta(0) < read(b) - read(a) <= datetime.timedelta(days=90)
+    )
 
-    def files():
-        return {f for f in glob.glob(f"{scratch}/rows/**/*.parquet", recursive=True)}
 
-    table.merge(incidents_df(spark, [incident(i) for i in range(100)]), 0, latest_versions)
-    first = files()
-    assert len(first) == 8
-    changed = incidents_df(spark, [incident(5, updated_on="01/07/2013 10:00:00 AM", arrest="true")])
-    for _ in range(2):  # the second time repeats the batch, as after a failure
-        table.merge(changed, 1, latest_versions)
-        assert len(files() - first) == 1
-        assert table.current().where("arrest = 'true'").count() == 1 and table.current().count() == 100
-    table.merge(incidents_df(spark, [incident(5, updated_on="01/08/2013 10:00:00 AM")]), 2, latest_versions)
-    assert len(first - files()) == 1  # no later repeat needs the bucket's first version
-    table.merge(incidents_df(spark, []), 3, latest_versions)
-    assert table.last_batch() == 3 and table.current().count() == 100
+def found_corrections(table):
+    return sorted((*r[:3], tuple(r[3])) for r in table.collect())
 
 
-def test_a_missing_state_is_an_error(spark, scratch):
-    table = StreamedTable(spark, os.path.join(scratch, "state"), INCIDENT_SCHEMA, "incident_id")
-    table.merge(incidents_df(spark, [incident(1)]), 0, latest_versions)
-    with pytest.raises(RuntimeError, match="batch 1 is missing"):
-        table.merge(incidents_df(spark, [incident(2)]), 2, latest_versions)
+@pytest.mark.parametrize("order", [1, -1])
+def test_corrections_match_in_any_order_and_after_restarts(spark, scratch, order):
+    def version(i, day, **fields):
+        return incident(i, updated_on=(datetime.datetime(2013, 1, 1, 10) + datetime.timedelta(days=day)).strftime("%m/%d/%Y %I:%M:%S %p"), **fields)
+
+    exported = [version(1, 0), version(1, 0), version(1, 5, ward=""), version(2, 0, ward=None), version(3, 9), version(4, 0)]
+    corrections = [version(1, 90, ward=None, beat="0112"), version(1, 5), version(2, 91), version(2, 90, ward=""), version(3, 9), version(4, 1), version(4, 1), version(5, 1)]
+    want = corrections_by_hand(exported, corrections)
+    assert [(m[0], m[3]) for m in want] == [(1, ()), (1, ("beat", "ward")), (1, ("beat", "ward")), (2, ("ward",)), (4, ())]
+    sources = [os.path.join(scratch, name) for name in ("exported", "corrections")]
+    for source in sources:
+        os.makedirs(source)
+    # one side runs ahead of the other, in two runs of the stream
+    for half in range(2):
+        for source, rows in list(zip(sources, (exported, corrections)))[::order]:
+            for i, row in list(enumerate(rows))[half * len(rows) // 2 : (half + 1) * len(rows) // 2]:
+                _write_file([row], os.path.join(source, f"{i}.parquet"))
+            found = jobs.match_corrections(spark, *sources, os.path.join(scratch, "work"), files_per_batch=2)
+    assert found_corrections(found) == want
+    assert found_corrections(jobs.match_corrections(spark, *sources, os.path.join(scratch, "bounded"), "100 days")) == want
+
+
+def test_all_corrections_match_as_in_a_batch(spark, sf_dir):
+    exported, corrections = ([tuple(r) for r in read(spark, sf_dir).collect()] for read in (base.incidents, base.incident_corrections))
+    ids = {r[0] for r in corrections}
+    want = corrections_by_hand([r for r in exported if r[0] in ids], corrections)
+    assert want and found_corrections(jobs.stream_match_corrections(spark, sf_dir)) == want
+
+
+def test_a_repeated_micro_batch_replaces_its_rows(spark, feed):
+    source, work, add = feed
+    add([incident(1), incident(2)])
+    assert jobs.ingest_incidents(spark, source, work).typed.count() == 2
+    # without its commit, the stream takes the micro-batch for failed and repeats it
+    for commit in glob.glob(os.path.join(work, "checkpoint", "commits", "*0*")) + glob.glob(os.path.join(work, "checkpoint", "commits", ".*0*")):
+        os.remove(commit)
+    assert jobs.ingest_incidents(spark, source, work).typed.count() == 2
+    assert len(glob.glob(os.path.join(work, "rows", "batch=*"))) == 1
