@@ -14,14 +14,6 @@ from pyspark.sql import functions as F
 from areapulse.operators.common import with_table_totals
 
 
-def regression_error(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: n, mse and rmse of the predictions."""
-    sq = F.pow(F.col(label).cast("double") - F.col(prediction).cast("double"), 2)
-    return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(sq).alias("mse")).withColumn(
-        "rmse", F.sqrt("mse")
-    )
-
-
 def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """(label, prediction, n) for every pair that occurs; a class predicted but never true keeps its rows."""
     return scored.groupBy(

@@ -90,28 +90,6 @@ def fit_forest(
     return _fit(rf, train.withColumn(label, F.col(label).cast("double")))
 
 
-def predict_by_majority(model, df: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
-    """Score with a forest by majority vote of its trees instead of averaged probabilities.
-
-    Each tree predicts one class; the class with most votes wins and a tie
-    goes to the lowest class.  The trees score in the same pass, one column
-    each, and the vote is a column expression.
-    """
-    data, votes = df, []
-    for i, tree in enumerate(model.trees):
-        vote, raw, prob = f"_vote_{i}", f"_raw_{i}", f"_prob_{i}"
-        scorer = tree.copy().setFeaturesCol(features).setPredictionCol(vote)
-        scorer = scorer.setRawPredictionCol(raw).setProbabilityCol(prob)
-        data = scorer.transform(data).drop(raw, prob)
-        votes.append(F.col(vote))
-    counts = [sum((v == float(c)).cast("int") for v in votes) for c in range(model.numClasses)]
-    best, best_count = F.lit(0.0), counts[0]
-    for c in range(1, model.numClasses):
-        best = F.when(counts[c] > best_count, F.lit(float(c))).otherwise(best)
-        best_count = F.greatest(best_count, counts[c])
-    return data.withColumn(out, best).drop(*[f"_vote_{i}" for i in range(len(votes))])
-
-
 def fit_boosted_regressor(
     train: DataFrame, rounds: int = 10, depth: int = 3, step: float = 0.1, seed: int = MODEL_SEED, label: str = "label"
 ):

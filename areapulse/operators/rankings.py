@@ -35,12 +35,3 @@ def dense_rank_desc(df: DataFrame, group_cols: Sequence[str], value_col: str, ra
 def sort_panel(df: DataFrame, keys: Sequence[str] = ("year", "month", "area")) -> DataFrame:
     """Order panel rows by integer keys (so area 2 comes before area 10)."""
     return df.orderBy(*keys)
-
-
-def preview(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows in key order, for inspecting a table.
-
-    A limit after a sort runs as a top-n per task and a final merge, so it
-    never sorts the whole table.
-    """
-    return df.orderBy(*keys).limit(n)

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.plans import clustering, forecasting
-from areapulse.plans.features import build_count_features
-from areapulse.session import state_dir
+from areapulse.operators.panel import count_feature_rows
+from areapulse.operators.profiles import area_year_keyed, year_matrix
+from areapulse.plans import base, clustering, forecasting
+from areapulse.plans.features import label_panel
+from areapulse.session import materialize, state_dir
 from areapulse.sources import read_feature_table, write_feature_table, write_table
 
 BRIEFED_YEAR = 2015
@@ -22,8 +24,11 @@ def run_area_briefing(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     features.  A rerun replaces the earlier outputs.
     """
     tables = {name: os.path.join(out_dir, name) for name in ("profiles", "features", "briefing")}
-    profiles = spark.read.parquet(clustering.run_build_area_profiles(spark, data_dir, tables["profiles"]))
-    write_feature_table(build_count_features(spark, data_dir), tables["features"])
+    # both tables come from the same few columns, so the export is reduced to current incidents once
+    current = materialize(base.current(spark, data_dir).select("community", "year", "date", "primary_type"))
+    write_table(year_matrix(area_year_keyed(current)), tables["profiles"])
+    profiles = spark.read.parquet(tables["profiles"])
+    write_feature_table(count_feature_rows(label_panel(current, base.offence_types(spark, data_dir))), tables["features"])
     forecast = forecasting.forecast_next_counts(read_feature_table(spark, tables["features"]))
     forecast = forecast.where(F.col("target_year") == BRIEFED_YEAR + 1).groupBy("area").agg(
         F.sum("prediction").alias(f"forecast_{BRIEFED_YEAR + 1}")

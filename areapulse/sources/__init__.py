@@ -19,7 +19,6 @@ from areapulse.sources.tables import (
     read_table,
     table_path,
 )
-from areapulse.sources.views import sql_over_views
 from areapulse.sources.sinks import (
     read_feature_table,
     write_feature_table,
@@ -46,7 +45,6 @@ __all__ = [
     "read_offence_types",
     "read_offence_types_csv",
     "read_table",
-    "sql_over_views",
     "table_path",
     "write_feature_table",
     "write_forecast_lines",

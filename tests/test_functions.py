@@ -98,12 +98,11 @@ def test_month_start_and_shift(spark):
     assert got == [datetime.date(2012, 1, 1), None, None]
 
 
-def test_preview_and_sort(spark):
-    from areapulse.operators.rankings import preview, sort_panel
+def test_panels_sort_by_number(spark):
+    from areapulse.operators.rankings import sort_panel
 
     df = spark.createDataFrame([(10, 2013, 1), (2, 2013, 1), (3, 2012, 5)], "area int, year int, month int")
     assert [r.area for r in sort_panel(df).collect()] == [3, 2, 10]
-    assert [r.area for r in preview(df, 2, ["area"]).collect()] == [2, 3]
 
 
 def test_correlation_of_a_constant_measure_is_null(spark, scratch):

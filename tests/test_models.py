@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from areapulse.operators.metrics import classification_summary, confusion_counts, regression_error
+from areapulse.operators.metrics import classification_summary, confusion_counts
 from areapulse.operators.models import (
     assign_clusters,
     fit_forest,
@@ -13,7 +13,6 @@ from areapulse.operators.models import (
     fit_least_squares,
     gradient_descent,
     gramian,
-    predict_by_majority,
     renumber,
     with_vector,
 )
@@ -29,7 +28,7 @@ def test_least_squares_recovers_planted_weights(spark):
     fit = fit_least_squares(df, 4)
     assert np.allclose(fit.weights, w, atol=1e-8)
     scored = fit.transform(df)
-    assert regression_error(scored).first()["rmse"] < 1e-8
+    assert max(abs(r.prediction - r.label) for r in scored.collect()) < 1e-7
 
 
 def test_gramian_matches_numpy(spark):
@@ -89,15 +88,3 @@ def test_metrics_match_spark_evaluator(spark):
     assert got["weighted_precision"] == pytest.approx(ev.setMetricName("weightedPrecision").evaluate(scored))
     assert got["error"] == pytest.approx(1 - ev.setMetricName("accuracy").evaluate(scored))
     assert got["micro_recall"] == pytest.approx(1 - got["error"])
-
-
-def test_majority_vote_matches_tree_by_tree_count(spark):
-    rows = [([float(i % 7), float(i % 5), float(i % 3)], float(i % 3)) for i in range(120)]
-    df = with_vector(spark.createDataFrame(rows, "features array<double>, label double"))
-    model = fit_forest(df, trees=3, depth=2)
-    got = [r.prediction for r in predict_by_majority(model, df).orderBy("features").collect()]
-    per_tree = [[r.prediction for r in t.transform(df).orderBy("features").collect()] for t in model.trees]
-    for i, g in enumerate(got):
-        votes = [p[i] for p in per_tree]
-        best = max(range(model.numClasses), key=lambda c: (votes.count(float(c)), -c))
-        assert g == float(best)
