@@ -15,7 +15,8 @@ from areapulse.llm.common import tokenizer_file
 from areapulse.llm.jobs import store_document_tokens
 from areapulse.llm.packing import best_fit, pack_items, token_pieces
 from areapulse.llm.token_counts import PieceCounter, count_tokens
-from areapulse.llm.token_store import build_hash, numbers_of, read_tokens, write_tokens
+from areapulse.llm import token_store
+from areapulse.llm.token_store import Shard, build_hash, numbers_of, read_tokens, shard_bytes, write_tokens
 from areapulse.llm.word_encoding import WordEncoder
 
 PARTITIONS = 20
@@ -142,3 +143,35 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, odd_texts, make_docs,
         start += len(ids)
     empty = write_tokens(no_docs, os.path.join(scratch, "none"), vocabulary(VOCABULARIES[1]), end_id=2)
     assert read_tokens(empty, asked).count() == 0
+
+
+def test_a_lookup_reads_a_small_part_of_a_large_shard():
+    draw = np.random.default_rng(4)
+    hashes, checks = draw.integers(0, 2**63, (2, 5_000)).astype(np.uint64)
+    records = [draw.integers(0, 50_000, n).astype("<u2") for n in draw.integers(0, 900, 5_000)]
+    content, reads = b"".join(shard_bytes(hashes, checks, records, 2)), []
+    shard = Shard(lambda length, at: reads.append(length) or content[at : at + length])
+    found = list(shard.lookup(hashes[77:78], checks[77:78]))
+    assert [(at, start, ids.tolist()) for at, start, ids in found] == [(0, sum(map(len, records[:77])), records[77].tolist())]
+    assert sum(reads) < 0.06 * len(content) and len(reads) == 3
+    assert {at: ids.tolist() for at, _, ids in shard.lookup(hashes, checks)} == dict(enumerate(r.tolist() for r in records))
+    assert len(reads) == 3 + -(-len(records) // token_store.RECORDS_PER_BATCH)  # neighbours are read together
+    assert list(shard.lookup(hashes[:9], checks[1:10])) == []
+
+
+def test_keys_with_the_same_hash_are_told_apart():
+    hashes, checks = np.array([5, 5, 5, 9], np.uint64), np.array([1, 1, 2, 2**64 - 1], np.uint64)
+    records = [np.array([i], "<u2") for i in range(4)]
+    content = b"".join(shard_bytes(hashes, checks, records, 2))
+    shard = Shard(lambda length, at: content[at : at + length])
+    found = sorted((at, ids.tolist()) for at, _, ids in shard.lookup(hashes[1:], checks[1:]))
+    assert found == [(0, [0]), (0, [1]), (1, [2]), (2, [3])]
+
+
+def test_shards_follow_the_size_of_the_texts(spark, make_docs, scratch, monkeypatch):
+    monkeypatch.setattr(token_store, "SHARD_BYTES", 2_000)
+    docs = make_docs(["some words " * 10] * 200)
+    store = write_tokens(docs, os.path.join(scratch, "tokens"), vocabulary(VOCABULARIES[1]), end_id=2)
+    assert 9 <= len(store.shards) <= 12
+    rows = sorted(read_tokens(store, docs.where("doc_id % 7 = 0")).collect())
+    assert [(r["doc_id"], r["start"]) for r in rows] == [(i, 21 * i) for i in range(0, 200, 7)]
