@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from areapulse.llm.sharding import rendezvous_shard, with_slots
 from areapulse.llm.simhash import near_duplicate_groups
 from areapulse.llm.token_counts import count_tokens
 from areapulse.llm.token_store import read_tokens, write_tokens
-from areapulse.llm.url_filter import judge_urls, pattern_rule, site_rule
+from areapulse.llm.url_filter import judge_urls, read_filter_list, site_rule
 from areapulse.llm.whitening import whiten
 from areapulse.session import state_dir
 
@@ -33,14 +35,12 @@ LICENSE_GRANTS = {"under the mit license": "mit", "apache license version 2": "a
 COMPONENTS = 4
 #: One row in so many is an anchor that hard negatives are mined for.
 ANCHOR_EVERY = 50
-URL_RULES = [
+SITE_RULES = [
     site_rule("org/", "allow"),
     site_rule("example.org/es/", "block"),
     site_rule("example.org/en/1", "block"),
     site_rule("com/fr/", "allow"),
     site_rule("com/de/", "block"),
-    # words that name gambling, adult, drug, spam and advertising hosts
-    *(pattern_rule(f"^{word}^", "block") for word in ("casino", "bets", "adult", "pills", "spam", "ads", "porn", "viagra")),
 ]
 
 
@@ -110,8 +110,9 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the site and pattern rules allow or block the URL of every page."""
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether the site rules, or else the package's filter list, allow or block the URL of every page."""
+    rules = read_filter_list(resources.files(__package__).joinpath("url_rules.txt").read_text())
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), SITE_RULES + rules)
 
 
 def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

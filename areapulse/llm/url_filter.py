@@ -8,6 +8,7 @@ could match, and only their regular expressions run.
 
 from __future__ import annotations
 
+import functools
 import re
 import string
 from collections import defaultdict
@@ -45,13 +46,30 @@ def site_rule(text: str, verdict: str) -> Rule:
 
 
 def pattern_rule(text: str, verdict: str) -> Rule:
-    """A rule that matches anywhere: ``*`` stands for any characters, ``^`` for a separator or an end."""
+    """A rule that matches anywhere: ``*`` stands for any characters, ``^`` for a separator or an end.
+
+    ``||`` in front ties it to the start of the host or of a parent domain, ``|`` to
+    the start of the host, and ``|`` at the end to the end of the path.
+    """
+    front, body, bar = re.fullmatch(r"(\|{0,2})(.*?)(\|?)", text, re.DOTALL).groups()
+    regex, start = {"||": (r"(?:[^/]*\.)?", "^"), "|": ("", "^"), "": ("(?s:.*?)", "*")}[front]
     translated = {"*": ".*", "^": r"(?:\A|\Z|[^A-Za-z0-9])"}
-    regex = "(?s:.*?)" + "".join(translated.get(c) or re.escape(c) for c in text)
-    tokens = re.findall(r"(?<![A-Za-z0-9*])" + TOKEN + r"(?![A-Za-z0-9*])", f"*{text}*")
+    regex += "".join(translated.get(c) or re.escape(c) for c in body) + (r"\Z" if bar else "")
+    tokens = re.findall(r"(?<![A-Za-z0-9*])" + TOKEN + r"(?![A-Za-z0-9*])", start + body + ("^" if bar else "*"))
     return Rule(text, regex, verdict, tuple(tokens), False)
 
 
+def read_filter_list(text: str) -> list[Rule]:
+    """Pattern rules from a filter list: one a line, which blocks, or allows after ``@@``.
+
+    Comments (``!``), headers (``[``) and rules that need the page around a link, with ``$``
+    options or ``##`` selectors, are left out.
+    """
+    lines = (line.strip() for line in text.splitlines())
+    kept = [line for line in lines if line and line[0] not in "![" and not re.search(r"\$|#[@?]?#", line)]
+    return [pattern_rule(line.removeprefix("@@"), "allow" if line.startswith("@@") else "block") for line in kept]
+
+
 def host_and_path(url: str | None) -> tuple[str, str]:
     """The host, A-Z lower-cased, and the path of ``url``; both empty without a ``://``."""
     _, mark, rest = (url or "").partition("://")
@@ -66,9 +84,34 @@ def token_counts(urls: DataFrame, url: str, rules: Iterable[Rule]) -> dict[str,
     tokens = sorted({t for rule in rules for t in rule.tokens})
     if not tokens:
         return {}
-    wanted = urls.sparkSession.createDataFrame([(t,) for t in tokens], "token string")
+    wanted = F.broadcast(urls.sparkSession.createDataFrame([(t,) for t in tokens], "token string"))
     found = urls.select(F.explode(F.array_distinct(F.split(url, "[^A-Za-z0-9]+"))).alias("token"))
-    return {r["token"]: r["count"] for r in found.groupBy("token").count().join(wanted, "token").collect()}
+    return {r["token"]: r["count"] for r in found.join(wanted, "token").groupBy("token").count().collect()}
+
+
+class RuleIndex:
+    """Rules, each filed under the token that is rarest by ``counts``; one without a token is tried on every URL."""
+
+    def __init__(self, rules: list[Rule], counts: dict[str, int]):
+        self.rules = rules
+        self._filed: dict[str | None, list[int]] = defaultdict(list)
+        for i, rule in enumerate(rules):
+            self._filed[min(rule.tokens, key=lambda t: counts.get(t, 0), default=None)].append(i)
+
+    def candidates(self, where: str) -> set[int]:
+        """The rules whose token is in a host and path."""
+        return {i for token in {None, *re.findall(TOKEN, where)} for i in self._filed.get(token, ())}
+
+    def best(self, where: str) -> Rule | None:
+        """The rule that decides on a host and path."""
+        fitting = [self.rules[i] for i in self.candidates(where) if _compiled(self.rules[i].regex).match(where)]
+        return min(fitting, key=lambda rule: (not rule.is_site, -len(rule.text), rule.text), default=None)
+
+
+@functools.lru_cache(100_000)
+def _compiled(regex: str) -> re.Pattern[str]:
+    """A rule's expression, compiled when a URL first needs it."""
+    return re.compile(regex)
 
 
 def judge_urls(
@@ -82,29 +125,20 @@ def judge_urls(
     verdict is ``default``, which also holds for null URLs and those without a
     ``://``.  Rows with equal keys or URLs are each judged.
     """
-    counts = token_counts(pages, url, rules)
-    index: dict[str | None, list[int]] = defaultdict(list)
-    for i, rule in enumerate(rules):  # a rule without a token is tried on every URL
-        index[min(rule.tokens, key=lambda t: counts.get(t, 0), default=None)].append(i)
-    shared = pages.sparkSession.sparkContext.broadcast((rules, dict(index)))
+    shared = pages.sparkSession.sparkContext.broadcast(RuleIndex(rules, token_counts(pages, url, rules)))
     schema = StructType(
         [pages.schema[key], *(StructField(c, StringType()) for c in ("host", "path", "rule", "verdict", "pattern"))]
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules, index = shared.value
-        matches = [re.compile(rule.regex).match for rule in rules]
+        index = shared.value
 
         def verdict(address: str | None) -> tuple[str | None, ...]:
             host, path = host_and_path(address)
-            where = host + path
-            candidates = {i for token in {None, *re.findall(TOKEN, where)} for i in index.get(token, ())}
-            fitting = [rules[i] for i in candidates if matches[i](where)]
-            if not fitting:
+            rule = index.best(host + path)
+            if rule is None:
                 return host, path, None, default, None
-            best = min(fitting, key=lambda rule: (not rule.is_site, -len(rule.text), rule.text))
-            names = (best.text, None) if best.is_site else (None, best.text)
-            return host, path, names[0], best.verdict, names[1]
+            return host, path, *((rule.text, rule.verdict, None) if rule.is_site else (None, rule.verdict, rule.text))
 
         for batch in batches:
             judged = zip(*map(verdict, batch.column(1).to_pylist()))

@@ -11,7 +11,7 @@ from areapulse.llm.decontamination import _item_blocks, drop_contaminated, find_
 from areapulse.llm.language import UNKNOWN, identify_languages, learn_languages
 from areapulse.llm.quality_classifier import learn_quality, score_quality
 from areapulse.llm.quality_rules import SYMBOLS, Rule, passes, text_measures
-from areapulse.llm.url_filter import host_and_path, judge_urls, pattern_rule, site_rule
+from areapulse.llm.url_filter import RuleIndex, host_and_path, judge_urls, pattern_rule, read_filter_list, site_rule
 
 SYLLABLES = {"aa": ["ka", "ro", "mi", "tu", "ne"], "bb": ["sch", "ung", "ver", "ein", "keit"]}
 
@@ -164,3 +164,46 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert {r["verdict"] for r in judge_urls(pages, [], default="block").collect()} == {"block"}
     assert host_and_path("a://É.B?x") == ("É.b", "")
+
+
+def test_filter_lists():
+    rules = read_filter_list("""[Filter list]
+        ! comment
+        ||shop.example^
+        @@||shop.example/help^
+        |m.
+        .gif|
+        ads*.js
+        ||x.example^$third-party
+        example.com##.banner
+    """)
+    assert [(r.text, r.verdict) for r in rules] == [
+        ("||shop.example^", "block"), ("||shop.example/help^", "allow"), ("|m.", "block"), (".gif|", "block"), ("ads*.js", "block")]
+    index = RuleIndex(rules, {})
+    fits = lambda where: getattr(index.best(where), "text", None)
+    assert fits("shop.example/a") == fits("www.shop.example") == "||shop.example^"
+    assert fits("shop.example/help/1") == "||shop.example/help^" and fits("workshop.example") is None and fits("shop.examples") is None
+    assert fits("m.x/") == "|m." and fits("www.m.x/") is None
+    assert fits("x/a.gif") == ".gif|" and fits("x/a.gif/b") is None and fits("x/ads/1.js") == "ads*.js"
+
+
+def test_few_of_many_rules_run_and_none_is_missed():
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdef", k=draw.randint(1, 3))) for _ in range(300)]
+    word = lambda: draw.choice(words)
+    forms = [lambda: f"^{word()}^", lambda: f"||{word()}.{word()}^", lambda: f"/{word()}/*{word()}", lambda: f".{word()}|",
+             lambda: f"^{word()}-{word()}^", lambda: f"|{word()}.{word()}/{word()}"]
+    rules = [pattern_rule(draw.choice(forms)(), draw.choice(["allow", "block"])) for _ in range(4_000)]
+    rules += [site_rule(f"{word()}.{word()}/{word()}", "block") for _ in range(1_000)]
+    places = [f"{word()}.{word()}.{word()}/{word()}/{word()}-{word()}.{word()}" for _ in range(300)]
+    counts = Counter(token for place in places for token in set(re.findall("[a-z]+", place)))
+    index, tried, decided = RuleIndex(rules, counts), 0, 0
+    matches = [re.compile(r.regex).match for r in rules]
+    for place in places:
+        fitting = [r for r, match in zip(rules, matches) if match(place)]
+        want = min(fitting, key=lambda r: (not r.is_site, -len(r.text), r.text), default=None)
+        found = index.best(place)
+        assert (found and found.text) == (want and want.text)
+        tried += len(index.candidates(place))
+        decided += want is not None
+    assert decided > 100 and tried < 0.15 * len(rules) * len(places)
