@@ -10,6 +10,7 @@ get the language whose prototype has the largest cosine with their profile.
 from __future__ import annotations
 
 import functools
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -34,6 +35,8 @@ SHARPNESS = 20.0
 #: Text whose n-grams are counted at once, and n-grams whose vectors are held at once.
 SLICE_BYTES = 500_000
 NGRAMS_AT_ONCE = 2_048
+#: As much of a long text as is taken at once, up to a break if there is one.
+PART = re.compile(rf".{{1,{SLICE_BYTES}}}(?=[\W\d_]|\Z)|.{{1,{SLICE_BYTES}}}", re.DOTALL)
 
 
 class Prototypes(NamedTuple):
@@ -52,8 +55,17 @@ def letter_vector(code: int) -> np.ndarray:
 def profiles(texts: list[str | None]) -> np.ndarray:
     """The sum of each text's n-gram vectors, one row per text; all zero for a text without a letter.
 
-    Texts are lower-cased, and every run of characters other than letters is one break.
+    Texts are lower-cased, and every run of characters other than letters is one
+    break.  A very long text is summed up in parts that end at breaks, without the
+    n-grams across them.
     """
+    if max((len(t) for t in texts if t), default=0) <= SLICE_BYTES:
+        return _profiles(texts)
+    parts = (PART.findall(t) if t and len(t) > SLICE_BYTES else [t] for t in texts)
+    return np.concatenate([sum(_profiles([part]) for part in own) for own in parts])
+
+
+def _profiles(texts: list[str | None]) -> np.ndarray:
     lowered = [f" {(t or '').lower()} " for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), "<u4")
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])

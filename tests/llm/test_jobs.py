@@ -123,6 +123,12 @@ def test_profiles_are_sums_of_bound_letters():
     assert want.shape == (DIMENSIONS,) and (profiles(["x", text, None])[1] == want).all()
 
 
+def test_long_texts_are_profiled_in_parts():
+    words = "der kleine Fluss, the river " * 60_000
+    short, long, joined = (v / np.linalg.norm(v) for v in profiles([words[:2_800], words, words.replace(" ", "").replace(",", "")]))
+    assert short @ long > 0.9999 and 0 < joined @ long < 0.999
+
+
 def test_languages(spark, odd_dir, texts):
     known = {r.doc_id: r.lang for r in jobs.documents(spark, odd_dir).collect()}
     rows = by_id(jobs.identify_document_languages(spark, odd_dir).collect())
