@@ -7,11 +7,11 @@ import os
 
 import duckdb
 
-from areapulse.plans import classification, clustering, features, forecasting, incidents, monitoring, reports, sketches
+from areapulse.plans import classification, clustering, features, forecasting, incidents, monitoring, repairs, reports, sketches
 from areapulse.streaming import jobs as streaming
 
 TABLES = ["incidents", "incident_updates", "offence_types", "census_areas", "health_areas"]
-PLAN_MODULES = [incidents, reports, monitoring, features, forecasting, classification, clustering, sketches, streaming]
+PLAN_MODULES = [incidents, repairs, reports, monitoring, features, forecasting, classification, clustering, sketches, streaming]
 
 
 def job(name: str):
