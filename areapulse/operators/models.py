@@ -152,9 +152,12 @@ def gradient_descent(
 
 @dataclass
 class Clustering:
-    """A k-means fit: the model, its cost and the centres in their new numbering."""
+    """A k-means fit: the model, its cost and the centres in their new numbering.
 
-    model: KMeansModel
+    Without a model, all points are equal and form one cluster.
+    """
+
+    model: KMeansModel | None
     cost: float
     order: list[int]
 
@@ -172,7 +175,8 @@ def fit_kmeans_best_of(
     ``point_col`` is an array<double> column.  Identical points are merged
     into one weighted point first: the weighted cost equals the cost over
     all points, and random starts are then drawn among distinct points, so a
-    run does not lose a centre because it drew the same point twice.
+    run does not lose a centre because it drew the same point twice.  With
+    fewer distinct points than ``k``, each is a cluster of its own.
     Clusters are renumbered 0, 1, ... by sorting the centres with
     ``order_key`` (default: the centre as a list).
     """
@@ -187,6 +191,9 @@ def fit_kmeans_best_of(
         return model.summary.trainingCost, seed, model
 
     try:
+        k = min(k, weighted.count())
+        if k < 2:
+            return Clustering(model=None, cost=0.0, order=[0])
         # The runs are independent Spark jobs; submitting them together lets the
         # scheduler overlap their many short stages.
         with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
@@ -207,6 +214,8 @@ def assign_clusters(clustering: Clustering, points: DataFrame, point_col: str =
     The caller renumbers with :func:`renumber`, counting only non-empty
     clusters.
     """
+    if clustering.model is None:
+        return points.withColumn("_raw_cluster", F.lit(0))
     vectors = with_vector(points, point_col, "_point_vector")
     model = clustering.model.copy().setFeaturesCol("_point_vector").setPredictionCol("_raw_cluster")
     return model.transform(vectors).drop("_point_vector")

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from areapulse.plans import classification, clustering, features, forecasting
+from areapulse.plans import briefing, classification, clustering, features, forecasting
+from rows import incident, incidents_df
 
 
 def _collect(df):
@@ -133,6 +134,25 @@ def test_residuals_and_cost(spark, sf_dir):
     assert cost.sum_squared == pytest.approx(sum(r.distance ** 2 for r in res))
 
 
+@pytest.fixture(scope="module")
+def steady_areas(spark, sf_dir, tmp_path_factory):
+    """Made-up incidents where areas 1 and 2 are above the mean in every year, and 3 to 5 in none."""
+    folder = str(tmp_path_factory.mktemp("steady"))
+    each = [(a, y) for a in range(1, 6) for y in range(2001, 2017) for _ in range(3 if a < 3 else 1)]
+    rows = [incident(i, community=str(a), year=str(y), date=f"01/05/{y} 10:00:00 AM") for i, (a, y) in enumerate(each)]
+    incidents_df(spark, rows).write.parquet(f"{folder}/incidents.parquet")
+    for name in ("offence_types", "census_areas", "health_areas"):
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_briefing_of_areas_with_two_histories(spark, steady_areas):
+    rows = _collect(briefing.area_briefing(spark, steady_areas))
+    found = {r.area: (r.incidents_2015, r.above_mean_years, r.history_cluster) for r in rows}
+    assert found == {1: (3, 15, 1), 2: (3, 15, 1), 3: (1, 0, 0), 4: (1, 0, 0), 5: (1, 0, 0)}
+    assert all(r.forecast_2016 is not None for r in rows)
+
+
 def test_measure_clusters_share_identical_flags(spark, sf_dir):
     clusters = {r.area: r.cluster for r in _collect(clustering.cluster_areas_by_measures(spark, sf_dir))}
     flags = {r.area: tuple(r.flags) for r in _collect(clustering.area_measure_flags(spark, sf_dir))}

@@ -75,6 +75,14 @@ def test_kmeans_recovers_groups_and_numbers_by_centre(spark):
     assert {out[100 + i] for i in range(10)} == {2}
 
 
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_fewer_distinct_points_than_clusters(spark, kinds):
+    df = spark.createDataFrame([(i, [float(i % kinds), 0.0]) for i in range(9)], "id int, point array<double>")
+    fit = fit_kmeans_best_of(df, k=3, max_iter=20, seeds=list(range(1, 11)))
+    assert fit.cost == 0
+    assert {r["id"]: r["cluster"] for r in renumber(assign_clusters(fit, df), fit).collect()} == {i: i % kinds for i in range(9)}
+
+
 def test_metrics_match_spark_evaluator(spark):
     rows = [(0, 0), (0, 0), (0, 1), (1, 1), (1, 2), (2, 2), (2, 2), (2, 0), (1, 1), (0, 3)]
     df = spark.createDataFrame(rows, "label int, prediction int")
