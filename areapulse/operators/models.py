@@ -82,12 +82,21 @@ def fit_forest(
     seed: int = MODEL_SEED,
     label: str = "label",
 ):
-    """Gini random forest classifier with a fixed seed."""
+    """Gini random forest classifier with a fixed seed.
+
+    Labels are numbers from 0 up.  Their count is named in the column's
+    metadata, since Spark infers no more than 100 classes by itself.
+    """
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=bins,
         impurity="gini", featureSubsetStrategy="auto", seed=seed,
     )
-    return _fit(rf, train.withColumn(label, F.col(label).cast("double")))
+    train = train.withColumn(label, F.col(label).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classes = int(train.agg(F.max(label)).first()[0] or 0) + 1
+        return rf.fit(train.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": classes}}))
+    finally:
+        train.unpersist()
 
 
 def fit_boosted_regressor(

@@ -134,6 +134,21 @@ def test_residuals_and_cost(spark, sf_dir):
     assert cost.sum_squared == pytest.approx(sum(r.distance ** 2 for r in res))
 
 
+@pytest.fixture(scope="module")
+def many_categories(spark, tmp_path_factory):
+    """Made-up incidents of 130 offence categories."""
+    folder = str(tmp_path_factory.mktemp("categories"))
+    rows = [incident(i, primary_type=f"OFFENCE {i % 130:03d}", beat=f"{i % 130:04d}") for i in range(1_300)]
+    incidents_df(spark, rows).write.parquet(f"{folder}/incidents.parquet")
+    return folder
+
+
+def test_report_on_more_than_a_hundred_categories(spark, many_categories):
+    rows = _collect(classification.category_classifier_report(spark, many_categories))
+    assert {(r.label, r.category) for r in rows} == {(i + 1, f"OFFENCE {i:03d}") for i in range(130)}
+    assert sum(r.test_rows for r in rows) == sum(r.predicted for r in rows) > 0
+
+
 @pytest.fixture(scope="module")
 def steady_areas(spark, sf_dir, tmp_path_factory):
     """Made-up incidents where areas 1 and 2 are above the mean in every year, and 3 to 5 in none."""
