@@ -149,6 +149,11 @@ def test_report_on_more_than_a_hundred_categories(spark, many_categories):
     assert sum(r.test_rows for r in rows) == sum(r.predicted for r in rows) > 0
 
 
+def test_incidents_of_more_than_a_hundred_categories(spark, many_categories):
+    rows = _collect(classification.classify_incidents(spark, many_categories))
+    assert max(r.label for r in rows) == 130 and all(r.label == r.incident_id % 130 + 1 for r in rows)
+
+
 @pytest.fixture(scope="module")
 def steady_areas(spark, sf_dir, tmp_path_factory):
     """Made-up incidents where areas 1 and 2 are above the mean in every year, and 3 to 5 in none."""
