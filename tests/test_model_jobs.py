@@ -178,6 +178,10 @@ def test_two_histories_are_two_clusters(spark, steady_areas):
     assert {tuple(r) for r in rows} == {(1, 15, 1), (2, 15, 1), (3, 0, 0), (4, 0, 0), (5, 0, 0)}
 
 
+def test_cost_of_two_histories(spark, steady_areas):
+    assert tuple(clustering.history_cluster_cost(spark, steady_areas).first()) == (2, 0.0, 0.0)
+
+
 def test_measure_clusters_share_identical_flags(spark, sf_dir):
     clusters = {r.area: r.cluster for r in _collect(clustering.cluster_areas_by_measures(spark, sf_dir))}
     flags = {r.area: tuple(r.flags) for r in _collect(clustering.area_measure_flags(spark, sf_dir))}
