@@ -182,6 +182,11 @@ def test_cost_of_two_histories(spark, steady_areas):
     assert tuple(clustering.history_cluster_cost(spark, steady_areas).first()) == (2, 0.0, 0.0)
 
 
+def test_residuals_of_two_histories(spark, steady_areas):
+    rows = _collect(clustering.history_cluster_residuals(spark, steady_areas))
+    assert {tuple(r) for r in rows} == {(1, 1, 0.0), (2, 1, 0.0), (3, 0, 0.0), (4, 0, 0.0), (5, 0, 0.0)}
+
+
 def test_measure_clusters_share_identical_flags(spark, sf_dir):
     clusters = {r.area: r.cluster for r in _collect(clustering.cluster_areas_by_measures(spark, sf_dir))}
     flags = {r.area: tuple(r.flags) for r in _collect(clustering.area_measure_flags(spark, sf_dir))}
