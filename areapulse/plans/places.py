@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 from areapulse.functions import parse_incident_time, trimmed_double, trimmed_int
 from areapulse.operators.components import connected_components
 from areapulse.operators.models import gramian
+from areapulse.operators.nearby import NEAR_FEET, count_earlier, distinct_events, placed_incidents
 from areapulse.operators.profiles import PROFILE_YEARS
 from areapulse.plans import base
-from areapulse.plans.monitoring import NEAR_FEET, NEAR_SECONDS
 from areapulse.session import materialize, share_package
 
 CELL_FEET = 1_000
@@ -135,41 +134,14 @@ def area_count_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earlier_nearby(rows: DataFrame) -> DataFrame:
-    """(primary_type, x, y, n, k): incidents by how many of their type came within 500 feet and 14 days before them.
+    """(primary_type, x, y, k, n, first, last): incidents by how many of their type came within 500 feet and 14 days before them.
 
     ``rows`` has ``primary_type``, ``x``, ``y`` and the time ``t`` in seconds, and
-    ``n`` counts the incidents that are equal in all columns of the result.  Places are compared once
-    for each fortnight, and every incident then counts what its own and the
-    near places have seen up to its time.  So a place with very many incidents is
-    neither paired with itself nor sorted as a whole.
+    ``n`` counts the incidents that are equal in type, place and ``k``; ``first``
+    and ``last`` are their times.
     """
-    place = ["primary_type", "x", "y", "fortnight"]
-    events = rows.withColumn("fortnight", F.floor(F.col("t") / NEAR_SECONDS)).groupBy(*place, "t").agg(F.count(F.lit(1)).alias("n"))
-    events = materialize(events)
-    cell = [F.floor(F.col(c) / NEAR_FEET).alias(f"c{c}") for c in "xy"]
-    sources = events.select(*place).distinct().select(*place, *cell)
-    steps = F.array(*(F.struct(*(F.lit(v).alias(c) for v, c in zip(step, "xyf"))) for step in product((-1, 0, 1), (-1, 0, 1), (-1, 0))))
-    seekers = sources.select(
-        *(F.col(c).alias(f"{c}_") for c in place), "cx", "cy", F.explode(steps).alias("step")
-    ).select(
-        *(f"{c}_" for c in place), F.col("primary_type_").alias("primary_type"),
-        (F.col("cx") + F.col("step.x")).alias("cx"), (F.col("cy") + F.col("step.y")).alias("cy"),
-        (F.col("fortnight_") + F.col("step.f")).alias("fortnight"),
-    )
-    dx, dy = F.col("x") - F.col("x_"), F.col("y") - F.col("y_")
-    near = seekers.join(sources, ["primary_type", "cx", "cy", "fortnight"]).where(dx * dx + dy * dy <= NEAR_FEET**2)
-    seeking = events.select(*(F.col(c).alias(f"{c}_") for c in place), "t")
-    asked = near.select(*(f"{c}_" for c in place), *place).join(seeking, [f"{c}_" for c in place])
-    # what a place has seen and who asks for it, in one order of time
-    both = events.select(*place, "t", "n", *(F.lit(None).cast(events.schema[c].dataType).alias(f"{c}_") for c in ("x", "y"))).unionByName(
-        asked.select(*place, "t", F.lit(0).alias("n"), "x_", "y_")
-    )
-    in_order = Window.partitionBy(*place).orderBy("t")
-    seen = [F.coalesce(F.sum("n").over(in_order.rangeBetween(Window.unboundedPreceding, -d)), F.lit(0)) for d in (1, NEAR_SECONDS + 1)]
-    answers = both.withColumn("k", seen[0] - seen[1]).where("x_ is not null")
-    earlier = answers.groupBy("primary_type", F.col("x_").alias("x"), F.col("y_").alias("y"), "t").agg(F.sum("k").alias("k"))
-    counted = events.join(earlier, ["primary_type", "x", "y", "t"])
-    return counted.groupBy("primary_type", "x", "y", "k").agg(F.sum("n").alias("n"))
+    counted = count_earlier(distinct_events(rows).withColumn("asks", F.lit(True)))
+    return counted.groupBy("primary_type", "x", "y", "k").agg(F.sum("n").alias("n"), F.min("t").alias("first"), F.max("t").alias("last"))
 
 
 def triggered_shares(rows: DataFrame) -> DataFrame:
@@ -182,9 +154,11 @@ def triggered_shares(rows: DataFrame) -> DataFrame:
     counts find to within 0.0005.
     """
     square = [F.floor(F.col(c) / CELL_FEET).alias(f"s{c}") for c in "xy"]
-    usual = rows.groupBy("primary_type", *square).agg(F.count(F.lit(1)).alias("m"))
-    spans = rows.groupBy("primary_type").agg(((F.max("t") - F.min("t")) / 86_400).alias("days"))
-    counts = earlier_nearby(rows).groupBy("primary_type", *square, "k").agg(F.sum("n").alias("n"))
+    counts = materialize(earlier_nearby(rows).groupBy("primary_type", *square, "k").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")
+    ))
+    usual = counts.groupBy("primary_type", "sx", "sy").agg(F.sum("n").alias("m"))
+    spans = counts.groupBy("primary_type").agg(((F.max("last") - F.min("first")) / 86_400).alias("days"))
     # how much higher the triggered rate is than the usual one
     triggered = F.col("k") / (14 * np.pi * NEAR_FEET**2)
     background = F.col("m") / (CELL_FEET**2 * F.greatest("days", F.lit(1.0)))
@@ -209,11 +183,7 @@ def triggered_shares(rows: DataFrame) -> DataFrame:
 
 def repeat_triggering_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`triggered_shares` of the current incidents with a time and a place."""
-    second = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), parse_incident_time("date"))
-    rows = base.current(spark, data_dir).select(
-        "primary_type", trimmed_double("x_coordinate").alias("x"), trimmed_double("y_coordinate").alias("y"), second.alias("t")
-    )
-    return triggered_shares(rows.where("t is not null and abs(x) < 1e15 and abs(y) < 1e15"))
+    return triggered_shares(placed_incidents(base.incidents(spark, data_dir)))
 
 
 # Sequences ---------------------------------------------------------------------------

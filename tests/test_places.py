@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from areapulse.operators import nearby
 from areapulse.operators.components import connected_components
 from areapulse.plans import places
 from rows import incident, incidents_df
@@ -117,6 +118,33 @@ def test_every_earlier_incident_nearby_counts(crowd):
     assert {tuple(r)[:4]: r["n"] for r in places.earlier_nearby(table).collect()} == want
 
 
+def test_earlier_incidents_count_across_the_parts_of_the_map(spark):
+    draw = random.Random(5)
+    side, stretch = nearby.SQUARE_FEET * nearby.SQUARES, nearby.FORTNIGHTS * nearby.NEAR_SECONDS
+    near = lambda edge: float(edge * side + draw.randrange(-600, 600, 50))
+    rows = [("a", near(draw.choice([-1, 0, 2])), near(draw.choice([0, 1])), draw.choice([0, 1, 5]) * stretch + draw.randrange(-15, 15) * DAY) for _ in range(900)]
+    want = {}
+    for (kind, x, y, _), k in zip(rows, earlier_by_hand(rows)):
+        want[kind, x, y, k] = want.get((kind, x, y, k), 0) + 1
+    found = places.earlier_nearby(spark.createDataFrame(rows, "primary_type string, x double, y double, t long")).collect()
+    assert {tuple(r)[:4]: r["n"] for r in found} == want and max(k for *_, k in want) > 2
+
+
+def test_few_pairs_at_once_count_the_same(monkeypatch):
+    draw = np.random.default_rng(2)
+    x, y, t = draw.integers(0, 9, 80) * 100.0, draw.integers(0, 9, 80) * 100.0, draw.integers(0, 14, 80) * DAY
+    asking = np.arange(3, 80)
+    monkeypatch.setattr(nearby, "PAIRS_AT_ONCE", 7)
+    found = nearby.earlier_counts(np.zeros(80, int), x, y, t, np.ones(80, int), [-5, 0, 5], asking)
+    assert found.tolist() == earlier_by_hand([("a", *r) for r in zip(x, y, t)])[3:]
+
+
+def test_no_pairs_of_places_are_moved(crowd, capsys):
+    places.earlier_nearby(crowd[1]).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Join" not in plan
+
+
 def test_shares_are_the_most_likely_ones(crowd):
     rows, table = crowd
     found = {r.primary_type: r for r in places.triggered_shares(table).collect()}
