@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areapulse.functions import blank, parse_incident_time, trimmed_double, trimmed_int
+from areapulse.functions import blank, trimmed_int
+from areapulse.operators.nearby import NEAR_SECONDS, count_earlier, distinct_events, placed_incidents
 from areapulse.operators.panel import PANEL_KEYS, keyed_incidents
 from areapulse.plans import base
 
@@ -16,9 +17,7 @@ LEAST_HISTORY = 5
 DEVIATIONS = 3
 # A beat's usual areas hold at least one in this many of its incidents.
 USUAL_ONE_IN = 50
-NEAR_FEET = 500
-NEAR_SECONDS = 14 * 86_400
-# Any two points of a square cell with this side are nearer than NEAR_FEET.
+# Any two points of a square cell with this side are nearer than 500 feet.
 CELL_FEET = 353
 
 
@@ -78,47 +77,17 @@ def beat_area_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many incidents follow another within 500 feet and 14 days.
 
-    An incident that follows one in its own small grid cell needs no distance.
-    Of the others a cell has at most one per category and fortnight, and only
-    those are compared with the incidents of the cells around them, so a busy
-    place costs no more than its number of incidents.
+    An incident that isn't the first of its small grid cell and fortnight follows
+    that one, and needs no distance.  Only the others are compared with the
+    incidents around them, so a busy place costs no more than its number of
+    incidents.
     """
-    second = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), parse_incident_time("date"))
-    x, y = trimmed_double("x_coordinate"), trimmed_double("y_coordinate")
-    rows = base.current(spark, data_dir).select(
-        "incident_id", "primary_type", second.alias("t"), x.alias("x"), y.alias("y"),
-        F.floor(x / CELL_FEET).alias("cx"), F.floor(y / CELL_FEET).alias("cy"),
-    ).where("t is not null and x is not null and y is not null and abs(x) < 1e15 and abs(y) < 1e15")
-    rows = rows.withColumn("fortnight", F.floor(F.col("t") / NEAR_SECONDS))
-    # What an incident follows in its cell lies in its own fortnight or the one before, so the first
-    # time of the one and the last of the other decide, and no task has to sort a busy cell.
-    spans = rows.groupBy("primary_type", "cx", "cy", "fortnight").agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    earlier = Window.partitionBy("primary_type", "cx", "cy").orderBy("fortnight").rangeBetween(-1, -1)
-    spans = spans.withColumn("before", F.max("last").over(earlier)).drop("last")
-    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in ("primary_type", "cx", "cy", "fortnight")]
-    follows = (F.col("t") > F.col("first")) | F.coalesce(F.col("t") - F.col("before") <= NEAR_SECONDS, F.lit(False))
-    marked = rows.alias("r").join(spans.alias("s"), same).select("r.*", follows.alias("follows"))
-
-    cells = -(-NEAR_FEET // CELL_FEET)
-    reach = range(-cells, cells + 1)
-    around = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in reach for j in reach)))
-    open_ends = marked.where(~F.col("follows")).select(
-        "incident_id", "primary_type", F.col("t").alias("t2"), F.col("x").alias("x2"), F.col("y").alias("y2"),
-        "cx", "cy", around.alias("near"), "fortnight",
-    ).select(
-        "incident_id", "primary_type", "t2", "x2", "y2",
-        (F.col("cx") + F.col("near.i")).alias("cx"), (F.col("cy") + F.col("near.j")).alias("cy"),
-        F.explode(F.array(F.col("fortnight"), F.col("fortnight") - 1)).alias("fortnight"),
+    events = distinct_events(placed_incidents(base.incidents(spark, data_dir))).select(
+        "*", *(F.floor(F.col(c) / CELL_FEET).alias(f"c{c}") for c in "xy"), F.floor(F.col("t") / NEAR_SECONDS).alias("fortnight")
     )
-    others = rows.select("primary_type", "t", "x", "y", "cx", "cy", "fortnight")
-    dx, dy = F.col("x") - F.col("x2"), F.col("y") - F.col("y2")
-    near = (dx * dx + dy * dy <= NEAR_FEET**2) & (F.col("t2") - F.col("t")).between(1, NEAR_SECONDS)
-    keys = ["primary_type", "cx", "cy", "fortnight"]
-    found = open_ends.alias("a").join(
-        others.alias("b"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [near], "left_semi"
-    ).select("incident_id").distinct()
-    counted = marked.join(found.withColumn("found", F.lit(True)), "incident_id", "left")
-    repeats = F.count_if(F.col("follows") | F.coalesce("found", F.lit(False)))
+    first = F.min("t").over(Window.partitionBy("primary_type", "cx", "cy", "fortnight"))
+    counted = count_earlier(events.withColumn("asks", F.col("t") == first))
+    repeats = F.sum(F.when(~F.col("asks") | (F.col("k") > 0), F.col("n")).otherwise(0))
     return counted.groupBy("primary_type").agg(
-        F.count(F.lit(1)).alias("incidents"), repeats.alias("near_repeats")
+        F.sum("n").alias("incidents"), repeats.alias("near_repeats")
     ).withColumn("share", F.col("near_repeats") / F.col("incidents"))

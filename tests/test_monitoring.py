@@ -74,6 +74,12 @@ def test_busy_cells_are_not_sorted_as_a_whole(spark, export, capsys):
     assert windows and all("fortnight" in line for line in windows)
 
 
+def test_near_repeats_move_no_pairs_of_incidents(spark, export, capsys):
+    monitoring.near_repeat_rates(spark, export([incident(1, x_coordinate="1000", y_coordinate="1000")])).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan and "Generate explode(array" not in plan
+
+
 def test_version_periods(spark):
     def version(day, **fields):
         return incident(1, updated_on=f"01/{day:02d}/2013 10:00:00 AM", **fields)
