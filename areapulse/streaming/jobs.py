Pick the newest incident versions once per ingest

Symptom: stream_ingest_incidents shuffled 542 MB for 0.10 GB of input.
Evidence: each micro-batch moved all 22 columns (353 MB) to drop old versions before it was stored, and reading the tables moved the stored rows again (189 MB) to pick the newest versions of all micro-batches.
Fix: micro-batches are stored as they come, and only the tables pick the newest versions. The store now keeps repeats and old versions that arrive in one micro-batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1342 -> 767 s, shuffle 5.46 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.67 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 6006 -> 3124 s, shuffle 32.79 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 10.00 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 1310 -> 782 s, shuffle 5.79 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.66 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -53,9 +53,11 @@ def ingest_incidents(
 
     Both tables are derived from each incident's newest raw version, so an
     incident changes sides with it, and an export without rows gives two empty
-    tables.
+    tables.  Micro-batches are stored as they come: the newest versions are only
+    picked from all of them together, which takes one shuffle of the columns that
+    the table needs.
     """
-    rows = stream_to_folders(incident_stream(spark, source, files_per_batch), work_dir, latest_versions)
+    rows = stream_to_folders(incident_stream(spark, source, files_per_batch), work_dir)
     checked = with_failure_reason(latest_versions(rows))
     return IngestedIncidents(typed_incidents(checked), quarantined_incidents(checked))
 

@@ -71,6 +71,16 @@ def test_corrected_incident_leaves_an_emptied_quarantine(spark, feed):
     assert [t.count() for t in jobs.ingest_incidents(spark, source, work)] == [1, 0]
 
 
+def test_ingest_stores_micro_batches_as_they_come(spark, feed):
+    source, work, add = feed
+    newer = incident(1, updated_on="01/07/2013 10:00:00 AM", beat="0112")
+    add([incident(1), incident(1), newer, newer, incident(2, ward=None), incident(None), incident(3, updated_on="?", arrest="?")])
+    found = jobs.ingest_incidents(spark, source, work)
+    assert spark.read.parquet(os.path.join(work, "rows")).count() == 7
+    assert {(r.incident_id, r.beat, r.ward is None) for r in found.typed.collect()} == {(None, 111, False), (1, 112, False), (2, 111, True)}
+    assert [(r.incident_id, r.reason) for r in found.quarantine.collect()] == [(3, "flag")]
+
+
 def test_area_month_counts_match_batch(spark, sf_dir, feed):
     source, work, add = feed
     for rows in _chunks(base.incidents(spark, sf_dir), 3):
