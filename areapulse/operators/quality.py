Profile the export's columns in tasks of their own

Symptom: column_quality_profile spilled when the tasks' memory was short: 2827 MB from memory (203 MB on disk) for 0.10 GB of input with a heap of 1.2 GB for four tasks.
Evidence: every row was unpivoted into 22 cells in the task that read it, so the count before the shuffle held the distinct values of all columns at once, 218 MB in a task.
Fix: the columns are read by tasks of their own, which reads the same bytes, and then counted together as before. Blank values are told apart after counting, so the flag is no part of the key.
Effect: at 1 GB of input CPU 1102 -> 668 s, shuffle 1.12 -> 1.19 GB, spill 0.69 -> 0.00 GB, read 1.00 -> 1.02 GB, longest task 78 -> 7 s, peak JVM execution memory of a task 906 -> 504 MB; at 6 GB of input CPU 5546 -> 2636 s, shuffle 5.94 -> 6.90 GB, spill 4.76 -> 0.00 GB, read 5.98 -> 6.10 GB, longest task 102 -> 8 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 1063 -> 660 s, shuffle 1.12 -> 1.19 GB, spill 0.69 -> 0.00 GB, read 0.99 -> 1.01 GB, longest task 71 -> 10 s, peak JVM execution memory of a task 906 -> 504 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,30 +14,18 @@ from areapulse.functions import text_blank
 def column_profile(df: DataFrame, cols: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
     """Per column: rows, nulls, blanks and exact distinct non-null values.
 
-    The table is unpivoted to (column_name, value) and counted per value first,
-    so Spark combines repeats map-side; a second small aggregate turns the
-    per-value counts into the four measures.  ``numeric`` columns are compared
-    as numbers and are never blank.
+    Each column is read by tasks of its own, so a task that combines repeats before
+    the shuffle holds the values of one column, not those of all.  A second small
+    aggregate turns the per-value counts into the four measures.  ``numeric``
+    columns are compared as numbers and are never blank.
     """
-    numeric = set(numeric)
-    long = df.select(
-        F.explode(
-            F.array(*[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(c).cast("string").alias("value"),
-                    (F.lit(False) if c in numeric else text_blank(c)).alias("is_blank"),
-                )
-                for c in cols
-            ])
-        ).alias("cell")
-    ).select("cell.*")
-    per_value = long.groupBy("column_name", "value", "is_blank").agg(F.count(F.lit(1)).alias("n"))
+    columns = [df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
+    per_value = reduce(DataFrame.unionAll, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    is_blank = ~F.col("column_name").isin(list(numeric)) & text_blank("value")
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull() & F.col("is_blank"), F.col("n"))), F.lit(0))
-        .cast("long").alias("blanks"),
+        F.coalesce(F.sum(F.when(is_blank, F.col("n"))), F.lit(0)).cast("long").alias("blanks"),
         F.count("value").cast("long").alias("distinct_values"),
     )
 

@@ -1,13 +1,15 @@
 """Reporting jobs on small made-up exports with answers written by hand."""
 
 import os
+import re
 
 import pytest
 
 from areapulse.functions import trimmed_double
 from areapulse.operators.models import fit_boosted_regressor, with_vector
+from areapulse.operators.quality import column_profile
 from areapulse.plans import classification, clustering, incidents, reports
-from areapulse.sources import INCIDENT_SCHEMA
+from areapulse.sources import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from rows import incident
 
 
@@ -102,6 +104,18 @@ def test_column_profile_and_repeats(spark, export):
     assert _rows(incidents.export_repeat_summary(spark, folder)) == [(6, 3, 4, 2, 1)]
 
 
+def test_column_profile_of_missing_values_and_no_rows(spark, export):
+    folder = export([incident(None, ward=None, beat="É"), incident(None, ward=None, beat="é"), incident(7, ward=None, beat="é ")])
+    found = {r.column_name: tuple(r)[1:] for r in incidents.column_quality_profile(spark, folder).collect()}
+    assert (found["incident_id"], found["ward"], found["beat"]) == ((3, 2, 0, 1), (3, 3, 0, 0), (3, 0, 0, 3))
+    assert column_profile(spark.createDataFrame([], INCIDENT_SCHEMA), INCIDENT_COLUMNS, numeric=("incident_id",)).collect() == []
+
+
+def test_column_profile_holds_one_column_at_a_time(spark, sf_dir):
+    plan = incidents.column_quality_profile(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(re.findall(r"ReadSchema: struct<(\w+):\w+>", plan)) == sorted(INCIDENT_COLUMNS)
+
+
 def test_repeats_are_combined_before_the_shuffle(spark, sf_dir):
     plan = incidents.export_repeat_summary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan.split("Exchange")[-1]  # below the first shuffle
