@@ -225,24 +225,31 @@ def match_corrections(
     latest update time by that much; rows that come later are dropped, and what can
     find no match any more is forgotten, which bounds the state of a stream that
     never ends.
+
+    Every row is shuffled twice, to drop copies and to meet its matches, and then
+    kept.  So the columns to compare travel as one JSON list, which is smaller than
+    many short columns; only matches are read back.
     """
-    fields = [c for c in INCIDENT_COLUMNS if c != "updated_on"]
+    fields = [c for c in INCIDENT_COLUMNS if c not in ("incident_id", "updated_on")]
 
     def side(path: str, name: str) -> DataFrame:
-        rows = incident_stream(spark, path, files_per_batch).withColumn(f"{name}_at", event_time("updated_on"))
+        rows = incident_stream(spark, path, files_per_batch).select(
+            "incident_id", event_time("updated_on").alias(f"{name}_at"), F.to_json(F.array("updated_on", *fields)).alias(name)
+        )
         rows = rows.where(F.col(f"{name}_at").isNotNull())
         if lateness:
             rows = rows.withWatermark(f"{name}_at", lateness)
         rows = rows.dropDuplicates(["incident_id", f"{name}_at"])
-        return rows.select(F.col("incident_id").alias(f"{name}_id"), f"{name}_at", F.struct("updated_on", *fields).alias(name))
+        return rows.select(F.col("incident_id").alias(f"{name}_id"), f"{name}_at", name)
 
     in_time = f"corrected_at > exported_at and corrected_at <= exported_at + interval {CORRECTED_WITHIN_HOURS} hours"
     pairs = side(source, "exported").join(side(corrections, "corrected"), F.expr(f"exported_id = corrected_id and {in_time}"))
-    differing = [F.when(~F.col(f"exported.{c}").eqNullSafe(F.col(f"corrected.{c}")), F.lit(c)) for c in fields]
+    pairs = pairs.withColumns({name: F.from_json(name, "array<string>") for name in ("exported", "corrected")})
+    differing = [F.when(~F.get("exported", i).eqNullSafe(F.get("corrected", i)), F.lit(c)) for i, c in enumerate(fields, start=1)]
     found = pairs.select(
         F.col("exported_id").alias("incident_id"),
-        parse_incident_time(F.col("exported.updated_on")).alias("exported_at"),
-        parse_incident_time(F.col("corrected.updated_on")).alias("corrected_at"),
+        parse_incident_time(F.get("exported", 0)).alias("exported_at"),
+        parse_incident_time(F.get("corrected", 0)).alias("corrected_at"),
         F.array_compact(F.array(*differing)).alias("changed"),
     )
     return stream_to_folders(found, work_dir)

@@ -221,6 +221,44 @@ def test_corrections_match_in_any_order_and_after_restarts(spark, scratch, order
     assert found_corrections(jobs.match_corrections(spark, *sources, os.path.join(scratch, "bounded"), "100 days")) == want
 
 
+@pytest.fixture
+def corrected(spark, scratch):
+    """A function that matches the rows of an export with those of its corrections."""
+
+    def match(exported, corrections):
+        sources = [os.path.join(scratch, f"{name}.parquet") for name in ("exported", "corrections")]
+        for source, rows in zip(sources, (exported, corrections)):
+            _write_file(rows, source)
+        return jobs.match_corrections(spark, *sources, os.path.join(scratch, "work"))
+
+    return match
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago"])
+def test_corrections_are_compared_exactly_as_stored(spark, corrected, zone):
+    # Texts made up for the test: each differs from all others, some only by quotes, spaces, control characters or being missing.
+    texts = [None, "", " ", "null", '"null"', "[]", 'a","b', "a\\", "a\\\\", "a\n", "a\r\n", "a\x00", "é", "e\u0301", "\U0001f600", "\xa0"]
+    times = [("12/31/1899 11:59:59 PM", "01/01/1900 12:00:00 AM"), ("03/10/2013 01:30:00 AM", "03/10/2013 02:30:00 AM"), ("11/03/2052 01:30:00 AM", "11/03/2052 01:30:01 AM")]
+    pairs = [(a, b, *times[(i + j) % 3]) for i, a in enumerate(texts) for j, b in enumerate(texts)]
+    exported = [incident(i, case_number=a, location=a, updated_on=t) for i, (a, b, t, u) in enumerate(pairs)] + [incident(None)]
+    corrections = [incident(i, case_number=b, location=b, updated_on=u) for i, (a, b, t, u) in enumerate(pairs)] + [incident(None, updated_on="01/07/2013 10:00:00 AM")]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        found = found_corrections(corrected(exported, corrections))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    read = lambda text: datetime.datetime.strptime(text, "%m/%d/%Y %I:%M:%S %p")
+    assert found == [(i, read(t), read(u), ("case_number", "location") if a != b else ()) for i, (a, b, t, u) in enumerate(pairs)]
+
+
+def test_corrections_move_their_columns_as_one_text(corrected, monkeypatch):
+    monkeypatch.setattr(jobs, "stream_to_folders", lambda stream, work_dir: stream)
+    plan = corrected([incident(1)], [incident(1)])._jdf.queryExecution().analyzed().toString()
+    moved, read = plan.split("Deduplicate", 1)
+    assert "ward#" in read and "ward#" not in moved
+
+
 def test_all_corrections_match_as_in_a_batch(spark, sf_dir):
     exported, corrections = ([tuple(r) for r in read(spark, sf_dir).collect()] for read in (base.incidents, base.incident_corrections))
     ids = {r[0] for r in corrections}
