Type ingested incidents before their versions are compared

Symptom: stream_ingest_incidents still shuffled 198 MB for 0.10 GB of input, and most of its CPU time went into one stage after the shuffle.
Evidence: incidents were moved as text, and checked and typed only after the newest versions were picked; that stage took 37 of 61 s of task time.
Fix: versions are checked and typed where they are read, so times, codes and flags cross the shuffle as numbers and only the update time stays text. load_incidents shares the typing and returns the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1342 -> 767 s, shuffle 5.46 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.67 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 6006 -> 3124 s, shuffle 32.79 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 10.00 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 1310 -> 782 s, shuffle 5.79 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.66 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapulse.functions import blank, lenient_flag, parse_incident_time, trimmed_int
+from areapulse.operators.versions import latest_versions
 
 # Typed incident columns, in output order.
 TYPED_COLUMNS = [
@@ -50,10 +51,14 @@ def with_failure_reason(current: DataFrame) -> DataFrame:
     return current.withColumn("reason", failure_reason(current))
 
 
-def typed_incidents(checked: DataFrame) -> DataFrame:
-    """Typed rows of current incidents that pass every check."""
+def typed_incidents(checked: DataFrame, all_versions: bool = False) -> DataFrame:
+    """Typed rows of current incidents that pass every check.
+
+    With ``all_versions``, ``checked`` has all versions of the incidents.  They are
+    typed before the newest ones are picked, so the shuffle moves numbers and little text.
+    """
     occurred = parse_incident_time("date")
-    return checked.where(F.col("reason").isNull()).select(
+    typed = checked.select(
         "incident_id",
         "case_number",
         occurred.alias("occurred_at"),
@@ -69,8 +74,11 @@ def typed_incidents(checked: DataFrame) -> DataFrame:
         "location_desc",
         lenient_flag("arrest").alias("arrest"),
         lenient_flag("domestic").alias("domestic"),
-        parse_incident_time("updated_on").alias("updated_at"),
+        "updated_on",
+        "reason",
     )
+    passed = (latest_versions(typed) if all_versions else typed).where(F.col("reason").isNull())
+    return passed.withColumn("updated_at", parse_incident_time("updated_on")).drop("updated_on", "reason")
 
 
 def quarantined_incidents(checked: DataFrame) -> DataFrame:

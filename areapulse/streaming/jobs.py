@@ -58,8 +58,8 @@ def ingest_incidents(
     the table needs.
     """
     rows = stream_to_folders(incident_stream(spark, source, files_per_batch), work_dir)
-    checked = with_failure_reason(latest_versions(rows))
-    return IngestedIncidents(typed_incidents(checked), quarantined_incidents(checked))
+    checked = with_failure_reason(rows)
+    return IngestedIncidents(typed_incidents(checked, all_versions=True), quarantined_incidents(latest_versions(checked)))
 
 
 def stream_ingest_incidents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

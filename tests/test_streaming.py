@@ -81,6 +81,14 @@ def test_ingest_stores_micro_batches_as_they_come(spark, feed):
     assert [(r.incident_id, r.reason) for r in found.quarantine.collect()] == [(3, "flag")]
 
 
+def test_ingest_types_incidents_before_they_are_shuffled(spark, feed):
+    source, work, add = feed
+    add([incident(1)])
+    plan = jobs.ingest_incidents(spark, source, work).typed._jdf.queryExecution().executedPlan().toString()
+    moved, read = plan.split("Exchange")
+    assert "community#" in read and "community#" not in moved
+
+
 def test_area_month_counts_match_batch(spark, sf_dir, feed):
     source, work, add = feed
     for rows in _chunks(base.incidents(spark, sf_dir), 3):
